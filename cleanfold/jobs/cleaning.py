@@ -64,3 +64,45 @@ def receipts_scale_all(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("row_id", *[F.col(n).cast("double").alias(n) for n in
                                   ("store_id", "customer_id", "quantity", "unit_price", "discount",
                                    "tax", "amount", "rating", "returned")])
+
+
+def receipts_remove_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the first of each group of receipts equal in every column but row_id,
+    with the size of its group."""
+    from cleanfold.operators.rows import remove_duplicates
+    report: dict = {}
+    remove_duplicates(read_table(spark, folder, "receipts"), order_by="row_id", report=report)
+    return report["copies"]
+
+
+def receipts_standardize_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text-cleaning operation applied alone to the product names."""
+    from cleanfold.functions import text as tx
+    df = read_table(spark, folder, "receipts")
+    s = F.col("product_name")
+    return df.select("row_id", tx.strip_ws(s).alias("trimmed"), tx.remove_punctuation(s).alias("no_punct"),
+                     tx.remove_digits(s).alias("no_digits"), tx.ascii_only(s).alias("ascii_only"))
+
+
+def receipts_text_case_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Upper, lower and title case of product names, and the length of the payment text."""
+    from cleanfold.operators.text import text_formula
+    df = read_table(spark, folder, "receipts")
+    df = text_formula(df, "to_upper", "product_name", "upper")
+    df = text_formula(df, "to_lower", "product_name", "lower")
+    df = text_formula(df, "to_title", "product_name", "title")
+    df = text_formula(df, "len_chars", "payment", "len_chars")
+    return df.select("row_id", "upper", "lower", "title", "len_chars")
+
+
+def receipts_text_slice_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """Substring, literal and pattern replacement, extraction and split part of product names."""
+    from cleanfold.operators.text import text_formula
+    df = read_table(spark, folder, "receipts")
+    df = text_formula(df, "slice", "product_name", "head", start=0, length=6)
+    df = text_formula(df, "slice", "product_name", "tail", start=-5)
+    df = text_formula(df, "replace_literal", "product_name", "first_amp", find="&", to="and")
+    df = text_formula(df, "replace_regex", "product_name", "vowels", pattern="[aeiou]", to="*")
+    df = text_formula(df, "extract_regex", "product_name", "pack", pattern=r"#(\d+)")
+    df = text_formula(df, "split_get", "product_name", "last_word", delimiter=" ", index=-1)
+    return df.select("row_id", "head", "tail", "first_amp", "vowels", "pack", "last_word")

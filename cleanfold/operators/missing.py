@@ -107,8 +107,8 @@ def impute(df: DataFrame, columns: list[str], method: str, value=None,
         for i, n in enumerate(columns):
             m = row[f"m{i}"]
             if kinds[n] == "datetime":
-                fills[n] = F.coalesce(c(n), from_micros(F.lit(int(m // 1) if m is not None else None))
-                                      .cast(dtype_of(df, n)))
+                mean_us = datetime_fill_values(df, n)[0] if m is not None else None
+                fills[n] = F.coalesce(c(n), from_micros(F.lit(mean_us)).cast(dtype_of(df, n)))
             else:
                 fills[n] = F.coalesce(c(n).cast("double"), F.lit(m).cast("double"))
         return df.withColumns(fills)
@@ -141,9 +141,15 @@ def impute(df: DataFrame, columns: list[str], method: str, value=None,
     return interpolate_linear(df, columns, order_by)
 
 
-def datetime_stat_fill(df: DataFrame, column: str, stat: str) -> DataFrame:
-    """Fill a datetime column with the mean or median instant (microseconds, floored)."""
-    return impute(df, [column], stat)
+def datetime_fill_values(df: DataFrame, column: str) -> tuple:
+    """Mean and median instant of a datetime column in microseconds, rounded down."""
+    v = to_micros(column)
+    row = df.agg(F.count(v).alias("n"), F.sum(v.cast("decimal(38,0)")).alias("s")).first()
+    n = row["n"]
+    if not n:
+        return None, None
+    mean = int(row["s"]) // n
+    return mean, median_micros(df, v, n)
 
 
 def drop_sparse_columns(df: DataFrame, threshold: float, exclude=(),

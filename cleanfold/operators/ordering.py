@@ -20,7 +20,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cleanfold.functions.columns import c, from_micros, kind_of, to_micros, dtype_of
+from cleanfold.functions.columns import c, dtype_of, from_micros, kind_of, to_micros
+from cleanfold.session import checkpoint
 
 # Rows per ordering bucket aimed for; a bucket is one window task.
 ROWS_PER_BUCKET = 2_000_000
@@ -107,7 +108,7 @@ def assign_positions(df: DataFrame, order_by, name: str = "row_pos",
     else:
         order = ([c(order_by).asc_nulls_last()] if isinstance(order_by, str) else list(order_by)) \
             + [c(t).asc_nulls_last() for t in tiebreak]
-        d = df.orderBy(*order).withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
+        d = checkpoint(df.orderBy(*order).withColumn("_bucket", F.spark_partition_id()))
         sizes = d.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
         local = d.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)) - 1)
     offsets = _offsets(sizes)
@@ -250,3 +251,17 @@ def interpolate_linear(df: DataFrame, cols: list[str], order_by: str) -> DataFra
             fill = F.when(prev.isNull(), F.lit(None)).when(nxt.isNull(), prev["v"]).otherwise(inter)
             out_cols.append(F.coalesce(c(f.name).cast("double"), fill).alias(f.name))
     return d.select(*out_cols)
+
+
+def running_total(df: DataFrame, order_by: str, value: str, name: str) -> DataFrame:
+    """Running sum of ``value`` in ``order_by`` order (rows with equal keys are summed
+    in their bucket order), without a one-task window: a window per bucket plus
+    the totals of the earlier buckets."""
+    d = _bucketed(df, order_by)
+    w = Window.partitionBy("_bucket").orderBy(c(order_by)).rowsBetween(Window.unboundedPreceding, 0)
+    totals = d.groupBy("_bucket").agg(F.sum(c(value)).alias("_tot"))
+    carry = totals.withColumn("_carry", F.coalesce(F.sum("_tot").over(
+        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return d.withColumn("_local", F.sum(c(value)).over(w)) \
+        .join(F.broadcast(carry.select("_bucket", "_carry")), "_bucket") \
+        .withColumn(name, F.col("_carry") + F.col("_local")).drop("_bucket", "_local", "_carry")

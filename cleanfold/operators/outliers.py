@@ -160,3 +160,26 @@ def clip_all(df: DataFrame, threshold: float = 1.5, exclude=(), quantile_method:
         lo, hi = q1 - threshold * (q3 - q1), q3 + threshold * (q3 - q1)
         out[n] = F.when(v < F.lit(lo), F.lit(lo)).when(v > F.lit(hi), F.lit(hi)).otherwise(v)
     return df.withColumns(out)
+
+
+def approx_iqr_summary(df: DataFrame, column: str, threshold: float = 1.5,
+                       rank_error: float = 0.001) -> DataFrame:
+    """IQR bounds from approximate quartiles and the exact count outside them.
+
+    ``percentile_approx`` with accuracy ``1/rank_error`` returns values whose
+    rank is within ``rank_error * n`` of the requested one; it is one pass with
+    a bounded sketch per partition, suited to columns too large for exact
+    selection.
+    """
+    v = numeric_value(df, column)
+    accuracy = int(round(1.0 / rank_error)) * 2
+    row = df.agg(F.count(v).alias("n"), F.percentile_approx(v, [0.25, 0.75], accuracy).alias("q")).first()
+    n = row["n"]
+    schema = "n bigint, q1 double, q3 double, lower double, upper double, outliers bigint"
+    spark = df.sparkSession
+    if not n:
+        return spark.createDataFrame([(0, None, None, None, None, 0)], schema)
+    q1, q3 = float(row["q"][0]), float(row["q"][1])
+    lo, hi = q1 - threshold * (q3 - q1), q3 + threshold * (q3 - q1)
+    out = df.agg(F.count_if(outside(v, lo, hi)).alias("o")).first()["o"]
+    return spark.createDataFrame([(n, q1, q3, lo, hi, out)], schema)

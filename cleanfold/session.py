@@ -9,19 +9,31 @@ that the cluster names in ``spark.checkpoint.dir`` (or the one set with
 from __future__ import annotations
 
 import contextlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written versions."""
+    """The shared folder for checkpoints and written versions.
+
+    On a cluster this is the folder named by ``spark.checkpoint.dir``; it must be
+    set.  A session in local mode without the setting gets a fresh folder of
+    its own machine, which is then also used for ``DataFrame.checkpoint``.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (a shared folder on a cluster)")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
@@ -57,3 +69,9 @@ def double_quoted(spark: SparkSession):
     """Parse ``"name"`` as an identifier, as standard SQL does."""
     return sql_settings(spark, **{"spark.sql.ansi.enabled": True,
                                   "spark.sql.ansi.doubleQuotedIdentifiers": True})
+
+
+def checkpoint(df):
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
