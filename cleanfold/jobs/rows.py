@@ -117,3 +117,53 @@ def upload_row_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Dense 0-based positions of the upload's lines in line order, stored once."""
     df = read_table(spark, folder, "pos_upload").select("line_no")
     return checkpoint(assign_positions(df, "line_no", "row_pos"))
+
+
+# Reference SQL (standard SQL over the stored tables) stating what the jobs above return.
+RECEIPTS_CLEAN_CTE = """r AS (SELECT * REPLACE (CASE WHEN isnan(unit_price) THEN NULL ELSE unit_price END AS unit_price,
+  CASE WHEN isnan(discount) THEN NULL ELSE discount END AS discount, CASE WHEN isnan(tax) THEN NULL ELSE tax END AS tax,
+  CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount) FROM receipts)"""
+
+FILTER_COMPARE_SQL = f"""WITH {RECEIPTS_CLEAN_CTE}
+SELECT row_id, quantity, unit_price, payment FROM r
+WHERE quantity >= 3 AND unit_price < 10 AND payment <> 'cash'"""
+
+FILTER_TEXT_SQL = """SELECT row_id, product_name, category FROM receipts
+WHERE starts_with(lower(product_name), lower('crème')) AND suffix(lower(product_name), lower('X2'))
+  AND contains(lower(category), lower('E'))"""
+
+FILTER_REGEX_SQL = """SELECT row_id, product_name, quantity FROM receipts
+WHERE coalesce(regexp_matches(product_name, '(?i)(oat|tea) (bar|blend)'), false)
+   OR coalesce(regexp_matches(CAST(quantity AS VARCHAR), '^9{3}$'), false)"""
+
+FILTER_NULLS_SQL = f"""WITH {RECEIPTS_CLEAN_CTE}
+SELECT row_id, customer_id, unit_price FROM r
+WHERE sold_at IS NULL AND customer_id IS NOT NULL AND unit_price IS NOT NULL"""
+
+SEARCH_CASH_SQL = """SELECT row_id, CASE
+  WHEN contains(lower(receipt_no), 'cash') THEN 'receipt_no' WHEN contains(lower(payment), 'cash') THEN 'payment'
+  WHEN contains(lower(category), 'cash') THEN 'category' WHEN contains(lower(product_name), 'cash') THEN 'product_name'
+  WHEN contains(lower(channel), 'cash') THEN 'channel' WHEN contains(lower(note), 'cash') THEN 'note' END AS matched
+FROM receipts WHERE matched IS NOT NULL"""
+
+SORTED_POSITIONS_SQL = f"""WITH {RECEIPTS_CLEAN_CTE}
+SELECT row_number() OVER (ORDER BY category ASC NULLS LAST, unit_price DESC NULLS LAST, row_id) - 1 AS pos,
+  row_id, category, unit_price FROM r"""
+
+PAGE_500_SQL = """WITH p AS (SELECT row_number() OVER (ORDER BY row_id) - 1 AS pos, row_id, amount,
+  count(*) OVER () AS total_rows FROM receipts)
+SELECT pos, row_id, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount, total_rows FROM p WHERE pos BETWEEN 500 AND 549"""
+
+VIEW_SQL = f"""WITH {RECEIPTS_CLEAN_CTE}, v AS (SELECT * FROM r
+  WHERE contains(lower(category), 'snack') AND amount > 20
+    AND (contains(lower(receipt_no), 'tea') OR contains(lower(payment), 'tea') OR contains(lower(category), 'tea')
+      OR contains(lower(product_name), 'tea') OR contains(lower(channel), 'tea') OR contains(lower(note), 'tea')))
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY amount DESC NULLS LAST, sold_at ASC NULLS LAST, row_id) - 1 AS INT) AS pos,
+  row_id, amount, sold_at, category, product_name, count(*) OVER () AS total_count FROM v) WHERE pos < 100"""
+
+EDIT_CELL_SQL = "SELECT row_id, CASE WHEN row_id = 10 THEN 7 ELSE quantity END AS quantity FROM receipts"
+
+DELETE_NEGATIVE_SQL = """SELECT row_number() OVER (ORDER BY row_id) - 1 AS pos, row_id FROM receipts
+WHERE row_id NOT IN (SELECT row_id FROM receipts WHERE quantity < 0)"""
+
+LINE_POSITIONS_SQL = "SELECT line_no, row_number() OVER (ORDER BY line_no) - 1 AS row_pos FROM pos_upload"
