@@ -50,3 +50,29 @@ def upload_approx_outlier_bounds(spark: SparkSession, folder: str) -> DataFrame:
     at most 0.001 n), and the exact count of values outside them."""
     df = read_table(spark, folder, "pos_upload").select(to_number(c("unit_price")).alias("v"))
     return ou.approx_iqr_summary(df, "v")
+
+
+# Reference SQL stating what the jobs above return.  Nearest-rank quantile q of n
+# sorted values is the value at 0-based index floor((n - 1) q + 0.5).
+_NR = """(SELECT v FROM vals ORDER BY v LIMIT 1 OFFSET (SELECT CAST(floor((count(*) - 1) * {q} + 0.5) AS BIGINT) FROM vals))"""
+_VALS = "vals AS (SELECT CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS v FROM receipts WHERE {c} IS NOT NULL AND NOT isnan({c}))"
+
+CLIPPED_UNIT_PRICE_SQL = f"""WITH {_VALS.format(c='unit_price')},
+q AS (SELECT {_NR.format(q=0.25)} AS q1, {_NR.format(q=0.75)} AS q3)
+SELECT row_id, CASE WHEN q3 - q1 = 0 THEN u WHEN u < q1 - 1.5 * (q3 - q1) THEN q1 - 1.5 * (q3 - q1)
+  WHEN u > q3 + 1.5 * (q3 - q1) THEN q3 + 1.5 * (q3 - q1) ELSE u END AS unit_price
+FROM (SELECT row_id, CASE WHEN isnan(unit_price) THEN NULL ELSE unit_price END AS u FROM receipts), q"""
+
+TRIMMED_AMOUNT_SQL = """WITH r AS (SELECT row_id, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount FROM receipts),
+s AS (SELECT avg(amount) AS m, stddev_samp(amount) AS sd FROM r)
+SELECT row_id, amount FROM r, s WHERE amount IS NULL OR sd = 0 OR sd IS NULL OR amount BETWEEN m - 3 * sd AND m + 3 * sd"""
+
+UNIT_PRICE_BOUNDS_SQL = f"""WITH {_VALS.format(c='unit_price')},
+q AS (SELECT {_NR.format(q=0.25)} AS q1, {_NR.format(q=0.75)} AS q3, {_NR.format(q=0.01)} AS p1,
+  {_NR.format(q=0.99)} AS p99, (SELECT avg(v) FROM vals) AS m, (SELECT stddev_samp(v) FROM vals) AS sd),
+b AS (SELECT 'iqr' AS method, CAST(1.5 AS DOUBLE) AS threshold, CASE WHEN q3 > q1 THEN q1 - 1.5 * (q3 - q1) END AS lower,
+        CASE WHEN q3 > q1 THEN q3 + 1.5 * (q3 - q1) END AS upper FROM q
+      UNION ALL SELECT 'zscore', CAST(3.0 AS DOUBLE), CASE WHEN sd > 0 THEN m - 3 * sd END, CASE WHEN sd > 0 THEN m + 3 * sd END FROM q
+      UNION ALL SELECT 'percentile', CAST(0.01 AS DOUBLE), p1, p99 FROM q)
+SELECT method, threshold, lower, upper,
+  (SELECT count(*) FROM vals WHERE v < lower OR v > upper) AS outliers FROM b"""

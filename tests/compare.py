@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 from collections import Counter, defaultdict
 
@@ -12,6 +13,8 @@ def _norm(v):
         return None
     if hasattr(v, "item") and not isinstance(v, (str, bytes, list, tuple)):
         v = v.item()
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, bool):

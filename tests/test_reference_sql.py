@@ -7,7 +7,7 @@ import pytest
 from compare import rows_of_duck, rows_of_spark, same_rows
 from conftest import duck
 
-from cleanfold.jobs import cleaning, rows
+from cleanfold.jobs import cleaning, missing, outliers, rows
 
 CASES = {
     "filter_compare": (rows.receipts_filter_compare, rows.FILTER_COMPARE_SQL),
@@ -33,6 +33,22 @@ CASES = {
 }
 
 
+CASES.update({
+    "impute_mean": (missing.receipts_impute_mean, missing.MEAN_FILL_SQL),
+    "impute_median": (missing.receipts_impute_median, missing.MEDIAN_FILL_SQL),
+    "impute_mode": (missing.receipts_impute_mode, missing.MODE_FILL_SQL),
+    "fill_forward": (missing.receipts_fill_forward, missing.FORWARD_FILL_SQL),
+    "fill_backward": (missing.receipts_fill_backward, missing.BACKWARD_FILL_SQL),
+    "impute_constant": (missing.receipts_impute_constant, missing.CONSTANT_FILL_SQL),
+    "drop_null_rows": (missing.receipts_drop_null_rows, missing.DROP_NULL_ROWS_SQL),
+    "impute_datetime_stat": (missing.receipts_impute_datetime_stat, missing.DATETIME_STAT_FILL_SQL),
+    "interpolate_datetime": (missing.receipts_interpolate_datetime, missing.INTERPOLATED_TIMES_SQL),
+    "clip_outliers": (outliers.receipts_clip_outliers, outliers.CLIPPED_UNIT_PRICE_SQL),
+    "trim_outliers": (outliers.receipts_trim_outliers, outliers.TRIMMED_AMOUNT_SQL),
+    "outlier_bounds": (outliers.receipts_outlier_bounds, outliers.UNIT_PRICE_BOUNDS_SQL),
+})
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
     import os
