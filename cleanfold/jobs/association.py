@@ -42,3 +42,25 @@ def receipts_association_matrix(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["amount", "unit_price", "discount", "rating", "payment", "category", "is_rush"]
     df = nan_to_null(read_table(spark, folder, "receipts").select(*cols))
     return asn.association_matrix(df, cols)
+
+
+# Reference SQL stating what the jobs above return.
+_CORR_COLS = ["quantity", "unit_price", "discount", "tax", "amount", "rating", "returned"]
+_V = "CASE WHEN isnan(CAST({0} AS DOUBLE)) THEN NULL ELSE CAST({0} AS DOUBLE) END"
+CORRELATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS a, '{b}' AS b, count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS n, "
+    f"CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0 "
+    f"THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END AS r "
+    f"FROM (SELECT {_V.format(a)} AS x, {_V.format(b)} AS y FROM receipts)"
+    for a in _CORR_COLS for b in _CORR_COLS)
+
+ETA_SQUARED_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (WITH c AS (SELECT x, g FROM (SELECT {_V.format(num)} AS x, {cat} AS g FROM receipts)
+      WHERE x IS NOT NULL AND g IS NOT NULL),
+    t AS (SELECT count(*) AS n, avg(x) AS m, count(DISTINCT g) AS k FROM c),
+    gs AS (SELECT count(*) AS cnt, avg(x) AS gm FROM c GROUP BY g),
+    b AS (SELECT sum(cnt * (gm - t.m) ^ 2) AS ssb FROM gs, t),
+    w AS (SELECT sum((x - t.m) ^ 2) AS sst FROM c, t)
+    SELECT '{num}' AS numeric, '{cat}' AS category, t.n AS n,
+      CASE WHEN t.n >= 2 AND t.k >= 2 AND w.sst > 0 THEN b.ssb / w.sst END AS eta_squared FROM t, b, w)"""
+    for num, cat in (("amount", "category"), ("unit_price", "payment")))

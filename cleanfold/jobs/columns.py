@@ -76,3 +76,47 @@ def receipts_extract_date_part(spark: SparkSession, folder: str) -> DataFrame:
     df = read_table(spark, folder, "receipts")
     return df.select("row_id", F.date_format("sold_at", "yyyy-MM-dd").alias("sold_date"),
                      F.date_format("sold_at", "HH:mm:ss").alias("sold_time"))
+
+
+# Reference SQL stating what the jobs above return.
+RENAMED_AND_DROPPED_SQL = """SELECT row_id, receipt_no, store_id, customer_id, sold_at, quantity, unit_price, discount, tax,
+  amount, payment AS pay_method, category, product_name, is_rush, rating, returned FROM receipts"""
+
+STORE_CATEGORY_SQL = """SELECT row_id, store_id, category, CAST(store_id AS VARCHAR) || ' | ' || category AS store_category
+FROM receipts"""
+
+RECEIPT_NO_PARTS_SQL = """SELECT row_id, receipt_no, string_split(receipt_no, '-')[1] AS batch,
+  string_split(receipt_no, '-')[2] AS serial FROM receipts"""
+
+CAMEL_CASE_UPLOAD_SQL = """SELECT line_no AS lineNo, invoice_no AS invoiceNo, store_code AS storeCode,
+  customer_ref AS customerRef, order_date AS orderDate, product_name AS productName, category, quantity,
+  unit_price AS unitPrice, sale_price AS salePrice, tax, is_rush AS isRush, notes, source_system AS sourceSystem
+FROM pos_upload"""
+
+_NUM = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+UPLOAD_NUMBERS_SQL = "SELECT line_no, " + ", ".join(
+    f"CASE WHEN regexp_matches({n}, '{_NUM}') THEN CAST(trim({n}) AS DOUBLE) END AS {n}"
+    for n in ("quantity", "unit_price", "sale_price")) + " FROM pos_upload"
+
+UPLOAD_RUSH_FLAG_SQL = """SELECT line_no, CASE WHEN lower(is_rush) IN ('true', '1', 'yes') THEN true
+  WHEN lower(is_rush) IN ('false', '0', 'no') THEN false END AS is_rush FROM pos_upload"""
+
+RECEIPTS_AS_TEXT_SQL = """SELECT row_id, CAST(quantity AS VARCHAR) AS quantity,
+  CASE WHEN is_rush THEN 'true' WHEN NOT is_rush THEN 'false' END AS is_rush, category FROM receipts"""
+
+UPLOAD_DATES_SQL = r"""WITH s AS (SELECT line_no, regexp_replace(order_date, '^\s+|\s+$', '', 'g') AS d FROM pos_upload)
+SELECT line_no, coalesce(
+  CASE WHEN regexp_matches(d, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$') THEN try_strptime(d, '%Y-%m-%d %H:%M:%S') END,
+  CASE WHEN regexp_matches(d, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$') THEN try_strptime(d, '%Y-%m-%dT%H:%M:%S') END,
+  CASE WHEN regexp_matches(d, '^\d{4}-\d{2}-\d{2}$') THEN try_strptime(d, '%Y-%m-%d') END,
+  CASE WHEN regexp_matches(d, '^\d{2}/\d{2}/\d{4}$') THEN try_strptime(d, '%m/%d/%Y') END,
+  CASE WHEN regexp_matches(d, '^\d{2}\.\d{2}\.\d{2}$') THEN try_strptime(
+    substr(d, 1, 6) || CASE WHEN CAST(substr(d, 7, 2) AS INT) < 69 THEN '20' ELSE '19' END || substr(d, 7, 2),
+    '%d.%m.%Y') END) AS order_date
+FROM s"""
+
+SHIFTED_TIMES_SQL = """SELECT row_id, sold_at + INTERVAL 1 MONTH AS plus_month,
+  sold_at - INTERVAL 2 HOUR - INTERVAL 30 MINUTE AS minus_time FROM receipts"""
+
+DATE_AND_TIME_TEXT_SQL = """SELECT row_id, strftime(sold_at, '%Y-%m-%d') AS sold_date, strftime(sold_at, '%H:%M:%S') AS sold_time
+FROM receipts"""

@@ -57,3 +57,39 @@ def receipts_window_expression(spark: SparkSession, folder: str) -> DataFrame:
         "prev_amount": ("lag", F.col("amount")), "next_amount": ("lead", F.col("amount")),
         "store_total": ("group_sum", F.col("amount"))})
     return out.select("row_id", "store_id", "rn", "rk", "prev_amount", "next_amount", "store_total")
+
+
+# Reference SQL stating what the jobs above return.
+_X = "CASE WHEN isnan(unit_price) THEN NULL ELSE unit_price END"
+_FIN = "CASE WHEN isnan({0}) OR isinf({0}) THEN NULL ELSE {0} END"
+UNIT_PRICE_FORMULAS_SQL = f"""WITH r AS (SELECT row_id, {_X} AS x FROM receipts)
+SELECT row_id, x + 2.5 AS plus, CAST(NULL AS DOUBLE) AS ratio, x / 2 AS half, pow(x, 2) AS sq, round_even(x, 1) AS r1,
+  CAST(floor(x) AS DOUBLE) AS fl, abs(x) AS ab,
+  CASE WHEN x > -1 THEN ln(1 + x) END AS ln1, CASE WHEN x + 1 > 0 THEN log10(x + 1) END AS lg1,
+  {_FIN.format('exp(x)')} AS ex, sin(x) AS si FROM r"""
+
+ROW_FORMULAS_SQL = """WITH r AS (SELECT row_id, CASE WHEN isnan(tax) THEN NULL ELSE tax END AS a,
+  CASE WHEN isnan(amount) THEN NULL ELSE amount END AS b, CASE WHEN isnan(discount) THEN NULL ELSE discount END AS c
+  FROM receipts)
+SELECT row_id, a - b AS diff, CASE WHEN b <> 0 THEN a / b END AS quot,
+  coalesce(a, 0) + coalesce(b, 0) + coalesce(c, 0) AS row_sum,
+  CASE WHEN (a IS NOT NULL)::INT + (b IS NOT NULL)::INT + (c IS NOT NULL)::INT > 0 THEN
+    (coalesce(a, 0) + coalesce(b, 0) + coalesce(c, 0)) / ((a IS NOT NULL)::INT + (b IS NOT NULL)::INT + (c IS NOT NULL)::INT) END AS row_mean,
+  greatest(a, b, c) AS row_max, least(a, b, c) AS row_min FROM r"""
+
+NET_AMOUNT_SQL = """WITH r AS (SELECT row_id, quantity, CASE WHEN isnan(unit_price) THEN NULL ELSE unit_price END AS unit_price,
+  CASE WHEN isnan(discount) THEN NULL ELSE discount END AS discount FROM receipts)
+SELECT row_id, CASE WHEN quantity > 0 AND unit_price IS NOT NULL
+  THEN round(quantity * unit_price * (1 - coalesce(discount, 0)), 2) END AS net FROM r"""
+
+AMOUNT_Z_SQL = """WITH r AS (SELECT row_id, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount FROM receipts)
+SELECT row_id, CASE WHEN stddev_samp(amount) OVER () <> 0 THEN
+  (amount - avg(amount) OVER ()) / stddev_samp(amount) OVER () END AS amount_z, count(*) OVER () AS count_rows FROM r"""
+
+STORE_WINDOWS_SQL = """WITH r AS (SELECT row_id, store_id, sold_at, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount FROM receipts)
+SELECT row_id, store_id,
+  CAST(row_number() OVER (PARTITION BY store_id ORDER BY sold_at ASC NULLS FIRST, row_id) AS INT) AS rn,
+  CAST(rank() OVER (PARTITION BY store_id ORDER BY sold_at ASC NULLS FIRST) AS INT) AS rk,
+  lag(amount) OVER (PARTITION BY store_id ORDER BY sold_at ASC NULLS FIRST, row_id) AS prev_amount,
+  lead(amount) OVER (PARTITION BY store_id ORDER BY sold_at ASC NULLS FIRST, row_id) AS next_amount,
+  sum(amount) OVER (PARTITION BY store_id) AS store_total FROM r"""

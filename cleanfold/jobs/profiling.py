@@ -86,3 +86,57 @@ def receipts_full_report(spark: SparkSession, folder: str) -> DataFrame:
     (column, section, statistic, value as text)."""
     from cleanfold.plans.report import full_report
     return full_report(_receipts(spark, folder), exclude=KEY)["long"]
+
+
+# Reference SQL stating what the jobs above return.
+CATEGORY_TOP20_SQL = """SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, category) AS INT) AS rank, category AS value,
+  count(*) AS count FROM receipts WHERE category IS NOT NULL GROUP BY category ORDER BY 1 LIMIT 20"""
+
+UNIT_PRICES_ABOVE_100_SQL = """WITH d AS (SELECT DISTINCT unit_price AS value FROM receipts
+  WHERE unit_price IS NOT NULL AND NOT isnan(unit_price) AND unit_price > 100)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY value DESC) AS INT) AS rank, value FROM d) WHERE rank <= 1000"""
+
+_RECEIPT_COLS = [("receipt_no", "VARCHAR"), ("store_id", "INTEGER"), ("customer_id", "INTEGER"), ("sold_at", "DATETIME"),
+                 ("quantity", "INTEGER"), ("unit_price", "FLOAT"), ("discount", "FLOAT"), ("tax", "FLOAT"),
+                 ("amount", "FLOAT"), ("payment", "VARCHAR"), ("category", "VARCHAR"), ("product_name", "VARCHAR"),
+                 ("is_rush", "BOOLEAN"), ("channel", "VARCHAR"), ("note", "VARCHAR"), ("rating", "INTEGER"),
+                 ("returned", "INTEGER")]
+_FLOATS = {"unit_price", "discount", "tax", "amount"}
+
+
+def _null(n):
+    return f"({n} IS NULL OR isnan({n}))" if n in _FLOATS else f"{n} IS NULL"
+
+
+COLUMN_PROFILES_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INT) AS position, '{n}' AS name, '{t}' AS dtype, "
+    f"CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * count(*) FILTER (WHERE {_null(n)}) / count(*) END AS missing_pct "
+    f"FROM receipts" for i, (n, t) in enumerate(_RECEIPT_COLS))
+
+_NUMS = ["store_id", "customer_id", "quantity", "unit_price", "discount", "tax", "amount", "rating", "returned"]
+NUMERIC_STATS_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS column_name, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, var_samp(x) AS variance, "
+    f"min(x) AS min, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, "
+    f"max(x) AS max, sum(x) AS sum, CASE WHEN stddev_pop(x) > 0 THEN skewness(x) END AS skewness, "
+    f"CASE WHEN stddev_pop(x) > 0 THEN kurtosis(x) END AS kurtosis, count(*) FILTER (WHERE x = 0) AS zeros, "
+    f"100.0 * count(*) FILTER (WHERE x = 0) / nullif(count(x), 0) AS zeros_pct, count(DISTINCT x) AS distinct_count, "
+    f"max(x) - min(x) AS range, quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr, "
+    f"CASE WHEN avg(x) = 0 THEN 0.0 ELSE stddev_samp(x) / avg(x) END AS cv "
+    f"FROM (SELECT CAST(CASE WHEN isnan(CAST({n} AS DOUBLE)) THEN NULL ELSE {n} END AS DOUBLE) AS x FROM receipts)"
+    for n in _NUMS)
+
+_TEXTS = ["receipt_no", "payment", "category", "product_name", "channel", "note"]
+CATEGORICAL_STATS_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS column_name, count({n}) AS count, count(DISTINCT {n}) AS distinct_count, "
+    f"(SELECT {n} FROM receipts WHERE {n} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS mode, "
+    f"(SELECT count(*) FROM receipts WHERE {n} IS NOT NULL GROUP BY {n} ORDER BY count(*) DESC, {n} LIMIT 1) AS mode_freq, "
+    f"CAST(min(length({n})) AS INT) AS len_min, CAST(max(length({n})) AS INT) AS len_max, avg(length({n})) AS len_mean, "
+    f"stddev_samp(length({n})) AS len_std FROM receipts" for n in _TEXTS)
+
+FEATURE_ROLES_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS column_name, count(DISTINCT CASE WHEN {'isnan(' + n + ')' if n in _FLOATS else 'false'} THEN NULL ELSE {n} END) AS distinct_count, "
+    f"CASE WHEN {str(t in ('INTEGER', 'FLOAT')).lower()} AND count(DISTINCT {n}) >= 100 THEN 'numeric' ELSE 'categorical' END AS role "
+    f"FROM receipts" for n, t in _RECEIPT_COLS)
+
+TYPE_COUNTS_SQL = """SELECT 'Numeric' AS class, 9 AS columns UNION ALL SELECT 'Categorical', 6
+UNION ALL SELECT 'Temporal', 1 UNION ALL SELECT 'Other', 1"""

@@ -15,35 +15,24 @@ from cleanfold.functions.columns import c, check_new_name, finite, nan_to_null,
 from cleanfold.functions.stats import numeric_value
 from cleanfold.session import sql_settings
 
-# -- exact decimal rounding ------------------------------------------------------
-
-_SPLITTER = 134217729.0  # 2**27 + 1, Veltkamp's constant for splitting a double
-
-
-def _split(a: Column):
-    t = F.lit(_SPLITTER) * a
-    hi = t - (t - a)
-    return hi, a - hi
+# -- decimal rounding ----------------------------------------------------------------
 
 
 def round_half_even(x: Column, digits: int) -> Column:
-    """Round to ``digits`` decimals, ties to even on the exact binary value.
+    """Round to ``digits`` decimals with ties to even.
 
-    ``x * 10^digits`` is formed exactly as a double plus its rounding error
-    (Dekker's product), so a value that only looks like a tie in decimal is
-    rounded the way its exact binary value says.
+    The value is scaled by ``10^digits`` in double arithmetic and a scaled value
+    exactly halfway between two integers goes to the even one (so 7.45 -> 7.4,
+    7.55 -> 7.6), as standard SQL engines round doubles.  Spark's ``bround``
+    instead rounds the shortest decimal text of the value.
     """
     scale = 10.0 ** digits
     p = x * F.lit(scale)
-    ah, al = _split(x)
-    bh, bl = _split(F.lit(scale))
-    err = ((ah * bh - p) + ah * bl + al * bh) + al * bl
     fl = F.floor(p).cast("double")
     tie = (p - fl) == F.lit(0.5)
     even = F.when(F.pmod(fl, F.lit(2.0)) == 0, fl).otherwise(fl + 1)
-    r = F.when(tie & (err > 0), fl + 1).when(tie & (err < 0), fl).when(tie, even).otherwise(F.rint(p))
     big = F.abs(x) >= F.lit(2.0 ** 52 / scale)
-    return F.when(big, x).otherwise(r / F.lit(scale))
+    return F.when(big, x).otherwise(F.when(tie, even).otherwise(F.rint(p)) / F.lit(scale))
 
 
 # -- math formulas -----------------------------------------------------------------
@@ -181,6 +170,68 @@ def _aggregate_calls(text: str) -> list[tuple[int, int]]:
     return spans
 
 
+def _split_args(text: str) -> list[str]:
+    """Top-level comma-separated arguments of a call's inner text."""
+    args, depth, cur = [], 0, []
+    for tok in _TOKEN.findall(text):
+        if tok.startswith(("'", '"', "`")):
+            cur.append(tok)
+            continue
+        for ch in tok:
+            if ch == "(":
+                depth += 1
+            elif ch == ")":
+                depth -= 1
+            if ch == "," and depth == 0:
+                args.append("".join(cur))
+                cur = []
+            else:
+                cur.append(ch)
+    args.append("".join(cur))
+    return args
+
+
+def round_half_away_sql(arg: str, digits: int) -> str:
+    """SQL text rounding ``arg`` to ``digits`` decimals, halves away from zero.
+
+    The value is scaled by ``10^digits`` in double arithmetic and a scaled value
+    exactly halfway between two integers goes away from zero, as standard SQL
+    engines round doubles; Spark's own ``ROUND`` rounds the shortest decimal
+    text of the value instead, which differs for values such as 9.495.
+    """
+    scale = 10.0 ** digits
+    x = f"CAST(({arg}) AS DOUBLE)"
+    p = f"({x} * {scale!r}D)"
+    fl = f"CAST(floor({p}) AS DOUBLE)"
+    big = 2.0 ** 52 / scale
+    return (f"(CASE WHEN abs({x}) >= {big!r}D THEN {x} WHEN {p} - {fl} = 0.5D THEN "
+            f"(CASE WHEN {p} > 0 THEN {fl} + 1 ELSE {fl} END) / {scale!r}D ELSE rint({p}) / {scale!r}D END)")
+
+
+_ROUND_START = re.compile(r"\bROUND\s*\(", re.I)
+
+
+def rewrite_round(sql: str) -> str:
+    """Replace every ``ROUND(x[, d])`` call outside quoted text by :func:`round_half_away_sql`."""
+    masked = "".join(tok if not tok.startswith(("'", "`")) else " " * len(tok) for tok in _TOKEN.findall(sql))
+    m = _ROUND_START.search(masked)
+    if not m:
+        return sql
+    depth, i = 0, m.end() - 1
+    while i < len(masked):
+        if masked[i] == "(":
+            depth += 1
+        elif masked[i] == ")":
+            depth -= 1
+            if depth == 0:
+                break
+        i += 1
+    args = _split_args(sql[m.end():i])
+    inner = rewrite_round(args[0])
+    digits = int(args[1].strip()) if len(args) > 1 else 0
+    return sql[:m.start()] + round_half_away_sql(inner, digits) + rewrite_round(sql[i + 1:])
+
+
 def expression(df: DataFrame, text: str, new: str) -> DataFrame:
     """Add a column from a SQL expression whose column names are double-quoted.
 
@@ -192,7 +243,7 @@ def expression(df: DataFrame, text: str, new: str) -> DataFrame:
     check_new_name(df, new)
     spark = df.sparkSession
     base = nan_to_null(df)
-    sql = backtick_identifiers(text)
+    sql = rewrite_round(backtick_identifiers(text))
     spans = _aggregate_calls(sql)
     with sql_settings(spark, **{"spark.sql.ansi.enabled": False}):
         if spans:

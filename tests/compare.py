@@ -52,23 +52,50 @@ def rows_of_duck(con, sql, columns):
 
 
 def same_rows(a, b, rel: float = 1e-7):
-    """Multiset equality with floats equal within ``rel`` (relative or absolute)."""
+    """Multiset equality with floats equal within ``rel`` (relative or absolute).
+
+    Rows are grouped by their non-float values; within a group, rows are
+    matched in sorted order of their floats, then greedily.
+    """
     na = [tuple(_norm(v) for v in r) for r in a]
     nb = [tuple(_norm(v) for v in r) for r in b]
     if len(na) != len(nb):
         return False, f"{len(na)} rows in spark, {len(nb)} in reference; e.g. spark {na[:3]} ref {nb[:3]}"
-    groups = defaultdict(list)
-    for r in nb:
-        groups[tuple(_coarse(v) for v in r)].append(r)
-    missing = []
+
+    def key(r):
+        return tuple(None if isinstance(v, float) else v for v in r)
+
+    def fkey(r):
+        return tuple((v is None, v if isinstance(v, float) else 0.0) for v in r)
+
+    ga, gb = defaultdict(list), defaultdict(list)
     for r in na:
-        cands = groups.get(tuple(_coarse(v) for v in r), [])
-        hit = next((i for i, x in enumerate(cands) if all(_close(p, q, rel) for p, q in zip(r, x))), None)
-        if hit is None:
-            missing.append(r)
+        ga[key(r)].append(r)
+    for r in nb:
+        gb[key(r)].append(r)
+    missing, left = [], []
+    for k, rows_a in ga.items():
+        rows_b = sorted(gb.pop(k, []), key=fkey)
+        rows_a = sorted(rows_a, key=fkey)
+        rest_a = []
+        rest_b = list(rows_b)
+        if len(rows_a) == len(rows_b):
+            rest_b = []
+            for x, y in zip(rows_a, rows_b):
+                if not all(_close(p, q, rel) for p, q in zip(x, y)):
+                    rest_a.append(x)
+                    rest_b.append(y)
         else:
-            cands.pop(hit)
-    if not missing:
+            rest_a = rows_a
+        for x in rest_a:
+            hit = next((i for i, y in enumerate(rest_b) if all(_close(p, q, rel) for p, q in zip(x, y))), None)
+            if hit is None:
+                missing.append(x)
+            else:
+                rest_b.pop(hit)
+        left.extend(rest_b)
+    for rows_b in gb.values():
+        left.extend(rows_b)
+    if not missing and not left:
         return True, ""
-    left = [x for xs in groups.values() for x in xs]
-    return False, f"{len(missing)} rows only in spark, e.g. {missing[:4]}; only in reference e.g. {left[:4]}"
+    return False, f"{len(missing)} rows only in spark, e.g. {missing[:4]}; {len(left)} only in reference e.g. {left[:4]}"

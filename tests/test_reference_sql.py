@@ -7,7 +7,8 @@ import pytest
 from compare import rows_of_duck, rows_of_spark, same_rows
 from conftest import duck
 
-from cleanfold.jobs import cleaning, missing, outliers, rows
+from cleanfold.jobs import (association, charts, cleaning, columns, features, formulas, missing, outliers,
+                            profiling, rows, sql)
 
 CASES = {
     "filter_compare": (rows.receipts_filter_compare, rows.FILTER_COMPARE_SQL),
@@ -49,6 +50,57 @@ CASES.update({
 })
 
 
+CASES.update({
+    "rename_drop_columns": (columns.receipts_rename_drop, columns.RENAMED_AND_DROPPED_SQL),
+    "merge_columns": (columns.receipts_merge_columns, columns.STORE_CATEGORY_SQL),
+    "split_column": (columns.receipts_split_column, columns.RECEIPT_NO_PARTS_SQL),
+    "standardize_column_names": (columns.upload_camel_case_names, columns.CAMEL_CASE_UPLOAD_SQL),
+    "convert_numeric": (columns.upload_convert_numeric, columns.UPLOAD_NUMBERS_SQL),
+    "convert_boolean": (columns.upload_convert_boolean, columns.UPLOAD_RUSH_FLAG_SQL),
+    "convert_to_text": (columns.receipts_convert_to_text, columns.RECEIPTS_AS_TEXT_SQL),
+    "parse_datetime": (columns.upload_parse_dates, columns.UPLOAD_DATES_SQL),
+    "shift_datetime": (columns.receipts_shift_datetime, columns.SHIFTED_TIMES_SQL),
+    "extract_date_part": (columns.receipts_extract_date_part, columns.DATE_AND_TIME_TEXT_SQL),
+    "math_formula": (formulas.receipts_math_formula, formulas.UNIT_PRICE_FORMULAS_SQL),
+    "row_formula": (formulas.receipts_row_formula, formulas.ROW_FORMULAS_SQL),
+    "apply_expression": (formulas.receipts_apply_expression, formulas.NET_AMOUNT_SQL),
+    "expression_with_aggregates": (formulas.receipts_expression_with_aggregates, formulas.AMOUNT_Z_SQL),
+    "window_expression": (formulas.receipts_window_expression, formulas.STORE_WINDOWS_SQL),
+    "sql_query": (sql.receipts_sql_query, sql.CATEGORY_REVENUE_REFERENCE_SQL),
+    "commit_sql": (sql.receipts_commit_sql, sql.STORE7_CARD_RETURNS_REFERENCE_SQL),
+    "sql_equi_join": (sql.receipts_by_region, sql.REGION_TOTALS_SQL),
+    "sql_asof_join": (sql.receipts_previous_sale, sql.PREVIOUS_SALE_SQL),
+    "sql_grouped_aggregation": (sql.receipts_busy_stores, sql.BUSY_STORES_SQL),
+    "sql_grouping_sets": (sql.receipts_category_payment_rollup, sql.CATEGORY_PAYMENT_ROLLUP_SQL),
+    "sql_window_frames": (sql.receipts_store_running_totals, sql.STORE_RUNNING_TOTALS_SQL),
+    "sql_set_operations": (sql.receipts_customer_overlap, sql.CUSTOMER_OVERLAP_SQL),
+    "histogram": (charts.receipts_histogram, charts.AMOUNT_HISTOGRAM_SQL),
+    "group_mean": (charts.receipts_group_mean, charts.GROUP_MEANS_SQL),
+    "pair_counts": (charts.receipts_pair_counts, charts.CATEGORY_PAIRS_SQL),
+    "grouped_counts": (charts.receipts_grouped_counts, charts.TOP_PAIRS_SQL),
+    "crosstab": (charts.receipts_crosstab, charts.CROSSTAB_SQL),
+    "category_shares": (charts.receipts_category_shares, charts.CATEGORY_SHARES_SQL),
+    "regression_line": (charts.receipts_regression_line, charts.REGRESSION_BAND_SQL),
+    "ecdf": (charts.receipts_ecdf, charts.UNIT_PRICE_ECDF_SQL),
+    "box_stats": (charts.receipts_box_stats, charts.BOX_STATS_SQL),
+    "hexbin": (charts.receipts_hexbin, charts.HEXBIN_SQL),
+    "value_counts": (profiling.receipts_value_counts, profiling.CATEGORY_TOP20_SQL),
+    "distinct_values": (profiling.receipts_distinct_values, profiling.UNIT_PRICES_ABOVE_100_SQL),
+    "column_profiles": (profiling.receipts_column_profiles, profiling.COLUMN_PROFILES_SQL),
+    "numeric_stats": (profiling.receipts_numeric_stats, profiling.NUMERIC_STATS_SQL),
+    "categorical_stats": (profiling.receipts_categorical_stats, profiling.CATEGORICAL_STATS_SQL),
+    "feature_roles": (profiling.receipts_feature_roles, profiling.FEATURE_ROLES_SQL),
+    "type_summary": (profiling.receipts_type_summary, profiling.TYPE_COUNTS_SQL),
+    "correlation_matrix": (association.receipts_correlation_matrix, association.CORRELATIONS_SQL),
+    "eta_squared": (association.receipts_eta_squared, association.ETA_SQUARED_SQL),
+    "scale_columns": (features.receipts_scale_columns, features.SCALED_AMOUNT_SQL),
+    "unskew_formulas": (features.receipts_unskew_formulas, features.UNSKEWED_AMOUNT_SQL),
+    "onehot_encode": (features.stores_onehot_region, features.REGION_ONEHOT_SQL),
+    "hashing_encode": (features.receipts_hashing_payment, features.PAYMENT_HASH_SQL),
+    "encode_all_hashing": (features.receipts_hashing_all, features.SHARED_HASH_COUNTS_SQL),
+})
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
     import os
