@@ -45,6 +45,80 @@ def _in_bracket(v: Column, lo, hi) -> Column:
     return cond
 
 
+def _sketch_round(df: DataFrame, cols: dict, active: list) -> None:
+    """Propose a narrower bracket for every active target (one job).
+
+    One sketch is built per (column, current bracket), covering every rank
+    that shares it, so the first round costs one sketch per column.
+    """
+    groups: dict = {}
+    for st in active:
+        groups.setdefault((st["key"], st["lo"], st["hi"]), []).append(st)
+    aggs, slots = [], []
+    for g, (gkey, lo, hi) in enumerate(groups):
+        probs = []
+        for st in groups[(gkey, lo, hi)]:
+            rel = (st["rank"] - st["below"]) / st["inside"]
+            d = st["margin"] / APPROX_ACCURACY
+            slots.append((st, g, len(probs)))
+            probs += [max(0.0, rel - d), min(1.0, rel + d)]
+        inner = F.when(_in_bracket(cols[gkey], lo, hi), cols[gkey])
+        aggs.append(F.percentile_approx(inner, probs, APPROX_ACCURACY).alias(f"p{g}"))
+    row = df.agg(*aggs).first()
+    for st, g, k in slots:
+        st["proposal"] = (row[f"p{g}"][k], row[f"p{g}"][k + 1])
+
+
+def _finish(df: DataFrame, cols: dict, states: list, use_proposal: bool) -> list:
+    """Count the values of each bracket (and those below it) in one shuffle and read
+    each rank off the cumulative counts.  Returns the states it could not finish
+    (their proposal missed the rank, or the brackets held too many values)."""
+    groups: dict = {}
+    for st in states:
+        lo, hi = st["proposal"] if use_proposal else (st["lo"], st["hi"])
+        groups.setdefault((st["key"], lo, hi), []).append(st)
+    entries = []
+    kinds = {}
+    for gkey, _, _ in groups:
+        if gkey not in kinds:
+            kinds[gkey] = df.select(cols[gkey]).schema[0].dataType
+    for g, (gkey, lo, hi) in enumerate(groups):
+        v = cols[gkey]
+        tag = F.lit(g)
+        below = v < F.lit(lo) if lo is not None else F.lit(False)
+        entries.append(F.when(_in_bracket(v, lo, hi), F.struct(tag.alias("t"), F.lit(False).alias("b"), v.alias("v")))
+                       .when(v.isNotNull() & below, F.struct(tag.alias("t"), F.lit(True).alias("b"),
+                                                             F.lit(None).cast(kinds[gkey]).alias("v"))))
+    exploded = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
+    counted = exploded.groupBy(F.col("e.t").alias("t"), F.col("e.b").alias("b"), F.col("e.v").alias("v")).count()
+    # Bounded: a bracket holds at most COLLECT_LIMIT values, or (from a sketch of
+    # accuracy A) about 2 * margin * n / A values around the requested rank.
+    rows = counted.collect()
+    table: dict[int, list] = {}
+    belows: dict[int, int] = {}
+    for r in rows:
+        if r["b"]:
+            belows[r["t"]] = r["count"]
+        else:
+            table.setdefault(r["t"], []).append((r["v"], r["count"]))
+    left = []
+    for g, members in enumerate(groups.values()):
+        ordered = sorted(table.get(g, []))
+        below = belows.get(g, 0)
+        for st in members:
+            want = st["rank"] - below
+            seen = 0
+            for v, cnt in ordered:
+                seen += cnt
+                if want >= 0 and seen > want:
+                    st["answer"] = v
+                    break
+            if st["answer"] is None:
+                st["margin"] *= 8.0
+                left.append(st)
+    return left
+
+
 def values_at_ranks(df: DataFrame, targets: dict, counts: dict | None = None) -> dict:
     """Exact order statistics.
 
@@ -52,6 +126,11 @@ def values_at_ranks(df: DataFrame, targets: dict, counts: dict | None = None) ->
     null where a row does not take part.  ``counts`` may give the non-null
     count per key when the caller already has it.  Returns
     ``{key: {rank: value}}``; a rank outside ``[0, n)`` gives ``None``.
+
+    Small columns finish in one job.  Larger ones take a sketch job and a
+    counting job; a column of billions of values narrows its bracket with a
+    few extra sketch-and-verify rounds first, so nothing collected ever
+    exceeds ``COLLECT_LIMIT`` values per bracket.
     """
     keys = list(targets)
     if not keys:
@@ -60,75 +139,50 @@ def values_at_ranks(df: DataFrame, targets: dict, counts: dict | None = None) ->
     if counts is None:
         row = df.agg(*[F.count(cols[k]).alias(f"n{i}") for i, k in enumerate(keys)]).first()
         counts = {k: row[f"n{i}"] for i, k in enumerate(keys)}
-
-    # One selection state per (key, rank).
     states = []
     for k in keys:
         n = counts[k] or 0
         for r in sorted(set(int(x) for x in targets[k][1])):
             if 0 <= r < n:
-                states.append({"key": k, "rank": r, "lo": None, "hi": None,
-                               "below": 0, "inside": n, "margin": 3.0, "answer": None})
+                states.append({"key": k, "rank": r, "lo": None, "hi": None, "below": 0, "inside": n,
+                               "margin": 3.0, "answer": None, "proposal": None})
     result = {k: {int(r): None for r in targets[k][1]} for k in keys}
 
+    small = [st for st in states if st["inside"] <= COLLECT_LIMIT]
+    if small:
+        _finish(df, cols, small, use_proposal=False)
+    pending = [st for st in states if st["answer"] is None]
     for _ in range(12):
-        active = [s for s in states if s["answer"] is None and s["inside"] > COLLECT_LIMIT
-                  and not (s["lo"] is not None and s["lo"] == s["hi"])]
-        if not active:
+        if not pending:
             break
-        # Propose narrower brackets.
-        aggs = []
-        for i, s in enumerate(active):
-            v = cols[s["key"]]
-            rel = (s["rank"] - s["below"]) / s["inside"]
-            d = s["margin"] / APPROX_ACCURACY
-            p_lo, p_hi = max(0.0, rel - d), min(1.0, rel + d)
-            inner = F.when(_in_bracket(v, s["lo"], s["hi"]), v)
-            aggs.append(F.percentile_approx(inner, [p_lo, p_hi], APPROX_ACCURACY).alias(f"p{i}"))
-        prow = df.agg(*aggs).first()
-        proposals = [(prow[f"p{i}"][0], prow[f"p{i}"][1]) for i in range(len(active))]
-        # Verify them with exact counts.
+        _sketch_round(df, cols, pending)
+        for st in pending:
+            a, b = st["proposal"]
+            if a is not None and a == b:
+                st["proposal"] = (a, b)
+        expected = max(2 * st["margin"] * st["inside"] / APPROX_ACCURACY for st in pending)
+        if expected <= COLLECT_LIMIT / 2:
+            pending = _finish(df, cols, pending, use_proposal=True)
+            continue
+        # Brackets still large: verify them with exact counts and narrow again.
         aggs = []
-        for i, (s, (a, b)) in enumerate(zip(active, proposals)):
-            v = cols[s["key"]]
-            aggs.append(F.count_if(v < F.lit(a)).alias(f"lt{i}"))
-            aggs.append(F.count_if(v <= F.lit(b)).alias(f"le{i}"))
+        for i, st in enumerate(pending):
+            a, b = st["proposal"]
+            v = cols[st["key"]]
+            aggs += [F.count_if(v < F.lit(a)).alias(f"lt{i}"), F.count_if(v <= F.lit(b)).alias(f"le{i}")]
         crow = df.agg(*aggs).first()
-        for i, (s, (a, b)) in enumerate(zip(active, proposals)):
+        for i, st in enumerate(pending):
             lt, le = crow[f"lt{i}"], crow[f"le{i}"]
-            if lt <= s["rank"] < le:
-                s.update(lo=a, hi=b, below=lt, inside=le - lt)
+            a, b = st["proposal"]
+            if lt <= st["rank"] < le:
+                st.update(lo=a, hi=b, below=lt, inside=le - lt)
                 if a == b:
-                    s["answer"] = a
+                    st["answer"] = a
             else:
-                s["margin"] *= 8.0
-
-    pending = [s for s in states if s["answer"] is None]
-    for s in states:
-        if s["answer"] is None and s["lo"] is not None and s["lo"] == s["hi"]:
-            s["answer"] = s["lo"]
-    pending = [s for s in states if s["answer"] is None]
-    if pending:
-        entries = []
-        for i, s in enumerate(pending):
-            v = cols[s["key"]]
-            entries.append(F.when(_in_bracket(v, s["lo"], s["hi"]),
-                                  F.struct(F.lit(i).alias("t"), v.alias("v"))))
-        exploded = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
-        counted = exploded.groupBy(F.col("e.t").alias("t"), F.col("e.v").alias("v")).count()
-        table: dict[int, list] = {}
-        for row in counted.collect():
-            table.setdefault(row["t"], []).append((row["v"], row["count"]))
-        for i, s in enumerate(pending):
-            want = s["rank"] - s["below"]
-            seen = 0
-            for v, cnt in sorted(table.get(i, [])):
-                seen += cnt
-                if seen > want:
-                    s["answer"] = v
-                    break
-    for s in states:
-        result[s["key"]][s["rank"]] = s["answer"]
+                st["margin"] *= 8.0
+        pending = [st for st in pending if st["answer"] is None]
+    for st in states:
+        result[st["key"]][st["rank"]] = st["answer"]
     return result
 
 
