@@ -20,8 +20,8 @@ ISO_LAYOUTS = [
     (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$", "YmdHMS"),
     (r"^(\d{4})-(\d{2})-(\d{2})$", "Ymd"),
 ]
-MONTH_FIRST = (r"^(\d{2})/(\d{2})/(\d{4})$", "mdY")
-DAY_FIRST = (r"^(\d{2})/(\d{2})/(\d{4})$", "dmY")
+MONTH_FIRST = (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "mdY")
+DAY_FIRST = (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "dmY")
 DOTTED_SHORT_YEAR = (r"^(\d{2})\.(\d{2})\.(\d{2})$", "dmy")
 # Two-digit years below this pivot are 20xx, the rest 19xx.
 CENTURY_PIVOT = 69
