@@ -49,14 +49,14 @@ def receipts_expression_with_aggregates(spark: SparkSession, folder: str) -> Dat
 
 
 def receipts_window_expression(spark: SparkSession, folder: str) -> DataFrame:
-    df = _r(spark, folder)
-    amount = numeric_value(df, "amount")
-    order = [F.col("sold_at").asc_nulls_first(), F.col("row_id").asc()]
-    out = fo.with_windows(df.withColumn("amount", amount), ["store_id"], order, {
-        "rn": ("row_number", None), "rk": ("rank", F.col("sold_at").asc_nulls_first()),
-        "prev_amount": ("lag", F.col("amount")), "next_amount": ("lead", F.col("amount")),
-        "store_total": ("group_sum", F.col("amount"))})
-    return out.select("row_id", "store_id", "rn", "rk", "prev_amount", "next_amount", "store_total")
+    """Row number, rank, previous and next amount and store total per store in
+    sale-time order, computed per (store, day) with carried offsets so a busy
+    store does not land in one task."""
+    from cleanfold.operators.grouped_order import ranked_within_groups
+    df = _r(spark, folder).select("row_id", "store_id", "sold_at", "amount")
+    out = ranked_within_groups(df, "store_id", "sold_at", "row_id", numeric_value(df, "amount"))
+    return out.select("row_id", "store_id", "rn", "rk", F.col("prev_value").alias("prev_amount"),
+                      F.col("next_value").alias("next_amount"), F.col("group_total").alias("store_total"))
 
 
 # Reference SQL stating what the jobs above return.
