@@ -57,6 +57,41 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
                                                     F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
+def histograms(df: DataFrame, columns: list[str], bins: int = 20) -> DataFrame:
+    """The histogram of several numeric columns from two jobs in all: one aggregate
+    for every column's range, one shuffle counting (column, bin) pairs."""
+    if not columns:
+        return _spark(df).createDataFrame([], "column_name string, bin int, left double, right double, count bigint")
+    aggs = []
+    for i, n in enumerate(columns):
+        v = numeric_value(df, n)
+        aggs += [F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+    r = df.agg(*aggs).first()
+    entries, frame = [], []
+    for i, n in enumerate(columns):
+        lo, hi = r[f"lo{i}"], r[f"hi{i}"]
+        if lo is None:
+            continue
+        if lo == hi:
+            lo, hi = lo - 0.5, hi + 0.5
+        w = (hi - lo) / bins
+        edges = [lo + k * w for k in range(bins)] + [hi]
+        frame += [(n, k, edges[k], edges[k + 1]) for k in range(bins)]
+        v = numeric_value(df, n)
+        guess = F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(0)), F.lit(bins - 1))
+        arr = F.array(*[F.lit(e) for e in edges])
+        b = F.when(v < F.element_at(arr, guess + 1), guess - 1) \
+            .when((v >= F.element_at(arr, guess + 2)) & (guess < bins - 1), guess + 1).otherwise(guess)
+        entries.append(F.when(v.isNotNull(), F.struct(F.lit(n).alias("c"), b.alias("b"))))
+    grid = _spark(df).createDataFrame(frame, "column_name string, bin int, left double, right double")
+    if not entries:
+        return grid.withColumn("count", F.lit(0).cast("long"))
+    counts = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull()) \
+        .groupBy(F.col("e.c").alias("column_name"), F.col("e.b").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    return grid.join(counts, ["column_name", "bin"], "left").select(
+        "column_name", "bin", "left", "right", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+
+
 def smoothed_histogram(df: DataFrame, column: str, bins: int = 20, span: int = 2) -> DataFrame:
     """Histogram with each count averaged over the bins up to ``span`` either side."""
     h = histogram(df, column, bins)

@@ -238,6 +238,19 @@ def value_counts(df: DataFrame, column: str, k: int | None = 20) -> DataFrame:
                                 T.StructField("count", T.LongType())]))
 
 
+def top_values_many(df: DataFrame, columns: list[str], k: int = 15) -> DataFrame:
+    """The ``k`` most frequent values of several columns (as text; ties by value),
+    from one shuffle and a two-stage top-k that never ranks a column in one task."""
+    if not columns:
+        return _frame(df, [], "column_name string, rank int, value string, count bigint")
+    freq, _ = value_counts_many(df, columns, as_text=True)
+    top = top_k_per_group(freq, ["i"], [F.col("cnt").desc(), F.col("s_string").asc()], k,
+                          spread_by=F.col("s_string"))
+    names = F.element_at(F.array(*[F.lit(n) for n in columns]), F.col("i") + 1)
+    return top.select(names.alias("column_name"), F.col("_rank").cast("int").alias("rank"),
+                      F.col("s_string").alias("value"), F.col("cnt").alias("count"))
+
+
 def parse_range_filter(text: str):
     """``>a``, ``<a`` or ``a-b`` (inclusive) as (op, a, b); None when it does not parse."""
     t = (text or "").strip()

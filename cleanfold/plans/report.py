@@ -15,25 +15,29 @@ from cleanfold.functions.columns import columns_of, nan_to_null
 from cleanfold.operators import association, charts, profile
 
 
-def full_report(df: DataFrame, exclude=(), bins: int = 20, top: int = 15) -> dict:
+def full_report(df: DataFrame, exclude=(), bins: int = 20, top: int = 15, max_levels: int = 50) -> dict:
+    """Named frames: overview, types, numeric / categorical / other statistics,
+    histograms of every numeric column, the top values of every text column, and
+    the association matrix over numeric columns and low-cardinality categorical
+    columns (at most ``max_levels`` distinct values; an identifier or free text
+    has no meaningful Cramér's V)."""
     data = nan_to_null(df.drop(*exclude)).persist(StorageLevel.MEMORY_AND_DISK)
     nums = columns_of(data, "numeric")
     texts = columns_of(data, "text")
     others = [n for n in data.columns if n not in nums and n not in texts]
+    cats = [n for n in data.columns if n not in nums and columns_of(data.select(n), ("text", "boolean"))]
+    levels = profile.distinct_counts(data, cats) if cats else {}
+    assoc_cols = nums + [n for n in cats if levels[n][0] <= max_levels]
     out = {
         "overview": profile.overview(data),
         "types": profile.type_summary(data),
         "numeric": profile.numeric_stats(data, nums),
         "categorical": profile.categorical_stats(data, texts),
         "other": profile.other_stats(data, others),
-        "associations": association.association_matrix(data, data.columns),
+        "associations": association.association_matrix(data, assoc_cols),
+        "histograms": charts.histograms(data, nums, bins),
+        "value_counts": profile.top_values_many(data, texts, top),
     }
-    hists = [charts.histogram(data, n, bins).withColumn("column_name", F.lit(n)) for n in nums]
-    counts = [profile.value_counts(data, n, top).select(F.lit(n).alias("column_name"), "rank",
-                                                        F.col("value").cast("string").alias("value"), "count")
-              for n in texts]
-    out["histograms"] = _union(hists)
-    out["value_counts"] = _union(counts)
     stacks = []
     for section in ("numeric", "categorical", "other"):
         frame = out[section]
