@@ -64,3 +64,18 @@ ETA_SQUARED_SQL = " UNION ALL ".join(
     SELECT '{num}' AS numeric, '{cat}' AS category, t.n AS n,
       CASE WHEN t.n >= 2 AND t.k >= 2 AND w.sst > 0 THEN b.ssb / w.sst END AS eta_squared FROM t, b, w)"""
     for num, cat in (("amount", "category"), ("unit_price", "payment")))
+
+CRAMERS_V_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (WITH c AS (SELECT CAST({a} AS VARCHAR) AS x, CAST({b} AS VARCHAR) AS y FROM receipts
+      WHERE {a} IS NOT NULL AND {b} IS NOT NULL),
+    n AS (SELECT count(*) AS n FROM c),
+    rx AS (SELECT x, count(*) AS r FROM c GROUP BY x), cy AS (SELECT y, count(*) AS k FROM c GROUP BY y),
+    cells AS (SELECT rx.x, cy.y, rx.r, cy.k, (SELECT count(*) FROM c WHERE c.x = rx.x AND c.y = cy.y) AS o FROM rx, cy),
+    lv AS (SELECT (SELECT count(*) FROM rx) AS rl, (SELECT count(*) FROM cy) AS kl),
+    chi AS (SELECT sum((o - r * k / n) ^ 2 / (r * k / n)) AS plain,
+      sum((abs(o - r * k / n) - least(0.5, abs(o - r * k / n))) ^ 2 / (r * k / n)) AS yates FROM cells, n)
+    SELECT '{a}' AS a, '{b}' AS b, n.n AS n, CAST(lv.rl AS INT) AS r_levels, CAST(lv.kl AS INT) AS k_levels,
+      CASE WHEN n.n > 0 AND least(lv.rl, lv.kl) > 1 THEN sqrt(chi.plain / n.n / (least(lv.rl, lv.kl) - 1)) END AS v_plain,
+      CASE WHEN n.n > 0 AND least(lv.rl, lv.kl) > 1 THEN sqrt(CASE WHEN lv.rl = 2 AND lv.kl = 2 THEN chi.yates ELSE chi.plain END
+        / n.n / (least(lv.rl, lv.kl) - 1)) END AS v_yates FROM n, lv, chi)"""
+    for a, b in (("category", "payment"), ("is_rush", "returned")))

@@ -151,3 +151,13 @@ SELECT CASE WHEN da < db THEN 'A' ELSE 'B' END AS lattice, CAST(CASE WHEN da < d
   max(x0) + (CASE WHEN da < db THEN ia ELSE ib + 0.5 END) * max(sx) AS cx,
   max(y0) + (CASE WHEN da < db THEN ja ELSE jb + 0.5 END) * max(sy) AS cy, count(*) AS count
 FROM d GROUP BY 1, 2, 3, CASE WHEN da < db THEN ia ELSE ib + 0.5 END, CASE WHEN da < db THEN ja ELSE jb + 0.5 END"""
+
+SMOOTHED_HISTOGRAM_SQL = f"""WITH h AS ({AMOUNT_HISTOGRAM_SQL})
+SELECT bin, "left", count, avg(count) OVER (ORDER BY bin ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) AS smoothed FROM h"""
+
+AMOUNT_DENSITY_SQL = f"""WITH v AS (SELECT {_AMOUNT} AS x FROM receipts),
+s AS (SELECT count(x) AS n, stddev_samp(x) * pow(count(x), -0.2) AS h, min(x) AS lo, max(x) AS hi FROM v),
+g AS (SELECT CAST(i AS INT) AS i, lo - 3 * h + i * ((hi + 3 * h) - (lo - 3 * h)) / 199 AS x, n, h FROM s, range(200) t(i)
+      WHERE n >= 2 AND h > 0)
+SELECT g.i, g.x, sum(exp(-0.5 * ((g.x - v.x) / g.h) ^ 2)) / (g.n * g.h * sqrt(2 * pi())) AS density
+FROM g, v WHERE v.x IS NOT NULL GROUP BY g.i, g.x, g.n, g.h"""

@@ -140,3 +140,27 @@ FEATURE_ROLES_SQL = " UNION ALL ".join(
 
 TYPE_COUNTS_SQL = """SELECT 'Numeric' AS class, 9 AS columns UNION ALL SELECT 'Categorical', 6
 UNION ALL SELECT 'Temporal', 1 UNION ALL SELECT 'Other', 1"""
+
+SOLD_AT_AND_RUSH_STATS_SQL = """WITH t AS (SELECT epoch_us(sold_at) AS us FROM receipts WHERE sold_at IS NOT NULL),
+s AS (SELECT count(*) AS n, CAST(floor(sum(CAST(us AS HUGEINT)) / count(*)) AS BIGINT) AS mean_us,
+  stddev_samp(us) / 1e6 AS sd, min(us) AS lo, CAST(floor(quantile_cont(us, 0.25)) AS BIGINT) AS q1,
+  CAST(floor(quantile_cont(us, 0.5)) AS BIGINT) AS q2, CAST(floor(quantile_cont(us, 0.75)) AS BIGINT) AS q3,
+  max(us) AS hi FROM t),
+b AS (SELECT count(is_rush) AS n, count(DISTINCT is_rush) AS d,
+  (SELECT CASE WHEN is_rush THEN 'true' ELSE 'false' END FROM receipts WHERE is_rush IS NOT NULL
+     GROUP BY is_rush ORDER BY count(*) DESC, is_rush LIMIT 1) AS top,
+  (SELECT count(*) FROM receipts WHERE is_rush IS NOT NULL GROUP BY is_rush ORDER BY count(*) DESC, is_rush LIMIT 1) AS freq
+  FROM receipts)
+SELECT 'sold_at' AS column_name, n AS count, make_timestamp(mean_us) AS mean, sd AS std_seconds, make_timestamp(lo) AS min,
+  make_timestamp(q1) AS q1, make_timestamp(q2) AS median, make_timestamp(q3) AS q3, make_timestamp(hi) AS max,
+  CAST(NULL AS BIGINT) AS distinct_count, CAST(NULL AS VARCHAR) AS top, CAST(NULL AS BIGINT) AS freq FROM s
+UNION ALL SELECT 'is_rush', n, NULL, NULL, NULL, NULL, NULL, NULL, NULL, d, top, freq FROM b"""
+
+SCHEMA_DETAILS_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS column_name, '{t}' AS data_type, count(*) FILTER (WHERE {_null(n)}) > 0 AS nullable, "
+    f"count(*) FILTER (WHERE {_null(n)}) = 0 AND count(DISTINCT {n}) = count(*) AS is_unique FROM receipts"
+    for n, t in [("receipt_no", "string"), ("store_id", "bigint"), ("customer_id", "bigint"), ("sold_at", "timestamp_ntz"),
+                 ("quantity", "bigint"), ("unit_price", "double"), ("discount", "double"), ("tax", "double"),
+                 ("amount", "double"), ("payment", "string"), ("category", "string"), ("product_name", "string"),
+                 ("is_rush", "boolean"), ("channel", "string"), ("note", "string"), ("rating", "int"),
+                 ("returned", "int")])

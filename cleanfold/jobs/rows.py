@@ -167,3 +167,9 @@ DELETE_NEGATIVE_SQL = """SELECT row_number() OVER (ORDER BY row_id) - 1 AS pos,
 WHERE row_id NOT IN (SELECT row_id FROM receipts WHERE quantity < 0)"""
 
 LINE_POSITIONS_SQL = "SELECT line_no, row_number() OVER (ORDER BY line_no) - 1 AS row_pos FROM pos_upload"
+
+WHOLE_VIEW_SQL = f"""WITH {RECEIPTS_CLEAN_CTE}, v AS (SELECT * FROM r
+  WHERE contains(lower(category), 'snack') AND amount > 20
+    AND (contains(lower(receipt_no), 'tea') OR contains(lower(payment), 'tea') OR contains(lower(category), 'tea')
+      OR contains(lower(product_name), 'tea') OR contains(lower(channel), 'tea') OR contains(lower(note), 'tea')))
+SELECT row_number() OVER (ORDER BY amount DESC NULLS LAST, sold_at ASC NULLS LAST, row_id) - 1 AS pos, * FROM v"""

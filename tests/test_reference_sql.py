@@ -7,8 +7,8 @@ import pytest
 from compare import rows_of_duck, rows_of_spark, same_rows
 from conftest import duck
 
-from cleanfold.jobs import (association, charts, cleaning, columns, features, formulas, missing, outliers,
-                            profiling, rows, sql)
+from cleanfold.jobs import (association, charts, cleaning, columns, features, formulas, missing, models,
+                            outliers, profiling, rows, specs, sql)
 
 CASES = {
     "filter_compare": (rows.receipts_filter_compare, rows.FILTER_COMPARE_SQL),
@@ -101,6 +101,22 @@ CASES.update({
 })
 
 
+CASES.update({
+    "smoothed_histogram": (charts.receipts_smoothed_histogram, charts.SMOOTHED_HISTOGRAM_SQL),
+    "kde": (charts.receipts_kde, charts.AMOUNT_DENSITY_SQL),
+    "datetime_stats": (profiling.receipts_datetime_stats, profiling.SOLD_AT_AND_RUSH_STATS_SQL),
+    "schema_details": (profiling.receipts_schema_details, profiling.SCHEMA_DETAILS_SQL),
+    "cramers_v": (association.receipts_cramers_v, association.CRAMERS_V_SQL),
+    "validate_cleaning_specs": (specs.specs_validation, specs.SPEC_VALIDATION_SQL),
+    "upsert_cleaning_specs": (specs.specs_registry, specs.SPEC_REGISTRY_SQL),
+    "sql_json_nested": (sql.specs_step_types, sql.STEP_TYPE_COUNTS_SQL),
+    "transform_skewed": (features.receipts_transform_skewed, features.SKEW_TRANSFORMED_SQL),
+    "commit_view": (rows.receipts_commit_view, rows.WHOLE_VIEW_SQL),
+    "regression_metrics": (models.receipts_regression_metrics, models.STAND_IN_REGRESSION_METRICS_SQL),
+    "classification_metrics": (models.receipts_classification_metrics, models.STAND_IN_CLASSIFICATION_METRICS_SQL),
+})
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
     import os
