@@ -19,7 +19,6 @@ from cleanfold.functions.columns import c, require_columns
 from cleanfold.functions.normal import norm_ppf
 from cleanfold.functions.quantiles import values_at_ranks
 from cleanfold.functions.stats import numeric_value
-from cleanfold.operators.ordering import assign_positions
 
 Z95 = 1.959964
 
@@ -99,21 +98,39 @@ def smoothed_histogram(df: DataFrame, column: str, bins: int = 20, span: int = 2
     return h.select("bin", "left", "count", F.avg("count").over(w).alias("smoothed"))
 
 
+CHUNK = 1_000_000
+
+
+def sorted_with_positions(df: DataFrame, value) -> tuple[DataFrame, int]:
+    """Every non-null value with its 1-based position ``i`` in ascending order.
+
+    Equal values take consecutive positions, so only the distinct values need
+    ordering: they are counted, their running offsets come from a bucketed
+    running total, and each value's positions are generated back in chunks of
+    at most a million, so a value held by a third of all rows is spread over
+    many tasks instead of being sorted in one.
+    """
+    from cleanfold.operators.ordering import running_total
+    counts = df.where(value.isNotNull()).groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("_c"))
+    n = counts.agg(F.sum("_c")).first()[0] or 0
+    offsets = running_total(counts, "value", "_c", "_upto").withColumn("_start", F.col("_upto") - F.col("_c"))
+    chunks = offsets.withColumn("_k", F.explode(F.sequence(F.lit(0), F.floor((F.col("_c") - 1) / CHUNK).cast("long"))))
+    spread = chunks.repartition(max(1, int(df.sparkSession.sparkContext.defaultParallelism)), "value", "_k")
+    rows = spread.withColumn("i", F.explode(F.sequence(
+        F.col("_start") + F.col("_k") * CHUNK + 1,
+        F.least(F.col("_start") + (F.col("_k") + 1) * CHUNK, F.col("_upto")))))
+    return rows.select("i", "value"), n
+
+
 def ecdf(df: DataFrame, column: str) -> DataFrame:
     """Each sorted non-null value against its cumulative share ``i / n``."""
-    v = numeric_value(df, column)
-    vals = df.select(v.alias("value")).where(F.col("value").isNotNull())
-    n = vals.count()
-    pos = assign_positions(vals, "value", "_p")
-    return pos.select((F.col("_p") + 1).alias("i"), "value", ((F.col("_p") + 1) / F.lit(n)).alias("p"))
+    rows, n = sorted_with_positions(df, numeric_value(df, column))
+    return rows.select("i", "value", (F.col("i") / F.lit(max(n, 1))).alias("p"))
 
 
 def qq_normal(df: DataFrame, column: str) -> DataFrame:
     """Sorted values against standard normal quantiles of Filliben's plotting positions."""
-    v = numeric_value(df, column)
-    vals = df.select(v.alias("value")).where(F.col("value").isNotNull())
-    n = vals.count()
-    pos = assign_positions(vals, "value", "_p").withColumn("i", F.col("_p") + 1)
+    pos, n = sorted_with_positions(df, numeric_value(df, column))
     if n == 0:
         return pos.select("i", "value", F.lit(None).cast("double").alias("theoretical"))
     last = 0.5 ** (1.0 / n)

@@ -208,3 +208,13 @@ def test_onehot_null_column_and_cap(spark):
     assert out.columns == ["k", "g_a", "g_b", "g_null"]
     with pytest.raises(ValueError):
         features.onehot(df, "g", max_levels=1)
+
+
+def test_ecdf_with_a_dominant_value(spark, monkeypatch):
+    from cleanfold.operators import charts
+    monkeypatch.setattr(charts, "CHUNK", 7)
+    data = [(5.0,)] * 50 + [(1.0,), (9.0,), (None,)]
+    df = spark.createDataFrame(data, "x double").repartition(3)
+    got = sorted((r["i"], r["value"], r["p"]) for r in charts.ecdf(df, "x").collect())
+    vals = sorted(v for (v,) in data if v is not None)
+    assert got == [(i + 1, v, (i + 1) / 52) for i, v in enumerate(vals)]
