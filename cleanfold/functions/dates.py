@@ -59,3 +59,29 @@ def shift_months(col: Column, months) -> Column:
 def shift_duration(col: Column, hours: int = 0, minutes: int = 0, sign: int = 1) -> Column:
     iv = F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(minutes), F.lit(0))
     return col + iv if sign >= 0 else col - iv
+
+
+def shift_date(col: Column, direction: str, amount: int, unit: str, dayfirst: bool = False,
+               is_text: bool = False) -> Column:
+    """Shift by ``amount`` days, months or years (``direction`` add or subtract),
+    parsing text first; a day missing in the target month becomes its last day."""
+    if unit not in ("days", "months", "years"):
+        raise ValueError(f"unknown shift unit: {unit}")
+    if direction not in ("add", "subtract"):
+        raise ValueError(f"unknown shift direction: {direction}")
+    t = parse_datetime_col(col, dayfirst) if is_text else col
+    k = int(amount) if direction == "add" else -int(amount)
+    if unit == "days":
+        return t + F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(k))
+    months = k if unit == "months" else 12 * k
+    return t + F.make_interval(F.lit(0), F.lit(months))
+
+
+def extract_part(col: Column, part: str, dayfirst: bool = False, is_text: bool = False) -> Column:
+    """``date`` as ``YYYY-MM-DD`` or ``time`` as ``HH:MM:SS`` text, parsing text first."""
+    t = parse_datetime_col(col, dayfirst) if is_text else col
+    if part == "date":
+        return F.date_format(t, "yyyy-MM-dd")
+    if part == "time":
+        return F.date_format(t, "HH:mm:ss")
+    raise ValueError(f"unknown date part: {part}")

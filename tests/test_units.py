@@ -218,3 +218,23 @@ def test_ecdf_with_a_dominant_value(spark, monkeypatch):
     got = sorted((r["i"], r["value"], r["p"]) for r in charts.ecdf(df, "x").collect())
     vals = sorted(v for (v,) in data if v is not None)
     assert got == [(i + 1, v, (i + 1) / 52) for i, v in enumerate(vals)]
+
+
+def test_date_shifts_and_parts(spark):
+    from cleanfold.functions.dates import extract_part, shift_date
+    df = spark.createDataFrame([("2024-01-31 10:00:00",), ("02/29/2024",), (None,)], "s string")
+    out = df.select(shift_date(F.col("s"), "add", 1, "months", is_text=True).alias("m"),
+                    shift_date(F.col("s"), "subtract", 1, "years", is_text=True).alias("y"),
+                    shift_date(F.col("s"), "add", 30, "days", is_text=True).alias("d"),
+                    extract_part(F.col("s"), "time", is_text=True).alias("t")).collect()
+    assert out[0]["m"] == dt.datetime(2024, 2, 29, 10) and out[1]["y"] == dt.datetime(2023, 2, 28)
+    assert out[0]["d"] == dt.datetime(2024, 3, 1, 10) and out[0]["t"] == "10:00:00" and out[2]["m"] is None
+
+
+def test_separator_sniffing(spark, tmp_path):
+    from cleanfold.sources.delimited import read_csv
+    path = str(tmp_path / "semi.csv")
+    with open(path, "w") as f:
+        f.write("a;b;c\n1;x,y;2\n3;z;4\n")
+    got = read_csv(spark, path, sep=None).orderBy("a").collect()
+    assert [r["b"] for r in got] == ["x,y", "z"] and got[0]["c"] == 2
