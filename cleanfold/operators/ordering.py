@@ -137,13 +137,15 @@ def fill_directional(df: DataFrame, cols: list[str], order_by: str, direction: s
     if not cols:
         return df
     d = _bucketed(df, order_by)
-    order = [c(order_by).asc_nulls_last()] + [c(t).asc_nulls_last() for t in (tiebreak or [])]
-    okey = F.struct(*[c(order_by)] + [c(t) for t in (tiebreak or [])])
-    w_local = Window.partitionBy("_bucket").orderBy(*order)
+    keys = [c(order_by)] + [c(t) for t in (tiebreak or [])]
+    okey = F.struct(*keys)
+    # Both directions use a frame growing from the start of the bucket (linear time):
+    # backward fills walk the bucket in descending order.
     if direction == "forward":
-        w_local = w_local.rowsBetween(Window.unboundedPreceding, 0)
+        order = [k.asc_nulls_last() for k in keys]
     else:
-        w_local = w_local.rowsBetween(0, Window.unboundedFollowing)
+        order = [k.desc_nulls_first() for k in keys]
+    w_local = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
     # Last (or first) non-null value of every bucket: one row per bucket.
     edge_aggs = []
@@ -151,19 +153,16 @@ def fill_directional(df: DataFrame, cols: list[str], order_by: str, direction: s
         s = F.when(c(col).isNotNull(), F.struct(okey.alias("k"), c(col).alias("v")))
         edge_aggs.append((F.max(s) if direction == "forward" else F.min(s)).alias(f"_e{i}"))
     edges = d.groupBy("_bucket").agg(*edge_aggs)
-    w_edges = Window.orderBy("_bucket")
-    w_edges = (w_edges.rowsBetween(Window.unboundedPreceding, -1) if direction == "forward"
-               else w_edges.rowsBetween(1, Window.unboundedFollowing))
+    w_edges = Window.orderBy(F.col("_bucket").asc() if direction == "forward" else F.col("_bucket").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     for i, _ in enumerate(cols):
-        pick = F.last if direction == "forward" else F.first
-        carry_cols.append(pick(F.col(f"_e{i}.v"), ignorenulls=True).over(w_edges).alias(f"_carry{i}"))
+        carry_cols.append(F.last(F.col(f"_e{i}.v"), ignorenulls=True).over(w_edges).alias(f"_carry{i}"))
     carries = edges.select("_bucket", *carry_cols)
 
-    pick = F.last if direction == "forward" else F.first
     filled = d
     for i, col in enumerate(cols):
-        filled = filled.withColumn(f"_loc{i}", pick(c(col), ignorenulls=True).over(w_local))
+        filled = filled.withColumn(f"_loc{i}", F.last(c(col), ignorenulls=True).over(w_local))
     filled = filled.join(F.broadcast(carries), "_bucket", "left")
     out_cols = []
     for f in df.schema.fields:
@@ -206,27 +205,27 @@ def interpolate_linear(df: DataFrame, cols: list[str], order_by: str) -> DataFra
         vals[col] = (i, v, dt, is_time)
         d = d.withColumn(f"_v{i}", v if is_time else v.cast("double"))
 
-    w = Window.partitionBy("_bucket").orderBy(pos)
-    w_before = w.rowsBetween(Window.unboundedPreceding, 0)
-    w_after = w.rowsBetween(0, Window.unboundedFollowing)
+    w_before = Window.partitionBy("_bucket").orderBy(F.col(pos).asc()).rowsBetween(Window.unboundedPreceding, 0)
+    # The next known value walks the bucket backwards, so both frames grow from a bucket
+    # edge and take linear time.
+    w_after = Window.partitionBy("_bucket").orderBy(F.col(pos).desc()).rowsBetween(Window.unboundedPreceding, 0)
     edge_aggs = []
     for i, _ in enumerate(cols):
         s = F.when(F.col(f"_v{i}").isNotNull(), F.struct(F.col(pos).alias("p"), F.col(f"_v{i}").alias("v")))
         edge_aggs += [F.max(s).alias(f"_last{i}"), F.min(s).alias(f"_first{i}")]
     edges = d.groupBy("_bucket").agg(*edge_aggs)
-    we = Window.orderBy("_bucket")
+    up = Window.orderBy(F.col("_bucket").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    down = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     for i, _ in enumerate(cols):
-        carry_cols.append(F.last(F.col(f"_last{i}"), ignorenulls=True)
-                          .over(we.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_cp{i}"))
-        carry_cols.append(F.first(F.col(f"_first{i}"), ignorenulls=True)
-                          .over(we.rowsBetween(1, Window.unboundedFollowing)).alias(f"_cn{i}"))
+        carry_cols.append(F.last(F.col(f"_last{i}"), ignorenulls=True).over(up).alias(f"_cp{i}"))
+        carry_cols.append(F.last(F.col(f"_first{i}"), ignorenulls=True).over(down).alias(f"_cn{i}"))
     carries = edges.select("_bucket", *carry_cols)
 
     for i, _ in enumerate(cols):
         s = F.when(F.col(f"_v{i}").isNotNull(), F.struct(F.col(pos).alias("p"), F.col(f"_v{i}").alias("v")))
         d = d.withColumn(f"_lp{i}", F.last(s, ignorenulls=True).over(w_before))
-        d = d.withColumn(f"_ln{i}", F.first(s, ignorenulls=True).over(w_after))
+        d = d.withColumn(f"_ln{i}", F.last(s, ignorenulls=True).over(w_after))
     d = d.join(F.broadcast(carries), "_bucket", "left")
 
     out_cols = []
