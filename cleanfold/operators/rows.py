@@ -27,24 +27,30 @@ def _value(df: DataFrame, name: str) -> Column:
 
 
 def condition(df: DataFrame, column: str, operator: str, value=None) -> Column:
-    """One filter condition; a null value fails every comparison and text match."""
+    """One filter condition; a null (or NaN) value fails every comparison and text match.
+
+    Comparisons are written on the bare column so Spark can push them into the
+    Parquet scan; NaN is excluded by a separate test on floating columns.  A
+    null result is left null, which ``where`` treats as false.
+    """
     require_columns(df, [column])
-    v = _value(df, column)
+    col = c(column)
+    is_float = isinstance(dtype_of(df, column), FLOAT_TYPES)
     if operator in NULL_OPS:
-        return v.isNull() if operator == "is_null" else v.isNotNull()
+        missing = (col.isNull() | F.isnan(col)) if is_float else col.isNull()
+        return missing if operator == "is_null" else ~missing
     if operator in TEXT_OPS:
-        s = v.cast("string")
+        s = col.cast("string")
         term = "" if value is None else str(value)
-        e = {"contains": contains_ci, "starts_with": starts_with_ci, "ends_with": ends_with_ci}[operator](s, term)
-        return F.coalesce(e, F.lit(False))
+        return {"contains": contains_ci, "starts_with": starts_with_ci, "ends_with": ends_with_ci}[operator](s, term)
     if operator == "regex":
-        return F.coalesce(v.cast("string").rlike("(?iu)" + str(value)), F.lit(False))
+        return col.cast("string").rlike("(?iu)" + str(value))
     if operator not in COMPARISONS:
         raise ValueError(f"unknown filter operator: {operator}")
     lit = convert_constant(value, dtype_of(df, column))
     op = COMPARISONS[operator]
-    e = {"eq": v == lit, "ne": v != lit, "gt": v > lit, "lt": v < lit, "ge": v >= lit, "le": v <= lit}[op]
-    return F.coalesce(e, F.lit(False))
+    e = {"eq": col == lit, "ne": col != lit, "gt": col > lit, "lt": col < lit, "ge": col >= lit, "le": col <= lit}[op]
+    return (e & ~F.isnan(col)) if is_float else e
 
 
 def filter_rows(df: DataFrame, filters: list[dict]) -> DataFrame:
@@ -59,7 +65,7 @@ def search_condition(df: DataFrame, term: str, columns: list[str] | None = None)
     cols = columns if columns else columns_of(df, "text")
     cond = F.lit(False)
     for n in cols:
-        cond = cond | F.coalesce(contains_ci(c(n).cast("string"), term), F.lit(False))
+        cond = cond | contains_ci(c(n).cast("string"), term)
     return cond
 
 
