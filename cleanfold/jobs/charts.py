@@ -161,3 +161,8 @@ g AS (SELECT CAST(i AS INT) AS i, lo - 3 * h + i * ((hi + 3 * h) - (lo - 3 * h))
       WHERE n >= 2 AND h > 0)
 SELECT g.i, g.x, sum(exp(-0.5 * ((g.x - v.x) / g.h) ^ 2)) / (g.n * g.h * sqrt(2 * pi())) AS density
 FROM g, v WHERE v.x IS NOT NULL GROUP BY g.i, g.x, g.n, g.h"""
+
+
+def receipts_violin_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Amount densities of the 15 most frequent categories, cut at the data range (violins)."""
+    return ch.kde_by_group(_r(spark, folder), "amount", "category", 200, cut=0.0, top=15)

@@ -258,6 +258,58 @@ def kde(df: DataFrame, column: str, points: int = 200, cut: float = 3.0) -> Data
     return frame.join(sums, "i", "left").select("i", "x", (F.coalesce("s", F.lit(0.0)) * norm).alias("density"))
 
 
+def _grouped_kde_partials(params: dict, points: int):
+    def run(batches):
+        acc = {g: np.zeros(points) for g in params}
+        for pdf in batches:
+            for g, part in pdf.groupby("g", sort=False):
+                grid, h = params[g]
+                x = part["v"].to_numpy(dtype=float)
+                for start in range(0, len(x), 4096):
+                    z = (grid[None, :] - x[start:start + 4096, None]) / h
+                    acc[g] += np.exp(-0.5 * z * z).sum(axis=0)
+        for g, sums in acc.items():
+            yield pd.DataFrame({"g": [g] * points, "i": np.arange(points, dtype=np.int32), "s": sums})
+    return run
+
+
+def kde_by_group(df: DataFrame, column: str, by: str, points: int = 200, cut: float = 3.0,
+                 top: int = 15) -> DataFrame:
+    """Gaussian densities of ``column`` for each of the ``top`` most frequent groups
+    (violin charts use ``cut=0``); each group has its own bandwidth and grid.
+
+    The per-group parameters (at most ``top`` rows) travel with the task; each
+    partition adds its values' kernels per group and grid point, and the
+    partial sums are added by a ``groupBy``.
+    """
+    v = numeric_value(df, column)
+    complete = df.where(v.isNotNull() & c(by).isNotNull())
+    groups = [x for x, _ in top_values(complete, by, top)]
+    schema = "group string, i int, x double, density double"
+    if not groups:
+        return _spark(df).createDataFrame([], schema)
+    keyed = complete.where(c(by).isin(groups)).select(c(by).cast("string").alias("g"), v.alias("v"))
+    stats = keyed.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"),
+                                   F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
+    params, norms, frame = {}, {}, []
+    for r in stats:
+        if r["n"] < 2 or not r["s"]:
+            continue
+        h = r["s"] * r["n"] ** (-0.2)
+        grid = np.linspace(r["lo"] - cut * h, r["hi"] + cut * h, points)
+        params[r["g"]] = (grid, h)
+        norms[r["g"]] = 1.0 / (r["n"] * h * math.sqrt(2 * math.pi))
+        frame += [(r["g"], i, float(x), norms[r["g"]]) for i, x in enumerate(grid)]
+    if not params:
+        return _spark(df).createDataFrame([], schema)
+    sums = keyed.where(F.col("g").isin(list(params))) \
+        .mapInPandas(_grouped_kde_partials(params, points), "g string, i int, s double") \
+        .groupBy("g", "i").agg(F.sum("s").alias("s"))
+    grid_df = _spark(df).createDataFrame(frame, "g string, i int, x double, norm double")
+    return grid_df.join(sums, ["g", "i"], "left").select(
+        F.col("g").alias("group"), "i", "x", (F.coalesce("s", F.lit(0.0)) * F.col("norm")).alias("density"))
+
+
 def kde2d(df: DataFrame, x: str, y: str, points: int = 200, cut: float = 3.0, oversample: int = 2) -> DataFrame:
     """Bivariate Gaussian density (kernel covariance ``C * n^(-1/3)``) on a square grid.
 

@@ -238,3 +238,18 @@ def test_separator_sniffing(spark, tmp_path):
         f.write("a;b;c\n1;x,y;2\n3;z;4\n")
     got = read_csv(spark, path, sep=None).orderBy("a").collect()
     assert [r["b"] for r in got] == ["x,y", "z"] and got[0]["c"] == 2
+
+
+def test_grouped_density_matches_numpy(spark):
+    from cleanfold.operators.charts import kde_by_group
+    import numpy as np_
+    r = np_.random.default_rng(1)
+    data = [("a", float(x)) for x in r.normal(0, 1, 300)] + [("b", float(x)) for x in r.normal(5, 2, 200)]
+    df = spark.createDataFrame(data, "g string, v double").repartition(3)
+    got = kde_by_group(df, "v", "g").toPandas()
+    for g in ("a", "b"):
+        x = np_.array([v for k, v in data if k == g])
+        h = x.std(ddof=1) * len(x) ** -0.2
+        part = got[got["group"] == g].sort_values("i")
+        expect = [np_.exp(-0.5 * ((p - x) / h) ** 2).sum() / (len(x) * h * np_.sqrt(2 * np_.pi)) for p in part["x"]]
+        assert np_.allclose(part["density"], expect, rtol=1e-9)
