@@ -113,7 +113,7 @@ FROM cats, kp"""
 CATEGORY_SHARES_SQL = """WITH v AS (SELECT category AS value, count(*) AS n FROM receipts WHERE category IS NOT NULL GROUP BY 1),
 o AS (SELECT *, row_number() OVER (ORDER BY n DESC, value) AS rk, sum(n) OVER () AS tot FROM v)
 SELECT CAST(rk AS INT) AS slice, value, n AS count, 100.0 * n / tot AS pct FROM o WHERE rk <= 7
-UNION ALL SELECT 8, 'Other', sum(n), 100.0 * sum(n) / max(tot) FROM o WHERE rk > 7 HAVING count(*) > 0"""
+UNION ALL SELECT 8, 'Other', CAST(sum(n) AS BIGINT), 100.0 * sum(n) / max(tot) FROM o WHERE rk > 7 HAVING count(*) > 0"""
 
 REGRESSION_BAND_SQL = """WITH r AS (SELECT CASE WHEN isnan(unit_price) THEN NULL ELSE unit_price END AS x,
   CASE WHEN isnan(amount) THEN NULL ELSE amount END AS y FROM receipts),

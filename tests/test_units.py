@@ -253,3 +253,19 @@ def test_grouped_density_matches_numpy(spark):
         part = got[got["group"] == g].sort_values("i")
         expect = [np_.exp(-0.5 * ((p - x) / h) ** 2).sum() / (len(x) * h * np_.sqrt(2 * np_.pi)) for p in part["x"]]
         assert np_.allclose(part["density"], expect, rtol=1e-9)
+
+
+def test_version_store_resumes(spark, tmp_path):
+    from cleanfold.sources.versions import VersionStore
+    root = str(tmp_path / "hist")
+    df = spark.createDataFrame([(1,), (2,), (3,)], "x long")
+    store = VersionStore(spark, root)
+    store.start(df)
+    store.commit(df.where("x > 1"))
+    store.undo()
+    again = VersionStore(spark, root, resume=True)
+    assert again.cursor == 0 and len(again.paths) == 2 and again.can_redo and not again.can_undo
+    assert again.redo().count() == 2
+    again.undo()
+    again.commit(df.where("x = 3"))
+    assert len(again.paths) == 2 and again.current().count() == 1
