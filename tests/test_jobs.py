@@ -245,3 +245,27 @@ def test_targets_and_common_schema(spark, sf001):
     cs = {r["column_name"]: r for r in models.receipts_common_schema(spark, sf001).collect()}
     assert "note" not in cs and "row_id" not in cs and cs["payment"]["classification_ok"]
     assert cs["amount"]["regression_ok"] and not cs["amount"]["classification_ok"]
+
+
+def test_digest_and_overview_match_pandas(spark, odd):
+    pdf = pd.read_parquet(os.path.join(odd, "receipts.parquet"))
+    for col in ("unit_price", "discount", "tax", "amount"):
+        pdf[col] = pdf[col].where(~np.isnan(pdf[col].astype(float)), None)
+    got = {r["column_name"]: r for r in profiling.receipts_dataset_digest(spark, odd).collect()}
+    for col in ("amount", "quantity", "rating"):
+        s = pd.to_numeric(pdf[col], errors="coerce").dropna()
+        r = got[col]
+        assert r["kind"] == "NUMERIC" and r["missing"] == pdf[col].isna().sum()
+        assert r["mean"] == pytest.approx(s.mean()) and r["median"] == pytest.approx(s.median())
+        assert r["std"] == pytest.approx(s.std()) and r["min"] == pytest.approx(s.min())
+    for col in ("payment", "category"):
+        s = pdf[col].dropna()
+        counts = s.value_counts()
+        top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+        assert got[col]["cardinality"] == s.nunique() and got[col]["top5"] == [k for k, _ in top]
+    assert got["is_rush"]["kind"] == "VARCHAR" and got["sold_at"]["kind"] == "DATETIME"
+    ov = profiling.receipts_overview(spark, odd).first()
+    data = pdf.drop(columns=["row_id"])
+    assert ov["rows"] == len(data) and ov["columns"] == 17
+    assert ov["missing_cells"] == int(data.isna().sum().sum())
+    assert ov["duplicate_rows"] == len(data) - len(data.astype(str).drop_duplicates())
