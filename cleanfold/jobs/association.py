@@ -44,7 +44,7 @@ def receipts_association_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return asn.association_matrix(df, cols)
 
 
-# Reference SQL stating what the jobs above return.
+# Equivalent standard SQL stating what the jobs above return.
 _CORR_COLS = ["quantity", "unit_price", "discount", "tax", "amount", "rating", "returned"]
 _V = "CASE WHEN isnan(CAST({0} AS DOUBLE)) THEN NULL ELSE CAST({0} AS DOUBLE) END"
 CORRELATIONS_SQL = " UNION ALL ".join(

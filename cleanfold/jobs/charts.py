@@ -82,7 +82,7 @@ def receipts_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     return ch.crosstab(_r(spark, folder), "category", "payment", 8)
 
 
-# Reference SQL stating what the jobs above return.
+# Equivalent standard SQL stating what the jobs above return.
 _AMOUNT = "CASE WHEN isnan(amount) THEN NULL ELSE amount END"
 AMOUNT_HISTOGRAM_SQL = f"""WITH v AS (SELECT {_AMOUNT} AS x FROM receipts),
 m AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,

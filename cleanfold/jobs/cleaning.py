@@ -108,7 +108,7 @@ def receipts_text_slice_replace(spark: SparkSession, folder: str) -> DataFrame:
     return df.select("row_id", "head", "tail", "first_amp", "vowels", "pack", "last_word")
 
 
-# Reference SQL stating what the jobs above return.
+# Equivalent standard SQL stating what the jobs above return.
 FIRST_OF_DUPLICATES_SQL = """SELECT min(row_id) AS row_id, count(*) AS copies FROM receipts
 GROUP BY receipt_no, store_id, customer_id, sold_at, quantity, unit_price, discount, tax, amount, payment,
   category, product_name, is_rush, channel, note, rating, returned"""

@@ -78,7 +78,7 @@ def receipts_extract_date_part(spark: SparkSession, folder: str) -> DataFrame:
                      F.date_format("sold_at", "HH:mm:ss").alias("sold_time"))
 
 
-# Reference SQL stating what the jobs above return.
+# Equivalent standard SQL stating what the jobs above return.
 RENAMED_AND_DROPPED_SQL = """SELECT row_id, receipt_no, store_id, customer_id, sold_at, quantity, unit_price, discount, tax,
   amount, payment AS pay_method, category, product_name, is_rush, rating, returned FROM receipts"""
 

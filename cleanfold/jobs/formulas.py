@@ -59,7 +59,7 @@ def receipts_window_expression(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("next_value").alias("next_amount"), F.col("group_total").alias("store_total"))
 
 
-# Reference SQL stating what the jobs above return.
+# Equivalent standard SQL stating what the jobs above return.
 _X = "CASE WHEN isnan(unit_price) THEN NULL ELSE unit_price END"
 _FIN = "CASE WHEN isnan({0}) OR isinf({0}) THEN NULL ELSE {0} END"
 UNIT_PRICE_FORMULAS_SQL = f"""WITH r AS (SELECT row_id, {_X} AS x FROM receipts)

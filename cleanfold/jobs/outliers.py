@@ -52,7 +52,7 @@ def upload_approx_outlier_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return ou.approx_iqr_summary(df, "v")
 
 
-# Reference SQL stating what the jobs above return.  Nearest-rank quantile q of n
+# Equivalent standard SQL stating what the jobs above return.  Nearest-rank quantile q of n
 # sorted values is the value at 0-based index floor((n - 1) q + 0.5).
 _NR = """(SELECT v FROM vals ORDER BY v LIMIT 1 OFFSET (SELECT CAST(floor((count(*) - 1) * {q} + 0.5) AS BIGINT) FROM vals))"""
 _VALS = "vals AS (SELECT CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS v FROM receipts WHERE {c} IS NOT NULL AND NOT isnan({c}))"

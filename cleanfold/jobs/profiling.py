@@ -88,7 +88,7 @@ def receipts_full_report(spark: SparkSession, folder: str) -> DataFrame:
     return full_report(_receipts(spark, folder), exclude=KEY)["long"]
 
 
-# Reference SQL stating what the jobs above return.
+# Equivalent standard SQL stating what the jobs above return.
 CATEGORY_TOP20_SQL = """SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, category) AS INT) AS rank, category AS value,
   count(*) AS count FROM receipts WHERE category IS NOT NULL GROUP BY category ORDER BY 1 LIMIT 20"""
 

@@ -119,7 +119,7 @@ def upload_row_positions(spark: SparkSession, folder: str) -> DataFrame:
     return checkpoint(assign_positions(df, "line_no", "row_pos"))
 
 
-# Reference SQL (standard SQL over the stored tables) stating what the jobs above return.
+# Equivalent standard SQL over the stored tables, stating what the jobs above return.
 RECEIPTS_CLEAN_CTE = """r AS (SELECT * REPLACE (CASE WHEN isnan(unit_price) THEN NULL ELSE unit_price END AS unit_price,
   CASE WHEN isnan(discount) THEN NULL ELSE discount END AS discount, CASE WHEN isnan(tax) THEN NULL ELSE tax END AS tax,
   CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount) FROM receipts)"""

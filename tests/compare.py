@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with reference rows."""
+"""Order-insensitive comparison of a Spark result with expected rows."""
 
 from __future__ import annotations
 
@@ -60,7 +60,7 @@ def same_rows(a, b, rel: float = 1e-7):
     na = [tuple(_norm(v) for v in r) for r in a]
     nb = [tuple(_norm(v) for v in r) for r in b]
     if len(na) != len(nb):
-        return False, f"{len(na)} rows in spark, {len(nb)} in reference; e.g. spark {na[:3]} ref {nb[:3]}"
+        return False, f"{len(na)} rows in spark, {len(nb)} expected; e.g. spark {na[:3]} ref {nb[:3]}"
 
     def key(r):
         return tuple(None if isinstance(v, float) else v for v in r)
@@ -98,4 +98,4 @@ def same_rows(a, b, rel: float = 1e-7):
         left.extend(rows_b)
     if not missing and not left:
         return True, ""
-    return False, f"{len(missing)} rows only in spark, e.g. {missing[:4]}; {len(left)} only in reference e.g. {left[:4]}"
+    return False, f"{len(missing)} rows only in spark, e.g. {missing[:4]}; {len(left)} only expected e.g. {left[:4]}"

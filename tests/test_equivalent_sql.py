@@ -1,4 +1,4 @@
-"""Jobs compared with reference SQL (DuckDB) over the stored test tables."""
+"""Jobs compared with equivalent standard SQL run by DuckDB over the stored test tables."""
 
 from __future__ import annotations
 
@@ -66,8 +66,8 @@ CASES.update({
     "apply_expression": (formulas.receipts_apply_expression, formulas.NET_AMOUNT_SQL),
     "expression_with_aggregates": (formulas.receipts_expression_with_aggregates, formulas.AMOUNT_Z_SQL),
     "window_expression": (formulas.receipts_window_expression, formulas.STORE_WINDOWS_SQL),
-    "sql_query": (sql.receipts_sql_query, sql.CATEGORY_REVENUE_REFERENCE_SQL),
-    "commit_sql": (sql.receipts_commit_sql, sql.STORE7_CARD_RETURNS_REFERENCE_SQL),
+    "sql_query": (sql.receipts_sql_query, sql.LINES_REVENUE_BY_CATEGORY_SQL),
+    "commit_sql": (sql.receipts_commit_sql, sql.STORE7_CARD_RETURN_ROWS_SQL),
     "sql_equi_join": (sql.receipts_by_region, sql.REGION_TOTALS_SQL),
     "sql_asof_join": (sql.receipts_previous_sale, sql.PREVIOUS_SALE_SQL),
     "sql_grouped_aggregation": (sql.receipts_busy_stores, sql.BUSY_STORES_SQL),
@@ -125,7 +125,7 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_equivalent_sql(spark, folder, name):
     job, sql = CASES[name]
     con = duck(folder)
     ref_cols = con.sql(sql).columns

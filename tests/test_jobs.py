@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute force, round trips or laws."""
+"""Jobs without equivalent SQL, checked against brute force, round trips or laws."""
 
 from __future__ import annotations
 
