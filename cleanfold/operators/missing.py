@@ -82,7 +82,9 @@ def impute(df: DataFrame, columns: list[str], method: str, value=None,
     if method in ("ffill", "bfill", "interpolation", "interpolate") and not order_by:
         raise ValueError(f"{method} needs a row order (order_by)")
 
-    rows, nulls = null_counts(df, columns)
+    # Null counts are a job of their own: only when asked for, or needed by the fit.
+    need_counts = report is not None or method == "median"
+    rows, nulls = null_counts(df, columns) if need_counts else (None, None)
     df = _nan_free(df, columns)
     if method == "drop_rows":
         cond = F.lit(True)
@@ -96,7 +98,8 @@ def impute(df: DataFrame, columns: list[str], method: str, value=None,
                 obs, F.count_if(~F.col("__keep")).alias("rows_affected")).where("__keep").drop("__keep")
             report["observation"] = obs
         return out
-    _set_report(report, rows_affected=sum(nulls.values()), per_column=nulls)
+    if nulls is not None:
+        _set_report(report, rows_affected=sum(nulls.values()), per_column=nulls)
     if method == "mean":
         aggs = []
         for i, n in enumerate(columns):

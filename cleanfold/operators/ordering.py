@@ -87,7 +87,7 @@ def _offsets(sizes: DataFrame) -> DataFrame:
 
 
 def assign_positions(df: DataFrame, order_by, name: str = "row_pos",
-                     tiebreak: list[str] | None = None) -> DataFrame:
+                     tiebreak: list[str] | None = None, n: int | None = None) -> DataFrame:
     """Add a dense 0-based position in ``order_by`` order (ascending, nulls last).
 
     ``order_by`` is a column name or a list of sort expressions.  The order
@@ -101,7 +101,7 @@ def assign_positions(df: DataFrame, order_by, name: str = "row_pos",
     """
     tiebreak = list(tiebreak or [])
     if isinstance(order_by, str) and not tiebreak and _order_value(df, order_by) is not None:
-        d = _bucketed(df, order_by)
+        d = _bucketed(df, order_by, n)
         order = [c(order_by).asc_nulls_last()]
         sizes = d.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
         local = d.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)) - 1)
@@ -185,19 +185,14 @@ def interpolate_linear(df: DataFrame, cols: list[str], order_by: str) -> DataFra
     if not cols:
         return df
     pos = "_ipos"
-    d = assign_positions(df, order_by, pos)
-    n_rows = None
-    # Positions are dense, so equal-width buckets of positions are balanced.
-    spark = df.sparkSession
-    size = max(1, ROWS_PER_BUCKET)
-    parallel = int(spark.sparkContext.defaultParallelism)
-    d = d.withColumn("_bucket", F.floor(F.col(pos) / F.lit(size)).cast("long"))
-    if parallel > 1:
-        # Spread small tables over the cores too: positions are dense in [0, n).
-        n_rows = d.agg(F.max(pos)).first()[0]
-        if n_rows is not None:
-            per = max(1, math.ceil((n_rows + 1) / max(parallel, math.ceil((n_rows + 1) / size))))
-            d = d.withColumn("_bucket", F.floor(F.col(pos) / F.lit(per)).cast("long"))
+    n_rows = df.count()
+    d = assign_positions(df, order_by, pos, n=n_rows)
+    # Positions are dense in [0, n), so equal-width buckets of positions are balanced;
+    # small tables are still spread over all cores.
+    parallel = int(df.sparkSession.sparkContext.defaultParallelism)
+    buckets = max(parallel, math.ceil(max(n_rows, 1) / ROWS_PER_BUCKET))
+    per = max(1, math.ceil(max(n_rows, 1) / buckets))
+    d = d.withColumn("_bucket", F.floor(F.col(pos) / F.lit(per)).cast("long"))
 
     vals = {}
     for i, col in enumerate(cols):
