@@ -79,3 +79,28 @@ CRAMERS_V_SQL = " UNION ALL ".join(
       CASE WHEN n.n > 0 AND least(lv.rl, lv.kl) > 1 THEN sqrt(CASE WHEN lv.rl = 2 AND lv.kl = 2 THEN chi.yates ELSE chi.plain END
         / n.n / (least(lv.rl, lv.kl) - 1)) END AS v_yates FROM n, lv, chi)"""
     for a, b in (("category", "payment"), ("is_rush", "returned")))
+
+_REL_NUMS = ["unit_price", "discount", "quantity", "rating"]
+_REL_CATS = ["payment", "category", "is_rush"]
+_R = "CASE WHEN isnan(CAST({0} AS DOUBLE)) THEN NULL ELSE CAST({0} AS DOUBLE) END"
+AMOUNT_RELATIONSHIPS_SQL = ("WITH s AS (" + " UNION ALL ".join(
+    [f"""SELECT {i} AS idx, '{n}' AS column_name, 'pearson' AS measure,
+      CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0
+           THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END AS score
+      FROM (SELECT {_R.format('amount')} AS y, {_R.format(n)} AS x FROM receipts)""" for i, n in enumerate(_REL_NUMS)] +
+    [f"""SELECT * FROM (WITH c AS (SELECT x, g FROM (SELECT {_R.format('amount')} AS x, CAST({n} AS VARCHAR) AS g
+        FROM receipts) WHERE x IS NOT NULL AND g IS NOT NULL),
+      t AS (SELECT count(*) AS n, avg(x) AS m, count(DISTINCT g) AS k FROM c),
+      gs AS (SELECT count(*) AS cnt, avg(x) AS gm FROM c GROUP BY g),
+      b AS (SELECT sum(cnt * (gm - t.m) ^ 2) AS ssb FROM gs, t), w AS (SELECT sum((x - t.m) ^ 2) AS sst FROM c, t)
+      SELECT {len(_REL_NUMS) + i} AS idx, '{n}' AS column_name, 'eta_squared' AS measure,
+        CASE WHEN t.n >= 2 AND t.k >= 2 AND w.sst > 0 THEN b.ssb / w.sst END AS score FROM t, b, w)"""
+     for i, n in enumerate(_REL_CATS)]) + """)
+SELECT CAST(row_number() OVER (ORDER BY abs(coalesce(score, 0)) DESC, idx) AS INT) AS rank, column_name,
+  CASE WHEN score IS NULL THEN 'N/A' ELSE measure END AS measure, coalesce(score, 0.0) AS score,
+  CASE WHEN score IS NULL THEN 'N/A'
+       WHEN measure = 'pearson' THEN CASE WHEN abs(score) < 0.2 THEN 'Very Weak' WHEN abs(score) < 0.4 THEN 'Weak'
+         WHEN abs(score) < 0.6 THEN 'Moderate' WHEN abs(score) < 0.8 THEN 'Strong' ELSE 'Very Strong' END
+       ELSE CASE WHEN score < 0.01 THEN 'Negligible' WHEN score < 0.06 THEN 'Weak' WHEN score < 0.14 THEN 'Moderate'
+         ELSE 'Strong' END END AS label
+FROM s""")

@@ -164,3 +164,51 @@ SCHEMA_DETAILS_SQL = " UNION ALL ".join(
                  ("amount", "double"), ("payment", "string"), ("category", "string"), ("product_name", "string"),
                  ("is_rush", "boolean"), ("channel", "string"), ("note", "string"), ("rating", "int"),
                  ("returned", "int")])
+
+_HC_COLS = [n for n, _ in _RECEIPT_COLS]
+_HC_NUMS = ["store_id", "customer_id", "quantity", "unit_price", "discount", "tax", "amount", "rating", "returned"]
+_HC_TEXT = ["receipt_no", "payment", "category", "product_name", "channel", "note"]
+
+
+def _hc_val(n):
+    return f"CASE WHEN isnan(CAST({n} AS DOUBLE)) THEN NULL ELSE CAST({n} AS DOUBLE) END" if n in _HC_NUMS else n
+
+
+def _nearest(n, q):
+    v = _hc_val(n)
+    return (f"(SELECT v FROM (SELECT {v} AS v FROM receipts) WHERE v IS NOT NULL ORDER BY v LIMIT 1 OFFSET "
+            f"(SELECT CAST(floor((count({v}) - 1) * {q} + 0.5) AS BIGINT) FROM receipts))")
+
+
+def _failing(flags):
+    return "list_filter([" + ", ".join(f"CASE WHEN {cond} THEN '{n}' END" for n, cond in flags) + \
+        "], lambda x: x IS NOT NULL)"
+
+
+_CHECKS = {
+    "missing_values": _failing([(n, f"count(*) FILTER (WHERE {_hc_val(n)} IS NULL) > 0") for n in _HC_COLS]),
+    "zero_variance": _failing([(n, f"count(DISTINCT {_hc_val(n)}) <= 1") for n in _HC_COLS]),
+    "global_outliers": _failing([(n, f"({_nearest(n, 0.75)} - {_nearest(n, 0.25)} > 0 AND "
+                                     f"(min({_hc_val(n)}) < {_nearest(n, 0.25)} - 1.5 * ({_nearest(n, 0.75)} - {_nearest(n, 0.25)}) OR "
+                                     f"max({_hc_val(n)}) > {_nearest(n, 0.75)} + 1.5 * ({_nearest(n, 0.75)} - {_nearest(n, 0.25)})))")
+                                 for n in _HC_NUMS]),
+    "unwanted_chars": _failing([(n, f"coalesce(bool_or(regexp_matches({n}, '[^A-Za-z0-9\\s.,!?''\"$%&()\\-]')), false)")
+                                for n in _HC_TEXT]),
+    "negative_values": _failing([(n, f"min({_hc_val(n)}) < 0") for n in _HC_NUMS]),
+    "whitespace": _failing([(n, f"coalesce(bool_or({n} <> regexp_replace({n}, '^\\s+|\\s+$', '', 'g')), false)")
+                            for n in _HC_TEXT]),
+    "high_cardinality": _failing([(n, f"count(DISTINCT {n}) / count(*) > 0.5") for n in _HC_TEXT]),
+    "mixed_types": _failing([(n, f"count(*) FILTER (WHERE regexp_matches({n}, '^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$')) "
+                                 f"BETWEEN 1 AND count({n}) - 1") for n in _HC_TEXT]),
+    "skewed_distributions": _failing([(n, f"stddev_pop({_hc_val(n)}) > 0 AND abs(skewness({_hc_val(n)}) * "
+                                          f"(count({_hc_val(n)}) - 2) / sqrt(count({_hc_val(n)}) * (count({_hc_val(n)}) - 1))) > 1")
+                                      for n in _HC_NUMS]),
+}
+HEALTH_CHECKS_SQL = ("WITH f AS (SELECT " + ", ".join(f"{expr} AS {name}" for name, expr in _CHECKS.items()) +
+                     " FROM receipts), d AS (SELECT count(*) AS k FROM (SELECT " + ", ".join(_hc_val(n) + f" AS {n}" for n in _HC_COLS) +
+                     ", count(*) AS c FROM receipts GROUP BY ALL) WHERE c > 1)\n" +
+                     " UNION ALL ".join(
+                         [f"SELECT '{name}' AS check_name, len({name}) = 0 AS passed, {name} AS columns FROM f"
+                          for name in ("missing_values",)] +
+                         ["SELECT 'duplicate_rows', k = 0, CAST([] AS VARCHAR[]) FROM d"] +
+                         [f"SELECT '{name}', len({name}) = 0, {name} FROM f" for name in list(_CHECKS)[1:]]))

@@ -36,3 +36,12 @@ def receipts_save(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_path(spark, "saved", "receipts")
     save_dataset(df, target, "save_as", scratch_path(spark, "staging"))
     return save_dataset(spark.read.parquet(target), target, "save", scratch_path(spark, "staging"))
+
+
+# Equivalent standard SQL stating what the import above returns on these tables (every column keeps
+# text there, so only the missing-value words change).
+_MISSING = "'', '#N/A', '#NA', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', '-NaN', 'nan', '-nan', 'None', 'n/a', 'null'"
+UPLOAD_CELLS_IMPORTED_SQL = "SELECT line_no, " + ", ".join(
+    f"CASE WHEN {n} IN ({_MISSING}) THEN NULL ELSE {n} END AS {n}"
+    for n in ("invoice_no", "store_code", "customer_ref", "order_date", "product_name", "category", "quantity",
+              "unit_price", "sale_price", "tax", "is_rush", "notes", "source_system")) + " FROM pos_upload"

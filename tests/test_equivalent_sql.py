@@ -8,7 +8,7 @@ from compare import rows_of_duck, rows_of_spark, same_rows
 from conftest import duck
 
 from cleanfold.jobs import (association, charts, cleaning, columns, features, formulas, missing, models,
-                            outliers, profiling, rows, specs, sql)
+                            outliers, profiling, rows, sources, specs, sql)
 
 CASES = {
     "filter_compare": (rows.receipts_filter_compare, rows.FILTER_COMPARE_SQL),
@@ -117,6 +117,13 @@ CASES.update({
 })
 
 
+CASES.update({
+    "import_csv_upload": (sources.upload_import, sources.UPLOAD_CELLS_IMPORTED_SQL),
+    "relationships": (association.receipts_relationships, association.AMOUNT_RELATIONSHIPS_SQL),
+    "health_check": (profiling.receipts_health_check, profiling.HEALTH_CHECKS_SQL),
+})
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
     import os
