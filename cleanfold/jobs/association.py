@@ -104,3 +104,36 @@ SELECT CAST(row_number() OVER (ORDER BY abs(coalesce(score, 0)) DESC, idx) AS IN
        ELSE CASE WHEN score < 0.01 THEN 'Negligible' WHEN score < 0.06 THEN 'Weak' WHEN score < 0.14 THEN 'Moderate'
          ELSE 'Strong' END END AS label
 FROM s""")
+
+_AM_COLS = ["amount", "unit_price", "discount", "rating", "payment", "category", "is_rush"]
+_AM_NUMS = {"amount", "unit_price", "discount", "rating"}
+
+
+def _pair_sql(a, b):
+    if a == b:
+        return f"SELECT '{a}' AS a, '{b}' AS b, 'self' AS measure, 1.0 AS value"
+    if a in _AM_NUMS and b in _AM_NUMS:
+        return (f"SELECT '{a}', '{b}', 'pearson', coalesce(CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND "
+                f"regr_syy(y, x) > 0 THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END, 0.0) "
+                f"FROM (SELECT {_R.format(a)} AS x, {_R.format(b)} AS y FROM receipts)")
+    if a not in _AM_NUMS and b not in _AM_NUMS:
+        return f"""SELECT * FROM (WITH c AS (SELECT CAST({a} AS VARCHAR) AS x, CAST({b} AS VARCHAR) AS y FROM receipts
+        WHERE {a} IS NOT NULL AND {b} IS NOT NULL),
+      n AS (SELECT count(*) AS n FROM c), rx AS (SELECT x, count(*) AS r FROM c GROUP BY x),
+      cy AS (SELECT y, count(*) AS k FROM c GROUP BY y),
+      cells AS (SELECT rx.r, cy.k, (SELECT count(*) FROM c WHERE c.x = rx.x AND c.y = cy.y) AS o FROM rx, cy),
+      lv AS (SELECT (SELECT count(*) FROM rx) AS rl, (SELECT count(*) FROM cy) AS kl),
+      chi AS (SELECT sum((o - r * k / n) ^ 2 / (r * k / n)) AS chi2 FROM cells, n)
+      SELECT '{a}', '{b}', 'cramers_v', coalesce(CASE WHEN n.n > 0 AND least(lv.rl, lv.kl) > 1
+        THEN sqrt(chi.chi2 / n.n / (least(lv.rl, lv.kl) - 1)) END, 0.0) FROM n, lv, chi)"""
+    num, cat = (a, b) if a in _AM_NUMS else (b, a)
+    return f"""SELECT * FROM (WITH c AS (SELECT x, g FROM (SELECT {_R.format(num)} AS x, CAST({cat} AS VARCHAR) AS g
+        FROM receipts) WHERE x IS NOT NULL AND g IS NOT NULL),
+      t AS (SELECT count(*) AS n, avg(x) AS m, count(DISTINCT g) AS k FROM c),
+      gs AS (SELECT count(*) AS cnt, avg(x) AS gm FROM c GROUP BY g),
+      b AS (SELECT sum(cnt * (gm - t.m) ^ 2) AS ssb FROM gs, t), w AS (SELECT sum((x - t.m) ^ 2) AS sst FROM c, t)
+      SELECT '{a}', '{b}', 'eta', coalesce(CASE WHEN t.n >= 2 AND t.k >= 2 AND w.sst > 0 THEN sqrt(b.ssb / w.sst) END, 0.0)
+      FROM t, b, w)"""
+
+
+ASSOCIATION_MATRIX_SQL = " UNION ALL ".join(_pair_sql(a, b) for a in _AM_COLS for b in _AM_COLS)

@@ -212,3 +212,37 @@ HEALTH_CHECKS_SQL = ("WITH f AS (SELECT " + ", ".join(f"{expr} AS {name}" for na
                           for name in ("missing_values",)] +
                          ["SELECT 'duplicate_rows', k = 0, CAST([] AS VARCHAR[]) FROM d"] +
                          [f"SELECT '{name}', len({name}) = 0, {name} FROM f" for name in list(_CHECKS)[1:]]))
+
+_TYPE_NAMES = dict(zip([n for n, _ in _RECEIPT_COLS],
+                       ["string", "bigint", "bigint", "timestamp_ntz", "bigint", "double", "double", "double", "double",
+                        "string", "string", "string", "boolean", "string", "string", "int", "int"]))
+
+
+def _card_sql(n):
+    v = _hc_val(n)
+    miss = f"count(*) FILTER (WHERE {v} IS NULL)"
+    common = f"SELECT '{n}' AS column_name, '{_TYPE_NAMES[n]}' AS data_type, {miss} AS missing_count, " \
+             f"CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * {miss} / count(*) END AS missing_pct, "
+    if n in _HC_NUMS:
+        q1, q3 = _nearest(n, 0.25), _nearest(n, 0.75)
+        out = (f"CASE WHEN {q3} - {q1} > 0 THEN count(*) FILTER (WHERE {v} < {q1} - 1.5 * ({q3} - {q1}) "
+               f"OR {v} > {q3} + 1.5 * ({q3} - {q1})) ELSE 0 END")
+        skew = (f"CASE WHEN count({v}) >= 2 AND stddev_pop({v}) > 0 THEN CASE WHEN count({v}) > 2 THEN "
+                f"skewness({v}) * (count({v}) - 2) / sqrt(count({v}) * (count({v}) - 1)) ELSE 0.0 END END")
+        rest = f"{out} AS outlier_count, {skew} AS skewness, CAST(NULL AS BIGINT) AS padded_count, " \
+               f"CAST(NULL AS BIGINT) AS cardinality, CAST(NULL AS BIGINT) AS zone_count"
+        flag = f"({miss} > 0 OR {out} > 0 OR coalesce(abs({skew}) > 1, false))"
+    elif n in _HC_TEXT:
+        pad = f"count(*) FILTER (WHERE {n} <> regexp_replace({n}, '^\\s+|\\s+$', '', 'g'))"
+        rest = f"CAST(NULL AS BIGINT) AS outlier_count, CAST(NULL AS DOUBLE) AS skewness, {pad} AS padded_count, " \
+               f"count(DISTINCT {n}) + CASE WHEN {miss} > 0 THEN 1 ELSE 0 END AS cardinality, CAST(NULL AS BIGINT) AS zone_count"
+        flag = f"({miss} > 0 OR {pad} > 0)"
+    else:
+        zone = "CAST(0 AS BIGINT)" if _TYPE_NAMES[n] == "timestamp_ntz" else "CAST(NULL AS BIGINT)"
+        rest = f"CAST(NULL AS BIGINT) AS outlier_count, CAST(NULL AS DOUBLE) AS skewness, CAST(NULL AS BIGINT) AS padded_count, " \
+               f"CAST(NULL AS BIGINT) AS cardinality, {zone} AS zone_count"
+        flag = f"({miss} > 0)"
+    return common + rest + f", {flag} AS flagged FROM receipts"
+
+
+COLUMN_HEALTH_SQL = " UNION ALL ".join(_card_sql(n) for n in _HC_COLS)

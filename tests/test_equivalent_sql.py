@@ -121,6 +121,8 @@ CASES.update({
     "import_csv_upload": (sources.upload_import, sources.UPLOAD_CELLS_IMPORTED_SQL),
     "relationships": (association.receipts_relationships, association.AMOUNT_RELATIONSHIPS_SQL),
     "health_check": (profiling.receipts_health_check, profiling.HEALTH_CHECKS_SQL),
+    "column_health": (profiling.receipts_column_health, profiling.COLUMN_HEALTH_SQL),
+    "association_matrix": (association.receipts_association_matrix, association.ASSOCIATION_MATRIX_SQL),
 })
 
 
