@@ -31,3 +31,10 @@ def receipts_version_walk(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_replay(spark: SparkSession, folder: str) -> DataFrame:
     return replay_sessions(read_table(spark, folder, "history_actions"))
+
+
+# Equivalent standard SQL stating what the version walk above keeps.
+KEPT_VERSIONS_SQL = """WITH v1 AS (SELECT * FROM receipts WHERE NOT (quantity < 0) OR quantity IS NULL)
+SELECT 0 AS version, (SELECT count(*) FROM receipts) AS rows, 18 AS cols, false AS is_current, true AS can_undo, false AS can_redo
+UNION ALL SELECT 1, (SELECT count(*) FROM v1), 18, false, true, false
+UNION ALL SELECT 2, (SELECT count(*) FROM v1 WHERE store_id = 7), 18, true, true, false"""

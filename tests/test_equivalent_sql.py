@@ -8,7 +8,7 @@ from compare import rows_of_duck, rows_of_spark, same_rows
 from conftest import duck
 
 from cleanfold.jobs import (association, charts, cleaning, columns, features, formulas, missing, models,
-                            outliers, profiling, rows, sources, specs, sql)
+                            outliers, profiling, rows, sources, specs, sql, versions)
 
 CASES = {
     "filter_compare": (rows.receipts_filter_compare, rows.FILTER_COMPARE_SQL),
@@ -123,6 +123,9 @@ CASES.update({
     "health_check": (profiling.receipts_health_check, profiling.HEALTH_CHECKS_SQL),
     "column_health": (profiling.receipts_column_health, profiling.COLUMN_HEALTH_SQL),
     "association_matrix": (association.receipts_association_matrix, association.ASSOCIATION_MATRIX_SQL),
+    "common_schema": (models.receipts_common_schema, models.SHARED_COLUMNS_SQL),
+    "validate_target": (models.receipts_validate_targets, models.TARGET_CHECKS_SQL),
+    "version_checkpoints": (versions.receipts_version_walk, versions.KEPT_VERSIONS_SQL),
 })
 
 
