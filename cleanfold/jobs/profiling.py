@@ -246,3 +246,31 @@ def _card_sql(n):
 
 
 COLUMN_HEALTH_SQL = " UNION ALL ".join(_card_sql(n) for n in _HC_COLS)
+
+_DG_COLS = [("row_id", "bigint")] + [(n, _TYPE_NAMES[n]) for n, _ in _RECEIPT_COLS]
+
+
+def _digest_row(n, t):
+    num = t in ("bigint", "int", "double")
+    v = f"CASE WHEN isnan(CAST({n} AS DOUBLE)) THEN NULL ELSE CAST({n} AS DOUBLE) END" if num else n
+    kind = "NUMERIC" if num else ("DATETIME" if t == "timestamp_ntz" else "VARCHAR")
+    miss = f"count(*) FILTER (WHERE {v} IS NULL)"
+    head = (f"SELECT '{n}' AS column_name, '{kind}' AS kind, count(*) AS rows, 18 AS cols, {miss} AS missing, "
+            f"CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * {miss} / count(*) END AS missing_pct, ")
+    if num:
+        body = (f"avg({v}) AS mean, median({v}) AS median, stddev_samp({v}) AS std, min({v}) AS min, max({v}) AS max, "
+                "CAST(NULL AS BIGINT) AS cardinality, CAST(NULL AS VARCHAR[]) AS top5")
+    elif kind == "VARCHAR":
+        top = (f"(SELECT list(v ORDER BY c DESC, v) FROM (SELECT CAST({n} AS VARCHAR) AS v, count(*) AS c FROM receipts "
+               f"WHERE {n} IS NOT NULL GROUP BY 1 ORDER BY c DESC, v LIMIT 5))")
+        body = ("CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS median, CAST(NULL AS DOUBLE) AS std, "
+                f"CAST(NULL AS DOUBLE) AS min, CAST(NULL AS DOUBLE) AS max, count(DISTINCT {n}) AS cardinality, "
+                f"coalesce({top}, CAST([] AS VARCHAR[])) AS top5")
+    else:
+        body = ("CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS median, CAST(NULL AS DOUBLE) AS std, "
+                "CAST(NULL AS DOUBLE) AS min, CAST(NULL AS DOUBLE) AS max, CAST(NULL AS BIGINT) AS cardinality, "
+                "CAST(NULL AS VARCHAR[]) AS top5")
+    return head + body + " FROM receipts"
+
+
+DIGEST_SQL = " UNION ALL ".join(_digest_row(n, t) for n, t in _DG_COLS)

@@ -126,6 +126,7 @@ CASES.update({
     "common_schema": (models.receipts_common_schema, models.SHARED_COLUMNS_SQL),
     "validate_target": (models.receipts_validate_targets, models.TARGET_CHECKS_SQL),
     "version_checkpoints": (versions.receipts_version_walk, versions.KEPT_VERSIONS_SQL),
+    "dataset_digest": (profiling.receipts_dataset_digest, profiling.DIGEST_SQL),
 })
 
 
