@@ -129,7 +129,10 @@ CLEAN_TEXT_STEP_SQL = r"""SELECT row_id,
   regexp_replace(regexp_replace(regexp_replace(note, '^\s+|\s+$', '', 'g'), '[^\p{L}\p{N}_\s]', '', 'g'), '\p{Nd}+', '', 'g') AS note
 FROM receipts"""
 
-TEXT_CASE_LENGTH_SQL = """SELECT row_id, upper(product_name) AS upper, lower(product_name) AS lower,
+TEXT_CASE_LENGTH_SQL = r"""SELECT row_id, upper(product_name) AS upper, lower(product_name) AS lower,
+  array_to_string(list_transform(regexp_extract_all(lower(product_name), '[^\p{L}]*\p{L}*'),
+    lambda t: regexp_extract(t, '^[^\p{L}]*') || upper(substr(t, length(regexp_extract(t, '^[^\p{L}]*')) + 1, 1))
+              || substr(t, length(regexp_extract(t, '^[^\p{L}]*')) + 2)), '') AS title,
   CAST(length(payment) AS INT) AS len_chars FROM receipts"""
 
 TEXT_SLICE_REPLACE_SQL = r"""SELECT row_id, substring(product_name, 1, 6) AS head,
