@@ -274,3 +274,13 @@ def _digest_row(n, t):
 
 
 DIGEST_SQL = " UNION ALL ".join(_digest_row(n, t) for n, t in _DG_COLS)
+
+_UP_COLS = ["invoice_no", "store_code", "customer_ref", "order_date", "product_name", "category", "quantity",
+            "unit_price", "sale_price", "tax", "is_rush", "notes", "source_system"]
+_UP_MISSING = "'', '#N/A', '#NA', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', '-NaN', 'nan', '-nan', 'None', 'n/a', 'null'"
+UPLOAD_TOP_VALUES_SQL = ("WITH cells AS (" + " UNION ALL ".join(
+    f"SELECT '{n}' AS column_name, {n} AS value FROM pos_upload WHERE {n} IS NOT NULL AND {n} NOT IN ({_UP_MISSING})"
+    for n in _UP_COLS) + """),
+c AS (SELECT column_name, value, count(*) AS count FROM cells GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value) AS INT) AS rank FROM c)
+SELECT column_name, rank, value, count FROM r WHERE rank <= 15""")

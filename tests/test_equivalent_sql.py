@@ -127,6 +127,7 @@ CASES.update({
     "validate_target": (models.receipts_validate_targets, models.TARGET_CHECKS_SQL),
     "version_checkpoints": (versions.receipts_version_walk, versions.KEPT_VERSIONS_SQL),
     "dataset_digest": (profiling.receipts_dataset_digest, profiling.DIGEST_SQL),
+    "file_report": (profiling.upload_file_report, profiling.UPLOAD_TOP_VALUES_SQL),
 })
 
 
