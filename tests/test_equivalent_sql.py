@@ -8,7 +8,7 @@ from compare import rows_of_duck, rows_of_spark, same_rows
 from conftest import duck
 
 from cleanfold.jobs import (association, charts, cleaning, columns, features, formulas, missing, models,
-                            outliers, profiling, rows, sources, specs, sql, versions)
+                            outliers, profiling, rows, sources, specs, sql, streams, versions)
 
 CASES = {
     "filter_compare": (rows.receipts_filter_compare, rows.FILTER_COMPARE_SQL),
@@ -128,6 +128,7 @@ CASES.update({
     "version_checkpoints": (versions.receipts_version_walk, versions.KEPT_VERSIONS_SQL),
     "dataset_digest": (profiling.receipts_dataset_digest, profiling.DIGEST_SQL),
     "file_report": (profiling.upload_file_report, profiling.UPLOAD_TOP_VALUES_SQL),
+    "stream_upload_profile": (streams.upload_stream_profile, streams.UPLOAD_PROFILE_SQL),
 })
 
 
