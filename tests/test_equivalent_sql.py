@@ -129,6 +129,8 @@ CASES.update({
     "dataset_digest": (profiling.receipts_dataset_digest, profiling.DIGEST_SQL),
     "file_report": (profiling.upload_file_report, profiling.UPLOAD_TOP_VALUES_SQL),
     "stream_upload_profile": (streams.upload_stream_profile, streams.UPLOAD_PROFILE_SQL),
+    "replay_history": (versions.history_replay, versions.SESSION_REPLAY_SQL),
+    "stream_session_state": (streams.session_stream_state, versions.SESSION_STATE_SQL),
 })
 
 
