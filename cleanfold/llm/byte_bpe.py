@@ -11,6 +11,7 @@ import functools
 import json
 import os
 
+import numpy as np
 import tiktoken
 
 #: Ids are packed as little-endian unsigned integers of this many bytes.
@@ -25,6 +26,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def pack_ids(ids) -> bytes:
+    return np.asarray(ids, dtype="<u4").tobytes()
+
+
 def _bytes_by_character() -> dict[str, int]:
     """Vocabulary files write printable bytes as themselves and the rest as characters from 256 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
