@@ -28,6 +28,15 @@ LONGEST_REMEMBERED = 64
 _WORDS = re.compile(r"[ ▁]*[^ ▁]+|[ ▁]+")
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text, each without the one space that leads it; the model puts a space before any text."""
+    words = text.split(" ")
+    if "" in words or SPACE in text:
+        # Runs of spaces merge with each other, so they stay with the word behind them.
+        words = [run[1:] for run in _WORDS.findall(" " + text)]
+    return words
+
+
 def whole_tokens(model) -> frozenset[str]:
     """Words (without their leading space) that the model encodes as exactly one token."""
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
@@ -60,12 +69,7 @@ class WordCounts(dict):
         """Tokens of one text; a null text has none, like an empty one."""
         if not text:
             return 0
-        words = text.split(" ")
-        if "" in words or SPACE in text:
-            # Runs of spaces merge with each other, so they stay with the word behind them.  The
-            # model puts one space before any text, which is the first of each run.
-            words = [run[1:] for run in _WORDS.findall(" " + text)]
-        return sum(map(self.__getitem__, words))
+        return sum(map(self.__getitem__, words_of(text)))
 
 
 @functools.lru_cache(maxsize=2)
