@@ -62,6 +62,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def _row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows and the sum of the values for each."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+    return rows[starts], np.add.reduceat(values[order], starts, axis=0)
+
+
 class Network:
     """Parameters and both passes.  Gate order in stacked weights: reset, update, candidate."""
 
@@ -112,14 +120,14 @@ class Network:
         logit = pooled @ self.p["out"] + self.p["level"][0]
         return (logit, (states, weight, pooled, trace)) if keep else logit
 
-    def gradients(self, words: Features, windows: np.ndarray, label: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-        """Mean cross-entropy of windows of word numbers and its gradients."""
+    def gradients(self, words: Features, windows: np.ndarray, label: np.ndarray) -> tuple[float, dict]:
+        """Mean cross-entropy of windows of word numbers and its gradients; those of vectors only for rows in use."""
         used, inverse = np.unique(np.r_[FILLER, windows.ravel()], return_inverse=True)
         at = inverse[1:].reshape(windows.shape)
         buckets, flat, size = words.of(used[1:] - 1)
         vectors = self.vectors(buckets, flat, size)
         logit, (states, weight, pooled, trace) = self.forward(self.gate_inputs(vectors), at, keep=True)
-        p, g = self.p, {k: np.zeros_like(v) for k, v in self.p.items()}
+        p, g = self.p, {k: np.zeros_like(self.p[k]) for k in ("level", "state")}
         loss = float(np.mean(np.logaddexp(0, logit) - label * logit))
         d_logit = ((_sigmoid(logit) - label) / len(label)).astype(np.float32)
         g["level"][0], g["out"] = d_logit.sum(), pooled.T @ d_logit
@@ -127,7 +135,7 @@ class Network:
         d_energy = weight * np.einsum("ns,tns->tn", d_pooled, states - pooled)
         g["attention"] = np.einsum("tn,tns->s", d_energy, states)
         d_states = weight[:, :, None] * d_pooled + d_energy[:, :, None] * p["attention"]
-        d_gates = np.zeros((2, len(used), 3 * STATE), np.float32)
+        d_gates, d_inputs = np.zeros((2, len(used), 3 * STATE), np.float32), np.empty((*at.shape, 3 * STATE), np.float32)
         for d in (0, 1):
             back = np.zeros((windows.shape[1], STATE), np.float32)
             for t in range(len(windows) - 1, -1, -1) if d == 0 else range(len(windows)):
@@ -139,13 +147,15 @@ class Network:
                 d_reset = d_new * u_new * reset * (1 - reset)
                 d_u = np.concatenate([d_reset, d_update, d_new * reset], axis=1)
                 g["state"][d] += h.T @ d_u
-                np.add.at(d_gates[d], at[t], np.concatenate([d_reset, d_update, d_new], axis=1))
+                d_inputs[t] = np.concatenate([d_reset, d_update, d_new], axis=1)
                 back = back * update + d_u @ p["state"][d].T
+            rows, sums = _row_sums(at.ravel(), d_inputs.reshape(-1, 3 * STATE))
+            d_gates[d, rows] = sums
         g["bias"] = d_gates.sum(axis=1)
         g["input"] = np.einsum("wi,dwo->dio", vectors, d_gates)
         d_vectors = np.einsum("dwo,dio->wi", d_gates, p["input"])[1:]
-        np.add.at(g["words"], buckets, d_vectors[:, :VECTOR])
-        np.add.at(g["trigrams"], flat, np.repeat(d_vectors[:, VECTOR:] / size[:, None], size, axis=0))
+        g["words"] = _row_sums(buckets, d_vectors[:, :VECTOR])
+        g["trigrams"] = _row_sums(flat, np.repeat(d_vectors[:, VECTOR:] / size[:, None], size, axis=0))
         return loss, g
 
 
@@ -155,11 +165,12 @@ class Adam:
         self._m = {k: np.zeros_like(v) for k, v in parameters.items()}
         self._v = {k: np.zeros_like(v) for k, v in parameters.items()}
 
-    def step(self, gradients: dict[str, np.ndarray]) -> None:
+    def step(self, gradients: dict) -> None:
+        """One step; rows without a gradient, given as ``(rows, values)``, stay as they are."""
         self._t += 1
         rate = self._rate * np.sqrt(1 - 0.999 ** self._t) / (1 - 0.9 ** self._t)
         for k, g in gradients.items():
-            m, v = self._m[k], self._v[k]
-            m += 0.1 * (g - m)
-            v += 0.001 * (g * g - v)
-            self._p[k] -= (rate * m / (np.sqrt(v) + 1e-8)).astype(np.float32)
+            rows, g = g if isinstance(g, tuple) else (slice(None), g)
+            self._m[k][rows] = m = 0.9 * self._m[k][rows] + 0.1 * g
+            self._v[k][rows] = v = 0.999 * self._v[k][rows] + 0.001 * g * g
+            self._p[k][rows] -= (rate * m / (np.sqrt(v) + 1e-8)).astype(np.float32)

@@ -23,7 +23,12 @@ def test_gradients_equal_differences():
     network.p = {k: v.astype(np.float64) for k, v in network.p.items()}
     _, gradient = network.gradients(features, windows, labels)
     for name, value in network.p.items():
-        flat, g = value.reshape(-1), gradient[name].reshape(-1)
+        g = gradient[name]
+        if isinstance(g, tuple):
+            dense = np.zeros_like(value)
+            dense[g[0]] = g[1]
+            g = dense
+        flat, g = value.reshape(-1), g.reshape(-1)
         for i in np.argsort(-np.abs(g))[:5]:
             old, losses = flat[i], []
             for step in (1e-3, -1e-3):
