@@ -45,6 +45,7 @@ class ByteBpe:
             spec = json.load(f)
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         vocab, byte = spec["model"]["vocab"], _bytes_by_character()
+        self.largest_id = max(*vocab.values(), *self._special.values())
         merged = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         order = [vocab[a + b] for a, b in merged]
         if order != sorted(order):

@@ -1,8 +1,8 @@
 """Token ids of a corpus as raw binary shards with an index for access by document key.
 
 A store is a folder.  Each shard has a payload (``.ids``: the ids of its documents,
-one document after the other, as little-endian unsigned 32-bit integers and nothing
-else) and an index (``.npz``: keys, offsets and a minimal perfect hash from key to
+one document after the other, as little-endian unsigned integers and nothing else; of 16
+bits where the vocabulary allows it, else of 32) and an index (``.npz``: keys, offsets and a minimal perfect hash from key to
 offset).  A manifest (Parquet) lists the shards in key order.  Tasks write shards
 under names of their own attempt, and only shards in the manifest count, so a
 task that ran twice or died half-way leaves nothing that is read.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cleanfold.llm.byte_bpe import ID_BYTES, byte_bpe, pack_ids
 from cleanfold.llm.perfect_hash import PerfectHash
 
-#: Ids of one shard (64 MB of payload); a document is never cut, so its last one may take it beyond.
+#: Ids of one shard (32 or 64 MB of payload); a document is never cut, so its last one may take it beyond.
 SHARD_IDS = 1 << 24
 _BATCH_BYTES = 1 << 25
 
@@ -37,15 +37,15 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 class _ShardWriter:
-    def __init__(self, folder: str, name: str):
+    def __init__(self, folder: str, name: str, stored_type: str):
         self._fs, root = _file_system(folder)
-        self.name, self._path = name, f"{root}/{name}"
+        self.name, self._path, self._type = name, f"{root}/{name}", stored_type
         self._payload = self._fs.open_output_stream(f"{self._path}.ids")
         self._keys, self._lengths = [], []
         self.n_ids = 0
 
     def add(self, key: int | None, ids: bytes) -> None:
-        self._payload.write(ids)
+        self._payload.write(np.frombuffer(ids, "<u4").astype(self._type).tobytes())
         self._keys.append(key)
         self._lengths.append(len(ids) // ID_BYTES)
         self.n_ids += self._lengths[-1]
@@ -60,7 +60,7 @@ class _ShardWriter:
         entry = np.zeros((len(distinct), 2), dtype=np.int64)
         entry[hashed.numbers(distinct)] = np.c_[np.flatnonzero(has_key)[first], count]
         index = io.BytesIO()
-        np.savez(index, keys=keys, has_key=has_key, offsets=np.r_[0, np.cumsum(self._lengths)].astype(np.int64),
+        np.savez(index, keys=keys, type=self._type, has_key=has_key, offsets=np.r_[0, np.cumsum(self._lengths)].astype(np.int64),
                  entry=entry, sizes=hashed.sizes, bits=hashed.bits, fingerprints=hashed.fingerprints)
         with self._fs.open_output_stream(f"{self._path}.npz") as out:
             out.write(index.getvalue())
@@ -78,7 +78,7 @@ class Shard:
         with self._fs.open_input_file(f"{self._path}.npz") as f:
             index = np.load(io.BytesIO(f.read()))
         self.keys, self.has_key, self.offsets = index["keys"], index["has_key"], index["offsets"]
-        self._entry = index["entry"]
+        self._entry, self._type = index["entry"], np.dtype(str(index["type"]))
         self._hash = PerfectHash(index["sizes"], index["bits"], index["fingerprints"])
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,8 +93,9 @@ class Shard:
     def read(self, key: int) -> list[np.ndarray]:
         """The ids of the documents under a key, read from their place in the payload."""
         (first,), (count,) = self.find(np.array([key]))
+        size = self._type.itemsize
         with self._fs.open_input_file(f"{self._path}.ids") as f:
-            return [np.frombuffer(f.read_at(int(b - a) * ID_BYTES, int(a) * ID_BYTES), "<u4")
+            return [np.frombuffer(f.read_at(int(b - a) * size, int(a) * size), self._type)
                     for a, b in zip(self.offsets[first:first + count], self.offsets[first + 1:first + count + 1])]
 
     def documents(self) -> Iterator[tuple[int | None, int, bytes]]:
@@ -105,10 +106,10 @@ class Shard:
             raise ValueError(f"{self._path}: the index doesn't lead to its documents")
         place = np.where(self.has_key, first + seen, np.arange(len(self.keys)))
         with self._fs.open_input_stream(f"{self._path}.ids") as f:
-            payload = f.read()
+            payload = np.frombuffer(f.read(), self._type)
         for key, known, i in zip(self.keys.tolist(), self.has_key.tolist(), place.tolist()):
             a, b = int(self.offsets[i]), int(self.offsets[i + 1])
-            yield key if known else None, a, payload[a * ID_BYTES:b * ID_BYTES]
+            yield key if known else None, a, pack_ids(payload[a:b])
 
 
 def write_token_store(df: DataFrame, folder: str, tokenizer_path: str, key: str = "doc_id", text: str = "text",
@@ -127,10 +128,11 @@ def write_token_store(df: DataFrame, folder: str, tokenizer_path: str, key: str
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = byte_bpe(tokenizer_path), TaskContext.get().partitionId()
         attempt, shard, done = uuid.uuid4().hex[:8], None, []
+        stored_type = "<u2" if max(encoder.largest_id, end_id or 0) < 1 << 16 else "<u4"
         for batch in batches:
             for k, t in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if shard is None:
-                    shard = _ShardWriter(folder, f"part-{part:06d}-{len(done):06d}-{attempt}")
+                    shard = _ShardWriter(folder, f"part-{part:06d}-{len(done):06d}-{attempt}", stored_type)
                 shard.add(k, encoder.encode(t.as_py()) + end)
                 if shard.n_ids >= shard_ids:
                     done.append(shard.close())
@@ -150,7 +152,7 @@ def write_token_store(df: DataFrame, folder: str, tokenizer_path: str, key: str
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The shards of a store in order, each with ``start``: the ids of all documents in shards before it.
 
-    One row for each 64 MB of ids, so a single task can order them.
+    One row for each shard, so a single task can order them.
     """
     shards = spark.read.parquet(f"{folder}/manifest")
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
