@@ -41,7 +41,8 @@ def _parse_layout(s: Column, pattern: str, parts: str) -> Column:
     zero = F.lit(0)
     ts = F.try_make_timestamp_ntz(year, got["m"], got["d"], got.get("H", zero), got.get("M", zero),
                                   got.get("S", zero).cast("decimal(8,6)"))
-    return F.when(s.rlike(pattern), ts)
+    # A second of 60 would roll over to the next minute.
+    return F.when(s.rlike(pattern) & (got.get("S", zero) < 60), ts)
 
 
 def parse_datetime_col(col: Column, dayfirst: bool = False, extra_layouts=()) -> Column:

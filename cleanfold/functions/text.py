@@ -42,12 +42,12 @@ def title_case(s: Column) -> Column:
     letters at the start, so ``initcap`` on the piece would not do (it breaks
     only at spaces).  The first letter of every piece is upper-cased.
     """
-    lowered = F.lower(s)
-    # Mark the start of each letter run: a letter that is first or follows a non-letter.
-    marked = F.regexp_replace(lowered, r"(?U)(^|[^\p{L}])(\p{L})", "$1\u0000$2")
+    # Mark the start of each letter run: a letter that is first or follows a non-letter.  Lowering
+    # comes later, since it can turn one letter into a letter and a mark.
+    marked = F.regexp_replace(s, r"(?U)(^|[^\p{L}])(\p{L})", "$1\u0000$2")
     parts = F.split(marked, "\u0000")
-    fixed = F.transform(parts, lambda p, i: F.when(i == 0, p).otherwise(
-        F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30))))
+    fixed = F.transform(parts, lambda p, i: F.when(i == 0, F.lower(p)).otherwise(
+        F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))))
     return F.when(s.isNull(), None).otherwise(F.array_join(fixed, ""))
 
 

@@ -96,20 +96,29 @@ def receipts_commit_view(spark: SparkSession, folder: str) -> DataFrame:
     ordered = assign_positions(matched, rw.sort_columns(matched, VIEW_SORT), "pos")
     store = VersionStore(spark, scratch_path(spark, "datasets", "receipts"))
     store.start(df, "import")
-    saved = store.commit(ordered.select("pos", *df.columns), "view")
+    saved = store.commit(ordered.select("pos", *df.columns).orderBy("pos"), "view")
     return saved
 
 
+def _next_version(spark: SparkSession, before: DataFrame, after: DataFrame, description: str) -> DataFrame:
+    """Write a changed table as the version after the one it came from, and read it back."""
+    store = VersionStore(spark, scratch_path(spark, "datasets", "receipts"))
+    store.start(before, "import")
+    return store.commit(after, description)
+
+
 def receipts_edit_cell(spark: SparkSession, folder: str) -> DataFrame:
-    df = rw.edit_cell(_r(spark, folder), "row_id", 10, "quantity", "7")
-    return df.select("row_id", "quantity")
+    """One cell changed by row key, written as the next version."""
+    df = _r(spark, folder)
+    edited = rw.edit_cell(df, "row_id", 10, "quantity", "7")
+    return _next_version(spark, df, edited, "edit cell").select("row_id", "quantity")
 
 
 def receipts_delete_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows with negative quantity removed by key, the rest renumbered densely."""
+    """Rows with negative quantity removed by key and the rest written as the next version, renumbered densely."""
     df = _r(spark, folder)
     keys = df.where(F.col("quantity") < 0).select("row_id")
-    kept = rw.delete_rows(df, "row_id", keys)
+    kept = _next_version(spark, df, rw.delete_rows(df, "row_id", keys), "delete rows")
     return assign_positions(kept.select("row_id"), "row_id", "pos").select("pos", "row_id")
 
 

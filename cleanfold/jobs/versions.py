@@ -29,6 +29,25 @@ def receipts_version_walk(spark: SparkSession, folder: str) -> DataFrame:
                                        "can_undo boolean, can_redo boolean")
 
 
+def receipts_fork(spark: SparkSession, folder: str) -> DataFrame:
+    """Two histories after one was forked off the other: the versions each keeps and where it stands."""
+    df = read_table(spark, folder, "receipts")
+    source = VersionStore(spark, scratch_path(spark, "datasets", "source"))
+    source.start(df, "import")
+    positive = source.commit(df.where(~F.coalesce(F.col("quantity") < 0, F.lit(False))), "no returns")
+    source.commit(positive.drop("note"), "no notes")
+    source.undo()
+    copy = source.fork(scratch_path(spark, "datasets", "copy"))
+    copy.commit(copy.current().where("store_id = 7"), "store 7")
+    source.redo()
+    for _ in range(2):
+        if copy.can_undo:
+            copy.undo()
+    rows = [(name, i, store.version(i).count(), len(store.version(i).columns), i == store.cursor)
+            for name, store in (("source", source), ("copy", copy)) for i in range(len(store.paths))]
+    return spark.createDataFrame(rows, "history string, version int, rows bigint, cols int, is_current boolean")
+
+
 def history_replay(spark: SparkSession, folder: str) -> DataFrame:
     return replay_sessions(read_table(spark, folder, "history_actions"))
 
@@ -39,6 +58,13 @@ SELECT 0 AS version, (SELECT count(*) FROM receipts) AS rows, 18 AS cols, false
 UNION ALL SELECT 1, (SELECT count(*) FROM v1), 18, false, true, false
 UNION ALL SELECT 2, (SELECT count(*) FROM v1 WHERE store_id = 7), 18, true, true, false"""
 
+FORKED_HISTORIES_SQL = """WITH v1 AS (SELECT * FROM receipts WHERE NOT (quantity < 0) OR quantity IS NULL)
+SELECT 'source' AS history, 0 AS version, (SELECT count(*) FROM receipts) AS rows, 18 AS cols, false AS is_current
+UNION ALL SELECT 'source', 1, (SELECT count(*) FROM v1), 18, false
+UNION ALL SELECT 'source', 2, (SELECT count(*) FROM v1), 17, true
+UNION ALL SELECT 'copy', 0, (SELECT count(*) FROM v1), 18, true
+UNION ALL SELECT 'copy', 1, (SELECT count(*) FROM v1 WHERE store_id = 7), 18, false"""
+
 SESSION_REPLAY_SQL = """WITH RECURSIVE a AS (SELECT DISTINCT ON (session_id, seq) * FROM history_actions ORDER BY session_id, seq),
 n AS (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY seq) AS k FROM a),
 r(session_id, k, cur, vs) AS (

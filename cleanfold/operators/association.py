@@ -142,14 +142,17 @@ def eta_squared_pairs(df: DataFrame, pairs: list[tuple[str, str]]) -> dict:
         entries.append(F.when(x.isNotNull() & g.isNotNull(), F.struct(F.lit(i).alias("p"), g.alias("g"), x.alias("x"))))
     groups = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull()) \
         .groupBy(F.col("e.p").alias("p"), F.col("e.g").alias("g")) \
-        .agg(F.count(F.lit(1)).alias("ng"), F.avg("e.x").alias("mg"), F.var_pop("e.x").alias("vg"))
+        .agg(F.count(F.lit(1)).alias("ng"), F.avg("e.x").alias("mg"), F.var_pop("e.x").alias("vg"),
+             F.min("e.x").alias("low"), F.max("e.x").alias("high"))
     grand = groups.groupBy("p").agg(F.sum("ng").alias("n"),
                                     (F.sum(F.col("ng") * F.col("mg")) / F.sum("ng")).alias("m"),
-                                    F.count(F.lit(1)).alias("k"))
-    per = groups.join(F.broadcast(grand), "p").groupBy("p", "n", "k").agg(
+                                    F.count(F.lit(1)).alias("k"),
+                                    (F.min("low") < F.max("high")).alias("varies"))
+    per = groups.join(F.broadcast(grand), "p").groupBy("p", "n", "k", "varies").agg(
         F.sum(F.col("ng") * (F.col("mg") - F.col("m")) * (F.col("mg") - F.col("m"))).alias("ssb"),
         F.sum(F.col("ng") * F.col("vg")).alias("ssw"))
-    got = {r["p"]: (r["n"], r["k"], r["ssb"], r["ssw"]) for r in per.collect()}
+    # Rounding can leave a constant column a tiny total, so its extremes tell whether it varies.
+    got = {r["p"]: (r["n"], r["k"], r["ssb"] if r["varies"] else None, r["ssw"]) for r in per.collect()}
     out = {}
     for i, pair in enumerate(pairs):
         n, k, ssb, ssw = got.get(i, (0, 0, None, None))

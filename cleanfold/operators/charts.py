@@ -310,13 +310,12 @@ def kde_by_group(df: DataFrame, column: str, by: str, points: int = 200, cut: fl
         F.col("g").alias("group"), "i", "x", (F.coalesce("s", F.lit(0.0)) * F.col("norm")).alias("density"))
 
 
-def kde2d(df: DataFrame, x: str, y: str, points: int = 200, cut: float = 3.0, oversample: int = 2) -> DataFrame:
+def kde2d(df: DataFrame, x: str, y: str, points: int = 200, cut: float = 3.0) -> DataFrame:
     """Bivariate Gaussian density (kernel covariance ``C * n^(-1/3)``) on a square grid.
 
-    Points are linearly binned onto a grid ``oversample`` times finer than the
-    output grid (one ``groupBy`` whose size is bounded by the grid), and the
-    binned counts are convolved with the kernel; the binning error is far
-    below 1% of the peak density when the grid is much finer than the kernel.
+    Points are first gathered in cells much smaller than the kernel, whatever the output
+    grid; each cell then adds to the grid points near it.  Nothing but the grid's sums is shuffled
+    or held, and the error stays far below 1% of the peak density.
     """
     vx, vy = numeric_value(df, x), numeric_value(df, y)
     both = df.where(vx.isNotNull() & vy.isNotNull()).select(vx.alias("x"), vy.alias("y"))
@@ -335,42 +334,43 @@ def kde2d(df: DataFrame, x: str, y: str, points: int = 200, cut: float = 3.0, ov
     hx, hy = math.sqrt(H[0, 0]), math.sqrt(H[1, 1])
     gx = np.linspace(r["x0"] - cut * hx, r["x1"] + cut * hx, points)
     gy = np.linspace(r["y0"] - cut * hy, r["y1"] + cut * hy, points)
-    fine = (points - 1) * oversample + 1
-    dx, dy = (gx[-1] - gx[0]) / (fine - 1), (gy[-1] - gy[0]) / (fine - 1)
-    u = (F.col("x") - F.lit(gx[0])) / F.lit(dx)
-    w = (F.col("y") - F.lit(gy[0])) / F.lit(dy)
-    i0, j0 = F.floor(u).cast("int"), F.floor(w).cast("int")
-    fu, fw = u - F.floor(u), w - F.floor(w)
-    corners = F.array(
-        F.struct(i0.alias("i"), j0.alias("j"), ((1 - fu) * (1 - fw)).alias("m")),
-        F.struct((i0 + 1).alias("i"), j0.alias("j"), (fu * (1 - fw)).alias("m")),
-        F.struct(i0.alias("i"), (j0 + 1).alias("j"), ((1 - fu) * fw).alias("m")),
-        F.struct((i0 + 1).alias("i"), (j0 + 1).alias("j"), (fu * fw).alias("m")))
-    binned = both.select(F.explode(corners).alias("e")).groupBy("e.i", "e.j").agg(F.sum("e.m").alias("m"))
-    counts = np.zeros((fine, fine))
-    for row in binned.collect():
-        if 0 <= row["i"] < fine and 0 <= row["j"] < fine:
-            counts[row["i"], row["j"]] += row["m"]
-    Hinv = np.linalg.inv(H)
-    norm = 1.0 / (2 * math.pi * math.sqrt(np.linalg.det(H)))
-    Lx = int(math.ceil(6 * hx / dx))
-    Ly = int(math.ceil(6 * hy / dy))
-    ox, oy = np.arange(-Lx, Lx + 1) * dx, np.arange(-Ly, Ly + 1) * dy
-    DX, DY = np.meshgrid(ox, oy, indexing="ij")
-    kern = norm * np.exp(-0.5 * (Hinv[0, 0] * DX * DX + 2 * Hinv[0, 1] * DX * DY + Hinv[1, 1] * DY * DY))
-    dens_fine = _convolve2d(counts, kern) / n
-    dens = dens_fine[::oversample, ::oversample]
-    rows = [(i, j, float(gx[i]), float(gy[j]), float(dens[i, j])) for i in range(points) for j in range(points)]
-    return _spark(df).createDataFrame(rows, schema)
-
-
-def _convolve2d(a: np.ndarray, k: np.ndarray) -> np.ndarray:
-    """Same-size 2-D convolution via FFT (kernel centred)."""
-    sx, sy = a.shape[0] + k.shape[0] - 1, a.shape[1] + k.shape[1] - 1
-    fx, fy = 1 << (sx - 1).bit_length(), 1 << (sy - 1).bit_length()
-    full = np.fft.irfft2(np.fft.rfft2(a, (fx, fy)) * np.fft.rfft2(k, (fx, fy)), (fx, fy))
-    cx, cy = (k.shape[0] - 1) // 2, (k.shape[1] - 1) // 2
-    return full[cx:cx + a.shape[0], cy:cy + a.shape[1]]
+    # A cell of a tenth of the kernel's narrowest width moves the density by far less than 1% of its peak.
+    narrow = math.sqrt(1 - min(0.9999, H[0, 1] ** 2 / (H[0, 0] * H[1, 1])))
+    cx, cy = hx * narrow / 10, hy * narrow / 10
+    cells = both.groupBy(F.round((F.col("x") - r["x0"]) / cx).alias("u"), F.round((F.col("y") - r["y0"]) / cy).alias("w")) \
+        .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count(F.lit(1)).cast("double").alias("m"))
+    sums = cells.select("x", "y", "m").mapInPandas(_kernel_sums(gx, gy, H), "i int, j int, s double") \
+        .groupBy("i", "j").agg(F.sum("s").alias("s"))
+    norm = 1.0 / (2 * math.pi * math.sqrt(np.linalg.det(H)) * n)
+    grid = _spark(df).createDataFrame([(i, j, float(gx[i]), float(gy[j])) for i in range(points) for j in range(points)],
+                                      "i int, j int, x double, y double")
+    return grid.join(sums, ["i", "j"], "left").select(
+        "i", "j", "x", "y", (F.coalesce("s", F.lit(0.0)) * F.lit(norm)).alias("density"))
+
+
+def _kernel_sums(gx: np.ndarray, gy: np.ndarray, H: np.ndarray):
+    """Sums of the kernel over weighted points, for the grid points within six widths of each."""
+    inverse, step_x, step_y = np.linalg.inv(H), gx[1] - gx[0], gy[1] - gy[0]
+    reach_x = int(6 * math.sqrt(H[0, 0]) / step_x) + 1
+    reach_y = int(6 * math.sqrt(H[1, 1]) / step_y) + 1
+
+    def sums(batches):
+        total = np.zeros((len(gx), len(gy)))
+        for b in batches:
+            x, y, m = (b[c].to_numpy() for c in ("x", "y", "m"))
+            i0 = np.rint((x - gx[0]) / step_x).astype(int)
+            j0 = np.rint((y - gy[0]) / step_y).astype(int)
+            for i in (i0 + d for d in range(-reach_x, reach_x + 1)):
+                dx = gx[0] + i * step_x - x
+                for j in (j0 + d for d in range(-reach_y, reach_y + 1)):
+                    dy = gy[0] + j * step_y - y
+                    near = (i >= 0) & (i < len(gx)) & (j >= 0) & (j < len(gy))
+                    k = m * np.exp(-0.5 * (inverse[0, 0] * dx * dx + 2 * inverse[0, 1] * dx * dy + inverse[1, 1] * dy * dy))
+                    np.add.at(total, (i[near], j[near]), k[near])
+        i, j = np.nonzero(total)
+        yield pd.DataFrame({"i": i.astype("int32"), "j": j.astype("int32"), "s": total[i, j]})
+
+    return sums
 
 
 def hexbin(df: DataFrame, x: str, y: str, gridsize: int = 20) -> DataFrame:

@@ -157,15 +157,14 @@ def datetime_fill_values(df: DataFrame, column: str) -> tuple:
 
 def drop_sparse_columns(df: DataFrame, threshold: float, exclude=(),
                         report: dict | None = None) -> DataFrame:
-    """Drop columns whose non-null count is below ``rows * (1 - threshold/100)``.
+    """Drop columns whose non-null count is below ``100 - threshold`` percent of the rows.
 
     ``report['non_null']`` receives the count per column and ``report['kept']``
     whether each column stays.
     """
     cols = [n for n in df.columns if n not in set(exclude)]
     rows, nulls = null_counts(df, cols)
-    need = rows * (1 - threshold / 100.0)
-    keep = {n: (rows - nulls[n]) >= need for n in cols}
+    keep = {n: 100 * (rows - nulls[n]) >= rows * (100 - threshold) for n in cols}
     _set_report(report, rows=rows, non_null={n: rows - nulls[n] for n in cols}, kept=keep)
     dropped = [n for n in cols if not keep[n]]
     return df.drop(*dropped) if dropped else df

@@ -19,6 +19,7 @@ CASES = {
     "sort_rows": (rows.receipts_sort_rows, rows.SORTED_POSITIONS_SQL),
     "page_rows": (rows.receipts_page_rows, rows.PAGE_500_SQL),
     "view_page": (rows.receipts_view_page, rows.VIEW_SQL),
+    "fork_history": (versions.receipts_fork, versions.FORKED_HISTORIES_SQL),
     "edit_cell": (rows.receipts_edit_cell, rows.EDIT_CELL_SQL),
     "delete_rows": (rows.receipts_delete_rows, rows.DELETE_NEGATIVE_SQL),
     "assign_row_positions": (rows.upload_row_positions, rows.LINE_POSITIONS_SQL),
