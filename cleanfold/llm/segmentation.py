@@ -80,13 +80,28 @@ class Segmenter(dict):
         """Best and second best score at each position, and the last piece of the best path to it."""
         none = -(1 << 80)
         best, second, last = [0] + [none] * len(text), [none] * (len(text) + 1), [None] * (len(text) + 1)
-        for start in range(len(text)):
-            here, next_here = best[start], second[start]
-            for end, score, piece in self._edges(text, start):
+        find, n = self._beginnings.get, len(text)
+        # The edges of _edges, but without a list of them: this loop takes most of the time.
+        for start in range(n):
+            here, next_here, single = best[start], second[start], False
+            for end in range(start + 1, n + 1):
+                piece = find(text[start:end])
+                if piece is None:
+                    break
+                if piece:
+                    reached = here + piece[0]
+                    single = single or end == start + 1
+                    if reached > best[end]:
+                        second[end] = max(best[end], next_here + piece[0])
+                        best[end], last[end] = reached, (start, piece[1])
+                    elif reached > second[end]:
+                        second[end] = reached
+            if not single:
+                (end, score, spelled), = (e for e in self._edges(text, start) if e[0] == start + 1)
                 reached = here + score
                 if reached > best[end]:
                     second[end] = max(best[end], next_here + score)
-                    best[end], last[end] = reached, (start, piece)
+                    best[end], last[end] = reached, (start, spelled)
                 elif reached > second[end]:
                     second[end] = reached
         return best, second, last
