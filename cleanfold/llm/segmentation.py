@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from cleanfold.llm.byte_bpe import pack_ids
 from cleanfold.llm.token_counts import LONGEST_REMEMBERED, SPACE, words_of
 
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 #: Scores are whole multiples of one over this, so that sums are exact and equal paths tie.
 _UNIT = 1 << 20
 #: Ids decoded at once.
