@@ -6,9 +6,9 @@ n best paths then runs backward from the end; what is still missing at a positio
 exactly the score of the forward pass, so it takes up nothing but prefixes of paths that it returns.
 
 No piece crosses the start of a word, so the lattice falls apart into words.  The forward pass
-runs once for each new word and also finds how much its second best path loses.  The n best
-segmentations of a text differ from the best only in the n - 1 words that lose least, and only
-these are searched.
+runs over all new words of several texts at once and also finds how much the second best path of
+each loses.  The n best segmentations of a text differ from the best only in the n - 1 words that
+lose least, and only these are searched.
 
 A vocabulary made by merges has an order of its pieces but no probabilities; by Zipf's law a
 piece is taken to be as probable as one over its rank.
@@ -17,7 +17,7 @@ piece is taken to be as probable as one over its rank.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heappop, heappush, nsmallest
 from math import log
 
@@ -27,15 +27,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanfold.llm.byte_bpe import pack_ids
-from cleanfold.llm.token_counts import LONGEST_REMEMBERED, SPACE, words_of
+from cleanfold.llm.token_counts import SPACE, words_of
 
-REMEMBERED_WORDS = 100_000
+#: Characters of the words that a task remembers before it starts afresh; bounds the memory of a worker.
+REMEMBERED = 1 << 20
+#: Characters of texts, and of new words, that are handled at once.
+_TOGETHER = 1 << 18
 #: Scores are whole multiples of one over this, so that sums are exact and equal paths tie.
 _UNIT = 1 << 20
 #: Ids decoded at once.
 _IDS = 1 << 16
 
 
+def _normal_pieces(model) -> list[int]:
+    """Ids of the pieces that stand for text."""
+    other = model.is_byte, model.is_control, model.is_unknown, model.is_unused
+    return [i for i in range(model.get_piece_size()) if not any(kind(i) for kind in other)]
+
+
+def _byte_pieces(model) -> dict[int, int]:
+    """Ids of the pieces for single bytes, which are named like ``<0x0A>``."""
+    return {int(model.id_to_piece(i)[3:5], 16): i for i in range(model.get_piece_size()) if model.is_byte(i)}
+
+
+def _together(items: Iterable, size: Callable[[object], int]) -> Iterator[list]:
+    """Lists of consecutive items, each closed once its sizes reach the limit."""
+    some, held = [], 0
+    for item in items:
+        some.append(item)
+        held += size(item) + 1
+        if held >= _TOGETHER:
+            yield some
+            some, held = [], 0
+    if some:
+        yield some
+
+
 class Segmenter(dict):
     """``(best score, packed ids, loss of the second best)`` of each word led by one space."""
 
@@ -43,75 +70,117 @@ class Segmenter(dict):
         import sentencepiece
         super().__init__()
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        ids = range(model.get_piece_size())
-        normal = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        normal.sort(key=lambda i: (-model.get_score(i), i))
+        normal = sorted(_normal_pieces(model), key=lambda i: (-model.get_score(i), i))
         total = log(sum(1 / r for r in range(1, len(normal) + 1)))
         score = lambda rank: round((-log(rank) - total) * _UNIT)
         self._pieces = {model.id_to_piece(i): (score(rank), i) for rank, i in enumerate(normal, 1)}
         if any(SPACE in piece.lstrip(SPACE) for piece in self._pieces):
             raise ValueError("the vocabulary has pieces that cross the start of a word")
-        #: Pieces, and beginnings of pieces without a score.
-        self._beginnings = {p[:n]: () for p in self._pieces for n in range(1, len(p))} | self._pieces
-        self._n = n_best
-        self._bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
+        self._n, self._held = n_best, 0
+        self._longest = max(map(len, self._pieces))
+        self._bytes = _byte_pieces(model)
         self._unknown = score(len(normal)) - 10 * _UNIT
-        texts = {i: p.replace(SPACE, " ").encode() for p, (_, i) in self._pieces.items()} | \
-            {i: bytes([b]) for b, i in self._bytes.items()}
-        texts = [texts.get(i, b"") for i in ids]
-        self._letters = np.frombuffer(b"".join(texts), np.uint8)
-        self._lengths = np.array([len(t) for t in texts])
-        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._size = model.get_piece_size()
+        self._scores = np.full(self._size, self._unknown)
+        for points, i in self._pieces.values():
+            self._scores[i] = points
+        # A tree of all beginnings of pieces: each step is its parent's number and a character.
+        nodes = {"": 0}
+        for piece in self._pieces:
+            for n in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:n], len(nodes))
+        steps = np.array([nodes[p[:-1]] << 21 | ord(p[-1]) for p in nodes if p] + [1 << 62])
+        self._next = np.argsort(steps) + 1
+        self._steps = steps[self._next - 1]
+        self._piece_at = np.array([self._pieces[p][1] if p in self._pieces else -1 for p in nodes])
 
     def _edges(self, text: str, start: int) -> list[tuple[int, int, int | tuple[int, ...]]]:
         """End, score and id of every piece that starts at a position; a character without one becomes bytes."""
-        edges, beginnings = [], self._beginnings
-        for end in range(start + 1, len(text) + 1):
-            piece = beginnings.get(text[start:end])
-            if piece is None:
-                break
-            if piece:
-                edges.append((end, *piece))
+        ends = range(start + 1, min(start + self._longest, len(text)) + 1)
+        edges = [(end, *self._pieces[text[start:end]]) for end in ends if text[start:end] in self._pieces]
         if not edges or edges[0][0] != start + 1:
             edges.append((start + 1, self._unknown, tuple(self._bytes[b] for b in text[start].encode())))
         return edges
 
-    def forward(self, text: str) -> tuple[list[int], list[int], list]:
-        """Best and second best score at each position, and the last piece of the best path to it."""
-        none = -(1 << 80)
-        best, second, last = [0] + [none] * len(text), [none] * (len(text) + 1), [None] * (len(text) + 1)
-        find, n = self._beginnings.get, len(text)
-        # The edges of _edges, but without a list of them: this loop takes most of the time.
-        for start in range(n):
-            here, next_here, single = best[start], second[start], False
-            for end in range(start + 1, n + 1):
-                piece = find(text[start:end])
-                if piece is None:
-                    break
-                if piece:
-                    reached = here + piece[0]
-                    single = single or end == start + 1
-                    if reached > best[end]:
-                        second[end] = max(best[end], next_here + piece[0])
-                        best[end], last[end] = reached, (start, piece[1])
-                    elif reached > second[end]:
-                        second[end] = reached
-            if not single:
-                (end, score, spelled), = (e for e in self._edges(text, start) if e[0] == start + 1)
-                reached = here + score
-                if reached > best[end]:
-                    second[end] = max(best[end], next_here + score)
-                    best[end], last[end] = reached, (start, spelled)
-                elif reached > second[end]:
-                    second[end] = reached
-        return best, second, last
+    def _all_edges(self, chars: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First character, length and id of every piece in many words; ids behind the vocabulary stand for characters.
+
+        ``left`` is the number of characters from each one to the end of its word.
+        """
+        at, node, length, found = np.arange(len(chars)), np.zeros(len(chars), np.int64), 0, []
+        while len(at):
+            key = node << 21 | chars[at + length]
+            step = np.searchsorted(self._steps, key)
+            real = self._steps[step] == key
+            at, node, length = at[real], self._next[step[real]], length + 1
+            piece = self._piece_at[node]
+            found.append((at[piece >= 0], length, piece[piece >= 0]))
+            more = left[at] > length
+            at, node = at[more], node[more]
+        single = np.zeros(len(chars), bool)
+        single[found[0][0]] = True
+        unknown = np.flatnonzero(~single)
+        found.append((unknown, 1, self._size + chars[unknown]))
+        starts, lengths, ids = zip(*found)
+        return np.concatenate(starts), np.repeat(lengths, list(map(len, starts))), np.concatenate(ids)
+
+    def _learn(self, words: list[str]) -> None:
+        """The forward pass over many words at once, one position of all of them after the other."""
+        texts = [SPACE + word.replace(" ", SPACE) for word in words]
+        chars = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64)
+        size = np.fromiter(map(len, texts), np.int64, len(texts))
+        word = np.repeat(np.arange(len(texts)), size)
+        end = np.cumsum(size)
+        first, length, piece = self._all_edges(chars, end[word] - np.arange(len(chars)))
+        # Each word has one more position than characters.
+        source, begin = first + word[first], end - size + np.arange(len(texts))
+        target = source + length
+        depth = target - begin[word[first]]
+        order = np.argsort((depth * (target.max() + 1) + target) * (self._longest + 1) - length)
+        source, target, piece, depth = source[order], target[order], piece[order], depth[order]
+        score = np.where(piece < self._size, self._scores[np.minimum(piece, self._size - 1)], self._unknown)
+
+        best = np.zeros(len(chars) + len(texts), np.int64)
+        second, last = np.full(len(best), -(1 << 62)), np.zeros(len(best), np.int64)
+        group = np.flatnonzero(np.diff(target, prepend=-1))
+        sizes = np.diff(group, append=len(target))
+        deeper = np.searchsorted(depth[group], np.arange(1, size.max() + 2)).tolist()
+        for low, high in zip(deeper, deeper[1:]):
+            starts, to = group[low:high], target[group[low:high]]
+            edges = slice(starts[0], starts[-1] + sizes[high - 1])
+            reached = best[source[edges]] + score[edges]
+            top = np.maximum.reduceat(reached, starts - starts[0])
+            wins = np.flatnonzero(reached == np.repeat(top, sizes[low:high]))[::-1]
+            # The first of equal edges is written last and stays.
+            last[target[edges][wins]] = wins + starts[0]
+            chosen = last[to]
+            reached[chosen - starts[0]] = second[source[chosen]] + score[chosen]
+            best[to], second[to] = top, np.maximum.reduceat(reached, starts - starts[0])
+
+        stop = begin + size
+        used, at, start = np.zeros(len(best), bool), stop, np.zeros(len(best), bool)
+        start[begin] = True
+        while len(at):
+            used[at] = True
+            at = source[last[at]]
+            at = at[~start[at]]
+        ids, owner = piece[last[used]], np.repeat(np.arange(len(texts)), size + 1)[used]
+        if (ids >= self._size).any():
+            spelled = [[self._bytes[b] for b in chr(i - self._size).encode()] if i >= self._size else [i] for i in ids.tolist()]
+            owner = np.repeat(owner, list(map(len, spelled)))
+            ids = np.array([i for some in spelled for i in some])
+        packed, cuts = pack_ids(ids), (4 * np.searchsorted(owner, np.arange(len(texts) + 1))).tolist()
+        self.update(zip(words, zip(best[stop].tolist(), (packed[a:b] for a, b in zip(cuts, cuts[1:])),
+                                   (best[stop] - second[stop]).tolist())))
+        self._held += len(chars)
 
     def search(self, text: str) -> list[tuple[int, list[int]]]:
         """The n best segmentations of a string, best first; characters without a piece become bytes."""
-        best, into = self.forward(text)[0], [[] for _ in range(len(text) + 1)]
+        best, into = [0], [[] for _ in range(len(text) + 1)]
         for start in range(len(text)):
             for end, score, piece in self._edges(text, start):
                 into[end].append((start, score, piece))
+            best.append(max(best[before] + score for before, score, _ in into[start + 1]))
         # Entries: loss of the whole path, position, order of arrival, score behind it, pieces behind it.
         # Of equal paths the one closest to the start goes on, so ties are never all opened.
         heap, arrived, found = [(-best[-1], len(text), 0, 0, None)], 0, []
@@ -129,30 +198,27 @@ class Segmenter(dict):
                 heappush(heap, (-(best[start] + score + behind), start, arrived, score + behind, (piece, path)))
         return found
 
-    def __missing__(self, word: str) -> tuple[int, bytes, int]:
-        text = SPACE + word.replace(" ", SPACE)
-        best, second, last = self.forward(text)
-        ids, at = [], len(text)
-        while at:
-            at, piece = last[at]
-            ids.extend(piece[::-1] if isinstance(piece, tuple) else (piece,))
-        found = (best[-1], pack_ids(ids[::-1]), best[-1] - second[-1])
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = found
-        return found
-
     def _others(self, word: str, best: int, packed: bytes) -> list[tuple[int, bytes]]:
         """What the other segmentations among the n best of a word lose, and their ids."""
         found = ((best - score, pack_ids(ids)) for score, ids in self.search(SPACE + word.replace(" ", SPACE)))
         return [other for other in found if other[1] != packed]
 
-    def encode(self, text: str | None) -> list[tuple[float, bytes]]:
-        """The n best segmentations of a text, best first; only one, without ids, if it is null or empty."""
-        if not text:
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[list[tuple[float, bytes]]]:
+        """The n best segmentations of each text, best first; only one, without ids, if it is null or empty."""
+        for some in _together(texts, lambda text: len(text or "")):
+            split = [words_of(text) if text else [] for text in some]
+            if self._held > REMEMBERED:
+                self.clear()
+                self._held = 0
+            new = dict.fromkeys(word for words in split for word in words if word not in self)
+            for words in _together(new, len):
+                self._learn(words)
+            yield from map(self._best, split)
+
+    def _best(self, texts: list[str]) -> list[tuple[float, bytes]]:
+        """The n best segmentations of the words of one text."""
+        if not texts:
             return [(0.0, b"")]
-        texts = words_of(text)
         scores, ids, losses = zip(*map(self.__getitem__, texts))
         score = sum(scores)
         # Any other choice loses more than the n - 1 words whose second best loses least.
@@ -170,6 +236,20 @@ class Segmenter(dict):
                     heappush(heap, (loss + more, turn + 1, (*changes, (open_to[turn], packed))))
         return found
 
+
+class Decoder:
+    """Texts of packed ids."""
+
+    def __init__(self, path: str):
+        import sentencepiece
+        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        texts = {i: model.id_to_piece(i).replace(SPACE, " ").encode() for i in _normal_pieces(model)} | \
+            {i: bytes([b]) for b, i in _byte_pieces(model).items()}
+        texts = [texts.get(i, b"") for i in range(model.get_piece_size())]
+        self._letters = np.frombuffer(b"".join(texts), np.uint8)
+        self._lengths = np.array([len(t) for t in texts])
+        self._starts = np.cumsum(self._lengths) - self._lengths
+
     def decode(self, packed: bytes) -> str:
         """The text of packed ids; bytes that are no valid text become replacement characters."""
         ids, text = np.frombuffer(packed, "<u4"), []
@@ -184,6 +264,11 @@ def _segmenter(path: str, n_best: int) -> Segmenter:
     return Segmenter(path, n_best)
 
 
+@functools.lru_cache(maxsize=2)
+def _decoder(path: str) -> Decoder:
+    return Decoder(path)
+
+
 def with_segmentations(df: DataFrame, model_path: str, text: str = "text", n_best: int = 2,
                        name: str = "segmentations") -> DataFrame:
     """Add the ``n_best`` segmentations of each whole text: an array of ``score`` and packed ``ids``, best first.
@@ -195,7 +280,7 @@ def with_segmentations(df: DataFrame, model_path: str, text: str = "text", n_bes
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         segmenter = _segmenter(model_path, n_best)
         for batch in texts:
-            yield pd.Series([[{"score": s, "ids": i} for s, i in segmenter.encode(t)] for t in batch])
+            yield pd.Series([[{"score": s, "ids": i} for s, i in found] for found in segmenter.encode_all(batch)])
 
     return df.withColumn(name, encode(F.col(text)))
 
@@ -204,8 +289,8 @@ def with_decoded(df: DataFrame, model_path: str, ids: str = "ids", name: str = "
     """Add the text of packed ids.  It is the text they were made from, but for ``▁`` in it, which is read as a space."""
     @F.pandas_udf("string")
     def decode(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        segmenter = _segmenter(model_path, 1)
+        decoder = _decoder(model_path)
         for batch in packed:
-            yield pd.Series([None if p is None else segmenter.decode(p) for p in batch])
+            yield pd.Series([None if p is None else decoder.decode(p) for p in batch])
 
     return df.withColumn(name, decode(F.col(ids)))

@@ -33,9 +33,8 @@ def test_best_segmentations_equal_the_best_of_all(segmenter):
     rng = random.Random(3)
     texts = ["the cat", "a  b", " x", "in the end", "▁a", "é日\U0001f600", "\x00\x01", "trail "]
     texts += ["".join(rng.choice("theinra .,s") for _ in range(rng.randint(1, 12))) for _ in range(150)]
-    for text in texts:
+    for text, got in zip(texts, segmenter.encode_all(texts), strict=True):
         want = sorted(all_segmentations(segmenter, "▁" + text.replace(" ", "▁")), key=lambda x: -x[0])
-        got = segmenter.encode(text)
         assert [s for s, _ in got] == pytest.approx([s / segmentation._UNIT for s, _ in want[:4]]), text
         assert {i for _, i in got} <= {pack_ids(i) for _, i in want} and len({i for _, i in got}) == len(got)
 
