@@ -23,16 +23,18 @@ from math import log
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from cleanfold.llm.byte_bpe import pack_ids
 from cleanfold.llm.token_counts import SPACE, words_of
 
 #: Characters of the words that a task remembers before it starts afresh; bounds the memory of a worker.
 REMEMBERED = 1 << 20
-#: Characters of texts, and of new words, that are handled at once.
-_TOGETHER = 1 << 18
+#: Characters of texts or of new words, or bytes of ids, that are handled at once.
+_TOGETHER = 1 << 17
 #: Scores are whole multiples of one over this, so that sums are exact and equal paths tie.
 _UNIT = 1 << 20
 #: Ids decoded at once.
@@ -276,13 +278,25 @@ def with_segmentations(df: DataFrame, model_path: str, text: str = "text", n_bes
     A text may have fewer.  A null or empty text has one without ids.  Equal scores come in a
     fixed order.  A column called ``name`` is replaced.  No row moves between tasks.
     """
-    @F.pandas_udf("array<struct<score: double, ids: binary>>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        segmenter = _segmenter(model_path, n_best)
-        for batch in texts:
-            yield pd.Series([[{"score": s, "ids": i} for s, i in found] for found in segmenter.encode_all(batch)])
+    rest = df.drop(name).columns
+    kept = [i for i, column in enumerate(df.columns) if column in rest]
+    made = ArrayType(StructType().add("score", "double").add("ids", "binary"))
+    schema = StructType([df.schema[i] for i in kept]).add(name, made)
 
-    return df.withColumn(name, encode(F.col(text)))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segmenter = _segmenter(model_path, n_best)
+        kind = pa.list_(pa.struct([("score", pa.float64()), ("ids", pa.binary())]))
+        for batch in batches:
+            done = 0
+            # The ids take more room than the texts, so they leave in smaller batches than these arrive in.
+            coded = segmenter.encode_all(t.as_py() for t in batch.column(text))
+            for found in _together(coded, lambda best: sum(len(ids) for _, ids in best)):
+                some = batch.slice(done, len(found))
+                added = pa.array([[{"score": s, "ids": i} for s, i in best] for best in found], kind)
+                yield pa.RecordBatch.from_arrays([*(some.column(i) for i in kept), added], schema.names)
+                done += len(found)
+
+    return df.mapInArrow(encode, schema)
 
 
 def with_decoded(df: DataFrame, model_path: str, ids: str = "ids", name: str = "decoded") -> DataFrame:
