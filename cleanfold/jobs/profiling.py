@@ -82,8 +82,7 @@ def upload_file_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def receipts_full_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The full report's per-column section: statistics of every column in long form
-    (column, section, statistic, value as text)."""
+    """All sections of the full report stacked as (section, line, statistic, value as text)."""
     from cleanfold.plans.report import full_report
     return full_report(_receipts(spark, folder), exclude=KEY)["long"]
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cleanfold.functions.columns import c, check_new_name, columns_of, finite, require_columns
 from cleanfold.functions.quantiles import linear_quantiles
 from cleanfold.functions.stats import bias_adjusted_skew, moments, numeric_value
+from cleanfold.operators.profile import distinct_counts
 
 SCALERS = ("standard", "minmax", "robust", "absmax", "mean_norm", "vector_norm")
 
@@ -319,3 +320,18 @@ def onehot_all(df: DataFrame, columns: list[str] | None = None, exclude=(),
         for v in sorted(vocab.get(i, []))[1:]:
             new.append(F.coalesce(c(n) == F.lit(v), F.lit(False)).alias(f"{n}_{v}"))
     return df.select(*rest, *new)
+
+
+def onehot_names(df: DataFrame, columns: list[str] | None = None, exclude=()) -> DataFrame:
+    """Replace all text columns by their true indicators, however many values they hold.
+
+    Each distinct value but a column's smallest has an indicator ``{column}_{value}``.  ``hot`` lists
+    those that a row makes true, in column order, and ``width`` counts the indicators of the whole table.
+    """
+    cols = columns if columns is not None else columns_of(df, "text", exclude)
+    first = df.agg(F.lit(0), *[F.min(c(n)) for n in cols]).first()[1:]
+    levels = distinct_counts(df, cols) if cols else {}
+    width = sum(max(levels[n][0] - 1, 0) for n in cols)
+    names = [F.when(c(n) != F.lit(v), F.concat(F.lit(f"{n}_"), c(n))) for n, v in zip(cols, first) if v is not None]
+    hot = F.array_compact(F.array(*names)) if names else F.array().cast("array<string>")
+    return df.select(*[c(n) for n in df.columns if n not in cols], hot.alias("hot"), F.lit(width).cast("long").alias("width"))

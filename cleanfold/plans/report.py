@@ -1,12 +1,14 @@
 """The full profile report: overview, statistics, chart tables and associations.
 
 The input is persisted once and every section is computed from it; each
-section is a small frame.  ``long`` stacks the per-column statistics as text
-so the whole report can be stored as one table.
+section is a frame of its own.  ``long`` stacks all of them as text, so the whole
+report can be stored as one table.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,48 +17,42 @@ from cleanfold.functions.columns import columns_of, nan_to_null
 from cleanfold.operators import association, charts, profile
 
 
-def full_report(df: DataFrame, exclude=(), bins: int = 20, top: int = 15, max_levels: int = 50) -> dict:
+#: Columns that name what a row of a section is about.
+LINE_NAMES = {"column_name", "a", "b", "class"}
+
+
+def full_report(df: DataFrame, exclude=(), bins: int = 20, top: int = 15) -> dict:
     """Named frames: overview, types, numeric / categorical / other statistics,
     histograms of every numeric column, the top values of every text column, and
-    the association matrix over numeric columns and low-cardinality categorical
-    columns (at most ``max_levels`` distinct values; an identifier or free text
-    has no meaningful Cramér's V)."""
+    the association matrix over all numeric, text and boolean columns."""
     data = nan_to_null(df.drop(*exclude)).persist(StorageLevel.MEMORY_AND_DISK)
     nums = columns_of(data, "numeric")
     texts = columns_of(data, "text")
     others = [n for n in data.columns if n not in nums and n not in texts]
     cats = [n for n in data.columns if n not in nums and columns_of(data.select(n), ("text", "boolean"))]
-    levels = profile.distinct_counts(data, cats) if cats else {}
-    assoc_cols = nums + [n for n in cats if levels[n][0] <= max_levels]
     out = {
         "overview": profile.overview(data),
         "types": profile.type_summary(data),
         "numeric": profile.numeric_stats(data, nums),
         "categorical": profile.categorical_stats(data, texts),
         "other": profile.other_stats(data, others),
-        "associations": association.association_matrix(data, assoc_cols),
+        "associations": association.association_matrix(data, nums + cats),
         "histograms": charts.histograms(data, nums, bins),
         "value_counts": profile.top_values_many(data, texts, top),
     }
-    stacks = []
-    for section in ("numeric", "categorical", "other"):
-        frame = out[section]
-        stat_cols = [c for c in frame.columns if c != "column_name"]
-        if not stat_cols:
-            continue
-        stack = ", ".join(f"'{c}', cast(`{c}` as string)" for c in stat_cols)
-        stacks.append(frame.selectExpr("column_name", f"'{section}' as section",
-                                       f"stack({len(stat_cols)}, {stack}) as (statistic, value)"))
-    out["long"] = _union(stacks)
+    out["long"] = reduce(DataFrame.unionByName, [as_rows(frame, section) for section, frame in out.items()])
     out["_input"] = data
     return out
 
 
-def _union(frames):
-    frames = [f for f in frames if f is not None]
-    if not frames:
-        return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def as_rows(frame: DataFrame, section: str) -> DataFrame:
+    """A report section as rows of ``section``, ``line`` (a row of the section), ``statistic`` and ``value``.
+
+    A line is named by the section's text columns and by the place in its column, if it has one.
+    """
+    named = [f.name for f in frame.schema if f.dataType.simpleString() == "string" and f.name in LINE_NAMES]
+    named += [n for n in ("bin", "rank") if n in frame.columns]
+    values = [F.struct(F.lit(n).alias("statistic"), F.col(n).cast("string").alias("value"))
+              for n in frame.columns if n not in named]
+    line = F.concat_ws(" / ", *[F.col(n).cast("string") for n in named])
+    return frame.select(F.lit(section).alias("section"), line.alias("line"), F.inline(F.array(*values)))

@@ -114,6 +114,7 @@ CASES.update({
     "transform_skewed": (features.receipts_transform_skewed, features.SKEW_TRANSFORMED_SQL),
     "commit_view": (rows.receipts_commit_view, rows.WHOLE_VIEW_SQL),
     "regression_metrics": (models.receipts_regression_metrics, models.STAND_IN_REGRESSION_METRICS_SQL),
+    "onehot_names": (features.receipts_onehot_names, features.ONEHOT_NAMES_SQL),
     "multiclass_metrics": (models.receipts_multiclass_metrics, models.BAND_METRICS_SQL),
     "classification_metrics": (models.receipts_classification_metrics, models.STAND_IN_CLASSIFICATION_METRICS_SQL),
 })
