@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanfold.functions.stats import numeric_value
 from cleanfold.operators import charts as ch
 from cleanfold.sources.tables import read_table
 

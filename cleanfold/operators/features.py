@@ -109,10 +109,6 @@ def unskew_expr(v: Column, method: str, f: dict) -> Column:
     return finite(e)
 
 
-def _log_domain(e: Column) -> Column:
-    return e
-
-
 def unskew(df: DataFrame, column: str, method: str) -> DataFrame:
     v = numeric_value(df, column)
     if method in ("box-cox", "yeo-johnson"):

@@ -260,29 +260,3 @@ def expression(df: DataFrame, text: str, new: str) -> DataFrame:
         out = base.withColumn(new, F.expr(sql))
         out.schema  # analyse while the settings hold
     return out
-
-
-def with_windows(df: DataFrame, partition_by: list[str], order_by: list[Column], specs: dict) -> DataFrame:
-    """Add window columns: ``{name: (function, column)}`` with functions
-    ``row_number``, ``rank``, ``lag``, ``lead`` and ``group_sum``.
-
-    Every window is partitioned, so each partition is one task; ``group_sum``
-    is the group total (no frame), not a running sum.
-    """
-    w = Window.partitionBy(*[c(p) for p in partition_by]).orderBy(*order_by)
-    wg = Window.partitionBy(*[c(p) for p in partition_by])
-    cols = {}
-    for name, (fn, col) in specs.items():
-        if fn == "row_number":
-            cols[name] = F.row_number().over(w)
-        elif fn == "rank":
-            cols[name] = F.rank().over(Window.partitionBy(*[c(p) for p in partition_by]).orderBy(col))
-        elif fn == "lag":
-            cols[name] = F.lag(col, 1).over(w)
-        elif fn == "lead":
-            cols[name] = F.lead(col, 1).over(w)
-        elif fn == "group_sum":
-            cols[name] = F.sum(col).over(wg)
-        else:
-            raise ValueError(f"unknown window function: {fn}")
-    return df.withColumns(cols)

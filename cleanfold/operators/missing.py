@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from cleanfold.functions.columns import (FLOAT_TYPES, INTEGRAL_TYPES, c, dtype_of, from_micros,
                                          kind_of, require_columns, to_micros)
-from cleanfold.functions.dates import parse_datetime_col
 from cleanfold.functions.quantiles import linear_quantiles, median_micros
 from cleanfold.functions.stats import mode_values, null_counts, value_of
 from cleanfold.operators.ordering import fill_directional, interpolate_linear
@@ -168,10 +167,3 @@ def drop_sparse_columns(df: DataFrame, threshold: float, exclude=(),
     _set_report(report, rows=rows, non_null={n: rows - nulls[n] for n in cols}, kept=keep)
     dropped = [n for n in cols if not keep[n]]
     return df.drop(*dropped) if dropped else df
-
-
-def parse_then_fill(df: DataFrame, column: str, dayfirst=False) -> DataFrame:
-    dt = dtype_of(df, column)
-    if isinstance(dt, T.StringType):
-        return df.withColumn(column, parse_datetime_col(c(column), dayfirst))
-    return df

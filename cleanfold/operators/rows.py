@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 from cleanfold.functions.columns import (FLOAT_TYPES, c, columns_of, dtype_of, require_columns)
 from cleanfold.functions.text import contains_ci, ends_with_ci, starts_with_ci
 from cleanfold.operators.missing import convert_constant
-from cleanfold.operators.ordering import assign_positions
 
 COMPARISONS = {"=": "eq", "==": "eq", "equals": "eq", "!=": "ne", ">": "gt", "greaterThan": "gt",
                "<": "lt", "lessThan": "lt", ">=": "ge", "<=": "le"}
@@ -101,30 +100,6 @@ def sort_rows(df: DataFrame, keys: list[dict]) -> DataFrame:
     return df.orderBy(*sort_columns(df, keys))
 
 
-def sorted_positions(df: DataFrame, keys: list[dict], name: str = "pos") -> DataFrame:
-    """Dense 0-based position in a multi-key sort order, without a one-task window.
-
-    The keys are packed into one orderable struct (nulls mapped so that they
-    sort last in each key's direction), and positions come from the bucketed
-    ranking of :func:`assign_positions`.  The keys must form a total order.
-    """
-    fields = []
-    for i, k in enumerate(keys):
-        v = _value(df, k["column"])
-        desc = k.get("order", "asc") == "desc"
-        fields.append(v.isNull().alias(f"n{i}"))
-        if desc:
-            dt = dtype_of(df, k["column"])
-            if isinstance(dt, (T.StringType, T.BinaryType, T.BooleanType, T.TimestampType,
-                               T.TimestampNTZType, T.DateType)):
-                raise ValueError("descending order on a non-numeric key needs sort_rows")
-            fields.append((-v.cast("double") if not isinstance(dt, T.DecimalType) else -v).alias(f"v{i}"))
-        else:
-            fields.append(v.alias(f"v{i}"))
-    tmp = df.withColumn("__sortkey", F.struct(*fields))
-    return assign_positions(tmp, "__sortkey", name).drop("__sortkey")
-
-
 def page(df: DataFrame, order_by: list[dict], offset: int = 0, limit: int = 50) -> DataFrame:
     """Rows at positions ``offset`` .. ``offset + limit - 1`` of a sort order (top-k)."""
     return df.orderBy(*sort_columns(df, order_by)).offset(offset).limit(limit)
@@ -188,16 +163,3 @@ def remove_duplicates(df: DataFrame, order_by: str | None = None, subset: list[s
     if report is not None:
         report["copies"] = grouped.select(order_by, F.col("__copies").alias("copies"))
     return grouped.select(*[c(n) for n in df.columns])
-
-
-def with_row_id(df: DataFrame, order_by: str, name: str = "_row_id") -> DataFrame:
-    """Dense 0-based row identity in ``order_by`` order, computed once.
-
-    The caller should checkpoint or write the result so that later steps read
-    the stored positions instead of recomputing them.
-    """
-    return assign_positions(df, order_by, name)
-
-
-def window_first(df: DataFrame, partition: list[str], order: list[Column], name: str) -> DataFrame:
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))

@@ -8,7 +8,6 @@ settings are restored afterwards.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame
 
@@ -24,10 +23,3 @@ def run_sql(df: DataFrame, query: str, name: str = "Dataset") -> DataFrame:
         out = spark.sql(query)
         out.schema  # analysed under the scoped settings
     return out
-
-
-def run_sql_private(df: DataFrame, query: str, name: str = "Dataset") -> DataFrame:
-    """As :func:`run_sql`, but the view name in ``query`` is replaced by a private one,
-    so concurrent users of one session do not see each other's tables."""
-    private = f"dataset_{uuid.uuid4().hex}"
-    return run_sql(df, query.replace(f'"{name}"', f'"{private}"'), private)
