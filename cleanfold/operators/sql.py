@@ -8,7 +8,6 @@ settings are restored afterwards.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame
 
 from cleanfold.session import double_quoted
