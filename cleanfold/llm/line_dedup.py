@@ -28,7 +28,7 @@ def line_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
     """A hash and the number of words of each line; white space at its ends doesn't count."""
     lines = [line.strip() for line in text.split("\n")]
     hashes = np.fromiter((xxh64_intdigest(line) for line in lines), np.uint64, len(lines)).view(np.int64)
-    return hashes, np.fromiter((line.count(" ") + 1 if line else 0 for line in lines), np.int64, len(lines))
+    return hashes, np.fromiter((len(line.split()) for line in lines), np.int64, len(lines))
 
 
 def winnow(hashes: np.ndarray, words: np.ndarray, seed_words: int, run_words: int) -> list[tuple[int, int]]:

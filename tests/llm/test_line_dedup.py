@@ -74,3 +74,15 @@ def test_odd_rows(spark):
     assert got == sorted([("1", long, 0), ("2", "", 1), ("2", "", 1), ("None", "", 1), ("None", None, 0), ("3", None, 0), ("4", "", 0),
                           ("5", "\n\n", 0), ("6", "again and again\n", 199), ("7", rows[-1][1], 0)], key=str)
     assert line_dedup.drop_repeated_runs(df.limit(0)).collect() == []
+
+
+def test_words_are_what_any_white_space_parts(spark):
+    rng = random.Random(3)
+    tabs = "\n".join(line(rng, 15).replace(" ", "\t") for _ in range(5))
+    no_break = "\n".join(line(rng, 15).replace(" ", "\u00a0") for _ in range(5))
+    padded = "Total" + " " * 60 + "12"
+    texts = [tabs, no_break, padded]
+    rows = [(i, f"start {i}\n{texts[i % 3]}\nend {i}") for i in range(6)]
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i].removed_lines for i in range(6)] == [0, 0, 0, 5, 5, 0]
+    assert [got[i].text for i in (3, 4, 5)] == ["start 3\nend 3", "start 4\nend 4", rows[5][1]]
