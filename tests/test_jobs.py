@@ -79,6 +79,23 @@ def test_upload_stream_profile_matches_pandas(spark, odd):
         assert r["max_chars"] == (kept.str.len().max() if len(kept) else None)
 
 
+def test_smart_impute_finds_the_nearest_of_all_rows(spark, monkeypatch):
+    import numpy as np
+    from cleanfold.operators import neighbours
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 300)
+    rng = np.random.default_rng(5)
+    points, v = rng.random((1000, 3)), rng.random(1000)
+    known = np.arange(0, 1000, 20)
+    rows = [(i, *map(float, p), float(v[i]) if i % 20 == 0 else None) for i, p in enumerate(points)]
+    df = spark.createDataFrame(rows, "k long, x double, y double, z double, v double")
+    got = {r["k"]: r["v"] for r in neighbours.smart_impute(df, "k", k=5).collect()}
+    q1, q3 = np.quantile(points, [0.25, 0.75], axis=0)
+    far = (((points[:, None] - points[known]) / (q3 - q1)) ** 2).sum(2)
+    want = np.median(v[known[np.argsort(far, axis=1)[:, :5]]], axis=1)
+    assert len(got) == 1000
+    assert all(abs(got[i] - (v[i] if i % 20 == 0 else want[i])) < 1e-12 for i in range(1000))
+
+
 def test_smart_impute_fills_from_near_rows(spark):
     from cleanfold.operators.neighbours import smart_impute
     rng = np.random.default_rng(0)
