@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,12 +75,16 @@ def receipts_column_health(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upload_file_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Direct profile of the uploaded file after type sniffing: the numeric summary
-    with population spread and discrete quartiles."""
+    """Direct profile of the uploaded file after type sniffing, stacked as (section, line, statistic,
+    value as text): the numeric summary with population spread and discrete quartiles, the count of
+    every text value, the top 15 of each column, and the Pearson matrix."""
+    from cleanfold.plans.report import LINE_NAMES, as_rows
     from cleanfold.sources.delimited import import_cells
     typed = import_cells(read_table(spark, folder, "pos_upload"), key="line_no")
     parts = pr.file_report(typed.drop("line_no"))
-    return parts["top_values"]
+    names = {"value_counts": LINE_NAMES | {"value"}}
+    return reduce(DataFrame.unionByName, [as_rows(frame, section, names.get(section, LINE_NAMES))
+                                          for section, frame in parts.items() if frame is not None])
 
 
 def receipts_full_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,9 +283,11 @@ DIGEST_SQL = " UNION ALL ".join(_digest_row(n, t) for n, t in _DG_COLS)
 _UP_COLS = ["invoice_no", "store_code", "customer_ref", "order_date", "product_name", "category", "quantity",
             "unit_price", "sale_price", "tax", "is_rush", "notes", "source_system"]
 _UP_MISSING = "'', '#N/A', '#NA', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', '-NaN', 'nan', '-nan', 'None', 'n/a', 'null'"
-UPLOAD_TOP_VALUES_SQL = ("WITH cells AS (" + " UNION ALL ".join(
+UPLOAD_FILE_REPORT_SQL = ("WITH cells AS (" + " UNION ALL ".join(
     f"SELECT '{n}' AS column_name, {n} AS value FROM pos_upload WHERE {n} IS NOT NULL AND {n} NOT IN ({_UP_MISSING})"
     for n in _UP_COLS) + """),
 c AS (SELECT column_name, value, count(*) AS count FROM cells GROUP BY ALL),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value) AS INT) AS rank FROM c)
-SELECT column_name, rank, value, count FROM r WHERE rank <= 15""")
+SELECT 'value_counts' AS section, column_name || ' / ' || value AS line, 'count' AS statistic, CAST(count AS VARCHAR) AS value FROM c
+UNION ALL SELECT 'top_values', column_name || ' / ' || rank, 'value', value FROM r WHERE rank <= 15
+UNION ALL SELECT 'top_values', column_name || ' / ' || rank, 'count', CAST(count AS VARCHAR) FROM r WHERE rank <= 15""")

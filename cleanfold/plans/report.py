@@ -45,12 +45,12 @@ def full_report(df: DataFrame, exclude=(), bins: int = 20, top: int = 15) -> dic
     return out
 
 
-def as_rows(frame: DataFrame, section: str) -> DataFrame:
+def as_rows(frame: DataFrame, section: str, line_names: set[str] = LINE_NAMES) -> DataFrame:
     """A report section as rows of ``section``, ``line`` (a row of the section), ``statistic`` and ``value``.
 
     A line is named by the section's text columns and by the place in its column, if it has one.
     """
-    named = [f.name for f in frame.schema if f.dataType.simpleString() == "string" and f.name in LINE_NAMES]
+    named = [f.name for f in frame.schema if f.dataType.simpleString() == "string" and f.name in line_names]
     named += [n for n in ("bin", "rank") if n in frame.columns]
     values = [F.struct(F.lit(n).alias("statistic"), F.col(n).cast("string").alias("value"))
               for n in frame.columns if n not in named]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from cleanfold.jobs.profiling import upload_file_report
 from cleanfold.operators.features import onehot_names
 from cleanfold.plans.report import full_report
 
@@ -22,3 +23,13 @@ def test_onehot_names_of_many_values(spark):
     found = {r["id"]: r for r in onehot_names(df).collect()}
     assert found[7]["hot"] == ["a_v0007"] and found[0]["hot"] == found[1500]["hot"] == []
     assert {r["width"] for r in found.values()} == {1499}
+
+
+def test_file_report_has_every_section(spark, tmp_path):
+    rows = [(i, str(i), str(2 * i + 1), f"code {i}") for i in range(40)]
+    spark.createDataFrame(rows, "line_no long, x string, y string, code string").write.parquet(str(tmp_path / "pos_upload.parquet"))
+    found = {(r["section"], r["line"], r["statistic"]): r["value"] for r in upload_file_report(spark, str(tmp_path)).collect()}
+    assert {section for section, _, _ in found} == {"numeric", "value_counts", "top_values", "correlation"}
+    assert found["numeric", "x", "mean"] == "19.5" and abs(float(found["correlation", "x / y", "r"]) - 1) < 1e-9
+    assert sum(s == "value_counts" for s, _, _ in found) == 40 and found["value_counts", "code / code 39", "count"] == "1"
+    assert sum(s == "top_values" and n == "count" for s, _, n in found) == 15
