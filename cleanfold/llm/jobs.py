@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanfold.llm import (line_dedup, packing, segmentation, sharding, simhash, token_counts, token_store, top_k, toxicity,
-                           vector_dedup)
+from cleanfold.llm import (line_dedup, packing, segmentation, sharding, simhash, substring_dedup, token_counts, token_store,
+                           top_k, toxicity, vector_dedup)
 from cleanfold.llm.byte_bpe import tokenizer_file
 from cleanfold.session import scratch_path
 from cleanfold.sources.tables import read_table
@@ -84,3 +84,10 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def embeddings_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Links of every vector to others of its label with a cosine of at least 0.93, and the group they connect."""
     return vector_dedup.vector_links(read_table(spark, folder, "embeddings"), cosine=0.93)
+
+
+def documents_without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in 20 words that occurred before, and a digest of the words kept."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return (substring_dedup.drop_repeated_spans(docs, span_words=20)
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
