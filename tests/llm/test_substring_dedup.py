@@ -54,14 +54,14 @@ def test_odd_rows(spark):
     rng = random.Random(5)
     long = " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(30))
     very_long = " ".join(f"v{rng.randrange(10 ** 6)}" for _ in range(200_000))
-    rows = [(1, long), (2, f"before {long} after"), (2, long), (5, long + " x"), (None, long), (None, f"{long} {long}"), (None, None),
+    rows = [(1, long), (2, f"before {long} after"), (2, long), (5, long + "\u00a0x"), (None, long), (None, f"{long} {long}"), (None, None),
             (6, None), (7, ""), (8, " \n"), (9, very_long), (10, "é " * 25)]
     df = spark.createDataFrame([(*r, "mine", 0) for r in rows], "doc_id long, text string, `first` string, n_words int")
     out = substring_dedup.drop_repeated_spans(df)
     assert out.columns == ["doc_id", "text", "first", "kept_text", "n_words", "n_removed"]
     got = sorted(((str(r.doc_id), r.kept_text, r.n_words, r.n_removed) for r in out.collect()), key=str)
     last = long.split()[-1] + " x"
-    assert got == sorted([("1", long, 30, 0), ("2", "before after", 32, 30), ("2", "", 30, 30), ("5", "x", 31, 30), ("None", long, 30, 0),
+    assert got == sorted([("1", long, 30, 0), ("2", "before after", 32, 30), ("2", "", 30, 30), ("5", long.split()[-1] + "\u00a0x", 30, 29), ("None", long, 30, 0),
                           ("None", long, 60, 30), ("None", "", 0, 0), ("6", "", 0, 0), ("7", "", 0, 0), ("8", "", 0, 0),
                           ("9", very_long, 200_000, 0), ("10", "é", 25, 24)], key=str)
     assert substring_dedup.drop_repeated_spans(df.limit(0)).collect() == []
