@@ -31,22 +31,36 @@ from cleanfold.llm.links import fresh_name, stored
 ANCHOR_WORDS = 8
 _BASE = 0x9E3779B97F4A7C15
 _MIXER = np.uint64(0xD6E8FEB86659FD93)
-#: Rows that leave Python at once.
-_ROWS = 1 << 17
+_HALF = np.uint64(32)
+#: Characters of texts that are cut into phrases at once.
+_TOGETHER = 1 << 20
 
 
 class Phrases(NamedTuple):
-    """The windows of a text (by first word), and its phrases as ranges of windows."""
+    """Phrases of several texts; ``first`` and ``last`` are windows, named by their first word among all words."""
 
-    windows: np.ndarray
+    text: np.ndarray
     first: np.ndarray
     last: np.ndarray
     anchors: np.ndarray
     hashes: np.ndarray
+    #: First word of each text, and what hashes any range of words.
+    begin: np.ndarray
+    hash_of: WordHashes
 
-    def of_windows(self, per_phrase: np.ndarray) -> np.ndarray:
-        """Repeat a value of each phrase for each of its windows."""
-        return np.repeat(per_phrase, self.last - self.first + 1)
+
+class WordHashes:
+    """Hashes of ranges of words: prefix sums of the words' hashes times powers of an odd base."""
+
+    def __init__(self, words: list[bytes]):
+        n = len(words)
+        powers = np.cumprod(np.full(n, _BASE, np.uint64))
+        self._before = np.r_[np.uint64(0), np.cumsum(np.fromiter(map(xxh64_intdigest, words), np.uint64, n) * powers)]
+        self._scale = np.cumprod(np.full(n, pow(_BASE, -1, 1 << 64), np.uint64))
+
+    def __call__(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        mixed = (self._before[start + length] - self._before[start]) * self._scale[start] * _MIXER
+        return mixed ^ mixed >> _HALF
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -54,57 +68,81 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    return np.cumprod(np.full(n, base, np.uint64))
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` consecutive values."""
+    have = 1
+    while 2 * have <= width:
+        values, have = np.minimum(values[:-have], values[have:]), 2 * have
+    return np.minimum(values[:len(values) - width + have], values[width - have:])
 
 
-def phrases_of(words: list[bytes], span_words: int) -> Phrases | None:
-    """Cut a text into phrases; none if it is shorter than a window."""
-    n, anchor_words = len(words), min(ANCHOR_WORDS, span_words)
-    if n < span_words:
+def phrases_of(texts: list[str | None], span_words: int) -> Phrases | None:
+    """Cut texts into phrases; a text shorter than a window has none."""
+    words = [words_of(t) for t in texts]
+    size = np.fromiter(map(len, words), np.int64, len(words))
+    end = np.cumsum(size)
+    start = np.arange(end[-1])
+    start = start[start + span_words <= np.repeat(end, size)]
+    if not len(start):
         return None
-    # Prefix sums of word hashes times powers of an odd base give the hash of any range of words.
-    before = np.r_[np.uint64(0), np.cumsum(np.fromiter(map(xxh64_intdigest, words), np.uint64, n) * _powers(_BASE, n))]
-    scale = _powers(pow(_BASE, -1, 1 << 64), n)
+    hash_of = WordHashes([w for some in words for w in some])
+    anchor_words = min(ANCHOR_WORDS, span_words)
+    at = np.arange(end[-1] - anchor_words + 1)
+    short = hash_of(at, anchor_words)
+    # Of equal hashes in a window the first counts, wherever the window stands.
+    ranked = short >> _HALF << _HALF | at.astype(np.uint64)
+    anchor = (_lowest(ranked, span_words - anchor_words + 1)[start] & np.uint64((1 << 32) - 1)).astype(np.int64)
+    cut = np.flatnonzero(np.diff(anchor, prepend=-1))
+    first, last = start[cut], start[np.r_[cut[1:], len(start)] - 1]
+    return Phrases(np.searchsorted(end, first, side="right"), first, last, short[anchor[cut]].view(np.int64),
+                   hash_of(first, last - first + span_words).view(np.int64), end - size, hash_of)
 
-    def ranges(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        mixed = (before[stop] - before[start]) * scale[start] * _MIXER
-        return mixed ^ mixed >> np.uint64(32)
 
-    at = np.arange(n)
-    short = ranges(at[:n - anchor_words + 1], at[anchor_words - 1:] + 1)
-    windows = ranges(at[:n - span_words + 1], at[span_words - 1:] + 1)
-    anchor = np.lib.stride_tricks.sliding_window_view(short, span_words - anchor_words + 1).argmin(axis=1) + at[:len(windows)]
-    first = np.flatnonzero(np.diff(anchor, prepend=-1))
-    last = np.r_[first[1:], len(windows)] - 1
-    hashes = ranges(first, last + span_words) + (last - first).astype(np.uint64)
-    return Phrases(windows.view(np.int64), first, last, short[anchor[first]].view(np.int64), hashes.view(np.int64))
+def _by_text(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Hashes that are only equal within the same text."""
+    return hashes.view(np.uint64) + (text.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE)
 
 
 def _first_here(values: np.ndarray) -> np.ndarray:
-    """Whether each value is the first of its kind in the array."""
+    """Whether each value is the first of its kind."""
     found = np.zeros(len(values), bool)
     found[np.unique(values, return_index=True)[1]] = True
     return found
 
 
-def _parse(phrases: Phrases, first: np.ndarray | None, settled: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows lie in known phrases, and which must be looked up one by one.
+def _parse(phrases: Phrases, keyed: np.ndarray, new: pa.Array, settled: pa.Array,
+           span_words: int) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """The repeated windows of several texts, and those that must be looked up.
 
-    ``first`` holds the phrases that no earlier document has, ``settled`` those of them whose anchor
-    no other phrase has.  Without either, every window is looked up.
+    ``new`` lists the phrases of each text that no earlier one has, ``settled`` those of them whose anchor no other phrase has.
+    Returns text, first and last window of stretches of repeated windows; and text, window, anchor and hash of open ones.
     """
-    if first is None:
-        return np.zeros(len(phrases.windows), bool), np.ones(len(phrases.windows), bool)
-    new = np.isin(phrases.hashes, first) & _first_here(phrases.hashes)
-    return phrases.of_windows(~new), phrases.of_windows(new & ~np.isin(phrases.hashes, settled))
-
-
-def _covered(repeated: np.ndarray, span_words: int, n: int) -> np.ndarray:
-    """Whether each of ``n`` words lies in a repeated window."""
-    starts = np.flatnonzero(repeated)
-    edges = np.bincount(starts, minlength=n + 1) - np.bincount(starts + span_words, minlength=n + 1)
-    return np.cumsum(edges)[:n] > 0
+    of, n_windows = _by_text(phrases.text, phrases.hashes), phrases.last - phrases.first + 1
+    listed = [_by_text(np.repeat(np.arange(len(keyed)), np.diff(a.offsets.to_numpy())), a.flatten().to_numpy()) for a in (new, settled)]
+    is_new = np.isin(of, listed[0]) & _first_here(of)
+    is_open = is_new & ~np.isin(of, listed[1]) | ~keyed[phrases.text]
+    size = n_windows[is_open]
+    opened = np.repeat(np.flatnonzero(is_open), size)
+    text = phrases.text[opened]
+    window = np.arange(size.sum()) + np.repeat(phrases.first[is_open] - np.cumsum(size) + size, size)
+    hashes = phrases.hash_of(window, span_words).view(np.int64)
+    unseen = _first_here(_by_text(text, hashes))
+    known = ~is_new & ~is_open
+    stretches = (np.r_[phrases.text[known], text[~unseen]], np.r_[phrases.first[known], window[~unseen]],
+                 np.r_[phrases.last[known], window[~unseen]])
+    asked = unseen & keyed[text]
+    return stretches, (text[asked], window[asked], phrases.anchors[opened[asked]], hashes[asked])
+
+
+def _some_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of batches with about as many characters of ``text`` as are handled at once."""
+    for batch in batches:
+        size = np.cumsum([len(t.as_py() or "") for t in batch.column("text")])
+        at = 0
+        while at < batch.num_rows:
+            stop = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + _TOGETHER)))
+            yield batch.slice(at, stop - at)
+            at = stop
 
 
 def drop_repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text", span_words: int = 20,
@@ -118,81 +156,66 @@ def drop_repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text",
     not compared with each other.  A row without a key has no place in the order: it is only searched for repeats
     within itself.
     """
-    document, kind = F.col(f"`{key}`"), df.schema[key].dataType.simpleString()
-    docs = df.select(document.alias("key"), F.col(f"`{text}`").alias("text")).where("key is not null")
-
-    def find_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, _, phrases in _cut(batches, span_words):
-            yield from _rows(keys, phrases.anchors, phrases.hashes)
-
-    def find_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, lists, phrases in _cut(batches, span_words):
-            _, open_windows = _parse(phrases, *lists)
-            yield from _rows(keys, phrases.of_windows(phrases.anchors)[open_windows], phrases.windows[open_windows])
-
-    found = f"key {kind}, anchor long, hash long"
-    first = docs.mapInArrow(find_phrases, found).groupBy("anchor", "hash").agg(F.min("key").alias("key"))
-    first = stored(first, "phrases")
-    settled = (first.groupBy("anchor").agg(F.count("*").alias("n"), F.min("hash").alias("hash"), F.min("key").alias("key"))
+    kind = df.schema[key].dataType.simpleString()
+    document = F.concat_ws(":", F.hex(F.xxhash64(F.col(f"`{text}`"))), F.col(f"`{key}`").cast("string"))
+    docs = df.select(document.alias("document"), F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _some_texts(batches):
+            phrases = phrases_of(batch.column("text").to_pylist(), span_words)
+            if phrases:
+                yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(phrases.text)), pa.array(phrases.anchors),
+                                                  pa.array(phrases.hashes)], ["key", "anchor", "hash"])
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _some_texts(batches):
+            phrases = phrases_of(batch.column("text").to_pylist(), span_words)
+            if phrases:
+                keyed = batch.column("key").is_valid().to_numpy(zero_copy_only=False)
+                (text, first, last), (asked, window, anchors, hashes) = _parse(
+                    phrases, keyed, batch.column("new"), batch.column("settled"), span_words)
+                none, of = pa.nulls(len(text), pa.int64()), np.r_[text, asked]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("document").take(pa.array(of)), batch.column("key").take(pa.array(of)),
+                     pa.concat_arrays([none, pa.array(anchors)]), pa.concat_arrays([none, pa.array(hashes)]),
+                     pa.array(np.r_[first, window] - phrases.begin[of]), pa.array(np.r_[last, window] - phrases.begin[of])],
+                    ["document", "key", "anchor", "hash", "first", "last"])
+
+    # The reference: each phrase with the first document that has it.
+    reference = (docs.where("key is not null").select("key", "text").mapInArrow(cut, f"key {kind}, anchor long, hash long")
+                 .groupBy("anchor", "hash").agg(F.min("key").alias("key")))
+    settled = (reference.groupBy("anchor").agg(F.count("*").alias("n"), F.min("hash").alias("hash"), F.min("key").alias("key"))
                .where("n = 1"))
-    known = stored(first.select("key", "hash", F.lit(False).alias("settled"))
-                   .union(settled.select("key", "hash", F.lit(True)))
-                   .groupBy("key").agg(F.collect_list(F.when(~F.col("settled"), F.col("hash"))).alias("first"),
-                                       F.collect_list(F.when(F.col("settled"), F.col("hash"))).alias("settled")), "known")
-    edges = (docs.join(known, "key").select("key", "text", "first", "settled").mapInArrow(find_edges, found)
-             .groupBy("anchor", "hash").agg(F.min("key").alias("key"))
-             .groupBy("key").agg(F.collect_list("hash").alias("windows")))
+    known = (reference.select("key", "hash", F.lit(False).alias("settled")).union(settled.select("key", "hash", F.lit(True)))
+             .groupBy("key").agg(F.collect_list(F.when(~F.col("settled"), F.col("hash"))).alias("new"),
+                                 F.collect_list(F.when(F.col("settled"), F.col("hash"))).alias("settled")))
+    empty = F.array().cast("array<long>")
+    parsed = stored(docs.join(known, "key", "left")
+                    .select("document", "key", "text", *(F.coalesce(c, empty).alias(c) for c in ("new", "settled")))
+                    .mapInArrow(parse, f"document string, key {kind}, anchor long, hash long, first long, last long"), "parsed")
+    asked = parsed.where("hash is not null")
+    firsts = asked.groupBy("anchor", "hash").agg(F.min("key").alias("key"))
+    repeated = parsed.where("hash is null").union(asked.join(firsts, ["key", "anchor", "hash"], "left_anti").select(*parsed.columns))
+    number, spans, result = (fresh_name(df, c) for c in ("document", "spans", "result"))
+    repeated = repeated.groupBy(F.col("document").alias(number)).agg(F.collect_set(F.struct("first", "last")).alias(spans))
 
     @F.pandas_udf("kept string, words long, removed long")
-    def remove(columns: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-        for texts, keyed, *lists in columns:
-            yield pd.DataFrame([_without_repeats(t, span_words, *(_array(x) if has_key else None for x in found))
-                                for t, has_key, *found in zip(texts, keyed, *lists)], columns=["kept", "words", "removed"])
-
-    names = {c: fresh_name(df, c) for c in ("document", "first", "settled", "windows", "parsed")}
-    lists = known.join(edges, "key", "left").select(F.col("key").alias(names["document"]),
-                                                    *(F.col(c).alias(names[c]) for c in ("first", "settled", "windows")))
-    parsed = (df.join(lists, document == F.col(names["document"]), "left")
-              .withColumn(names["parsed"], remove(F.col(f"`{text}`"), document.isNotNull(),
-                                                  *(F.col(names[c]) for c in ("first", "settled", "windows")))))
-    made = {kept: "kept", n_words: "words", n_removed: "removed"}
-    return parsed.select(*(F.col(f"`{c}`") for c in df.columns if c not in made),
-                         *(F.col(names["parsed"])[field].alias(c) for c, field in made.items()))
-
+    def remove(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, found in columns:
+            yield pd.DataFrame([_without(t, [] if s is None else [(r["first"], r["last"] + span_words) for r in s])
+                                for t, s in zip(texts, found)], columns=["kept", "words", "removed"])
 
-def _cut(batches: Iterator[pa.RecordBatch], span_words: int) -> Iterator[tuple[pa.Array, list[np.ndarray], Phrases]]:
-    """Key, lists in further columns and phrases of every text that has any phrase."""
-    for batch in batches:
-        for i, text in enumerate(batch.column("text")):
-            phrases = phrases_of(words_of(text.as_py()), span_words)
-            if phrases:
-                yield batch.column("key").slice(i, 1), [c[i].values.to_numpy() for c in batch.columns[2:]], phrases
-
-
-def _rows(key: pa.Array, anchors: np.ndarray, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for at in range(0, len(hashes), _ROWS):
-        some = slice(at, at + _ROWS)
-        yield pa.RecordBatch.from_arrays([key.take(np.zeros(len(hashes[some]), np.int64)), pa.array(anchors[some]), pa.array(hashes[some])],
-                                         ["key", "anchor", "hash"])
-
-
-def _array(found) -> np.ndarray:
-    return np.zeros(0, np.int64) if found is None else np.asarray(found, np.int64)
-
-
-def _without_repeats(text: str | None, span_words: int, first: np.ndarray | None, settled: np.ndarray | None,
-                     new_windows: np.ndarray | None) -> tuple[str, int, int]:
-    """The kept words of a text, its number of words and that of the removed ones."""
-    words = words_of(text)
-    phrases = phrases_of(words, span_words)
-    if not phrases:
-        return b" ".join(words).decode(), len(words), 0
-    repeated, looked_up = _parse(phrases, first, settled)
-    windows = phrases.windows[looked_up]
-    new = _first_here(windows)
-    if new_windows is not None:
-        new &= np.isin(windows, new_windows)
-    repeated[looked_up] = ~new
-    gone = _covered(repeated, span_words, len(words))
-    left = [w for w, g in zip(words, gone.tolist()) if not g]
-    return b" ".join(left).decode(), len(words), len(words) - len(left)
+    made = {kept: "kept", n_words: "words", n_removed: "removed"}
+    return (df.withColumn(number, document).join(repeated, number, "left")
+            .withColumn(result, remove(F.col(f"`{text}`"), F.col(spans)))
+            .select(*(F.col(f"`{c}`") for c in df.columns if c not in made), *(F.col(result)[f].alias(c) for c, f in made.items())))
+
+
+def _without(text: str | None, spans: list[tuple[int, int]]) -> tuple[str, int, int]:
+    """The words of a text outside all spans, its number of words and that of the removed ones."""
+    words, kept, at = words_of(text), [], 0
+    for first, stop in sorted(spans):
+        kept += words[at:first]
+        at = max(at, stop)
+    kept += words[at:]
+    return b" ".join(kept).decode(), len(words), len(words) - len(kept)
