@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanfold.llm import (line_dedup, packing, segmentation, sharding, simhash, substring_dedup, token_counts, token_store,
-                           top_k, toxicity, vector_dedup)
+from cleanfold.llm import (filter_audit, line_dedup, packing, segmentation, sharding, simhash, substring_dedup, token_counts,
+                           token_store, top_k, toxicity, vector_dedup, whitening)
 from cleanfold.llm.byte_bpe import tokenizer_file
 from cleanfold.session import scratch_path
 from cleanfold.sources.tables import read_table
@@ -86,6 +86,26 @@ def embeddings_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return vector_dedup.vector_links(read_table(spark, folder, "embeddings"), cosine=0.93)
 
 
+def documents_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source in each of their 120 orders, and what that costs in good documents."""
+    flags = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    return filter_audit.filter_interactions(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"),
+                                            filter_audit.text_failures(), repeated="E", flags=flags)
+
+
+def embeddings_whitened(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding in steps of 1/64, and how well whitening worked."""
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("long") + 1_000_000)
+    vectors = read_table(spark, folder, "embeddings").where(finite).select("vec_id", steps.alias("vector"))
+    whitened, fit = whitening.whiten(vectors, n_components=32)
+    n, explained, error = fit or (0, [], 0.0)
+    return (whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"),
+                    F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+                    F.get(F.lit(explained).cast("array<double>"), F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
 def documents_without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in 20 words that occurred before, and a digest of the words kept."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
