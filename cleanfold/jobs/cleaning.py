@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cleanfold.functions.columns import columns_of
+from cleanfold.operators.changes import cell_changes
+from cleanfold.operators.text import unify_spellings
 from cleanfold.plans.pipeline import auto_clean, run_pipeline
 from cleanfold.session import scratch_path
 from cleanfold.sources.tables import read_table
@@ -108,6 +111,18 @@ def receipts_text_slice_replace(spark: SparkSession, folder: str) -> DataFrame:
     return df.select("row_id", "head", "tail", "first_amp", "vowels", "pack", "last_word")
 
 
+def receipts_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column, the cells that the default cleaning filled or changed, and what it dropped."""
+    return cell_changes(read_table(spark, folder, "receipts"), receipts_auto_clean(spark, folder), "row_id")
+
+
+def receipts_unified_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """One spelling for values that differ only in case or white space, in every text column."""
+    df = read_table(spark, folder, "receipts")
+    return unify_spellings(df.select("row_id", *columns_of(df, "text")))
+
+
+
 # Equivalent standard SQL stating what the jobs above return.
 FIRST_OF_DUPLICATES_SQL = """SELECT min(row_id) AS row_id, count(*) AS copies FROM receipts
 GROUP BY receipt_no, store_id, customer_id, sold_at, quantity, unit_price, discount, tax, amount, payment,

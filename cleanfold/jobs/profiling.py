@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cleanfold.operators import profile as pr
 from cleanfold.operators import quality as qa
+from cleanfold.operators.changes import drift
+from cleanfold.plans.report import column_details
 from cleanfold.sources.tables import read_table
 
 KEY = ["row_id"]
@@ -93,6 +95,18 @@ def receipts_full_report(spark: SparkSession, folder: str) -> DataFrame:
     return full_report(_receipts(spark, folder), exclude=KEY)["long"]
 
 
+def receipts_column_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column's statistics with its histogram or the frequency of each value."""
+    return column_details(read_table(spark, folder, "receipts").drop("row_id"))
+
+
+def receipts_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the receipts of 2025 on have moved from earlier ones, column by column."""
+    df = read_table(spark, folder, "receipts")
+    return drift(df, F.col("sold_at") >= F.lit("2025-01-01").cast("timestamp_ntz"), exclude=["row_id", "sold_at"])
+
+
+
 # Equivalent standard SQL stating what the jobs above return.
 CATEGORY_TOP20_SQL = """SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, category) AS INT) AS rank, category AS value,
   count(*) AS count FROM receipts WHERE category IS NOT NULL GROUP BY category ORDER BY 1 LIMIT 20"""

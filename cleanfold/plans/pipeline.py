@@ -5,16 +5,15 @@ Steps choose columns by type, never by name, and each step fits its
 statistics on the previous step's output.  The row-order key (``order_by``)
 is excluded from every step.  Unknown step types are errors, never skipped.
 
-Fits re-run the plan before them, so the running table is persisted after
-each step that shuffles or fits; persisted blocks recompute from lineage if
-an executor is lost, and the final result is written by the caller.
+Fits re-run the plan before them, so the running table is written to the shared
+checkpoint folder after each step that shuffles or fits, and read from there by the
+next.  A lost executor costs no more than the running step, and nothing stays in memory.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from cleanfold.operators import features, missing, outliers
 from cleanfold.operators.columns import standardize_column_names
 from cleanfold.operators.rows import remove_duplicates
 from cleanfold.operators.text import clean_text
+from cleanfold.session import stored
 
 STEP_TYPES = ("load_file", "remove_duplicates", "standardize_column_names", "clean_text_data",
               "handle_missing", "handle_outliers", "transform_skewed_data", "feature_scaling",
@@ -43,10 +43,6 @@ AUTO_CLEAN_SPEC = {
 }
 
 
-def _persist(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def handle_missing(df: DataFrame, config: dict, order_by: str | None) -> DataFrame:
     exclude = [order_by] if order_by else []
     cfg = {"drop_threshold": 101, "numeric_method": "median", "categorical_method": "mode",
@@ -100,15 +96,15 @@ def apply_step(df: DataFrame, step: dict, order_by: str | None = None) -> DataFr
     if kind == "categorical_encoding":
         method = cfg.get("method", "onehot")
         if method == "onehot":
-            return features.onehot_all(df, exclude=exclude)
+            return features.onehot_names(df, exclude=exclude)
         if method == "hashing":
             return features.hashing_all(df, exclude=exclude)
         raise ValueError(f"unknown encoding method: {method}")
     raise ValueError(f"unknown step type: {kind!r}")
 
 
-# Steps after which the running table is persisted: they shuffle or fit statistics.
-_PERSIST_AFTER = {"remove_duplicates", "handle_missing", "handle_outliers", "transform_skewed_data"}
+# Steps after which the running table is stored: they shuffle or fit statistics.
+_STORE_AFTER = {"remove_duplicates", "handle_missing", "handle_outliers", "transform_skewed_data"}
 
 
 def run_pipeline(df: DataFrame, spec: dict | str, order_by: str | None = None) -> DataFrame:
@@ -122,12 +118,11 @@ def run_pipeline(df: DataFrame, spec: dict | str, order_by: str | None = None) -
         if not isinstance(st, dict) or st.get("type") not in STEP_TYPES:
             raise ValueError(f"unknown step type: {st.get('type') if isinstance(st, dict) else st!r}")
     out = nan_to_null(df)
-    held = []
-    for st in steps:
+    for i, st in enumerate(steps):
         out = apply_step(out, st, order_by)
-        if st["type"] in _PERSIST_AFTER:
-            out = _persist(out)
-            held.append(out)
+        # The last step's result is left to the caller.
+        if st["type"] in _STORE_AFTER and i + 1 < len(steps):
+            out = stored(out, "pipeline")
     return out
 
 

@@ -75,3 +75,10 @@ def checkpoint(df):
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, kind: str):
+    """Write a table to the shared checkpoint folder and read it again: a cut of lineage in compact form."""
+    path = scratch_path(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
