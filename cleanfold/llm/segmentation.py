@@ -31,7 +31,7 @@ from pyspark.sql.types import ArrayType, StructType
 from cleanfold.llm.byte_bpe import pack_ids
 from cleanfold.llm.token_counts import SPACE, words_of
 
-#: Characters of the words that a task remembers before it starts afresh; bounds the memory of a worker.
+#: Characters of the words that a task learns before it forgets those not met since the last time; bounds the memory of a worker.
 REMEMBERED = 1 << 20
 #: Characters of texts or of new words, or bytes of ids, that are handled at once.
 _TOGETHER = 1 << 17
@@ -78,7 +78,7 @@ class Segmenter(dict):
         self._pieces = {model.id_to_piece(i): (score(rank), i) for rank, i in enumerate(normal, 1)}
         if any(SPACE in piece.lstrip(SPACE) for piece in self._pieces):
             raise ValueError("the vocabulary has pieces that cross the start of a word")
-        self._n, self._held = n_best, 0
+        self._n, self._held, self._older, self._searched = n_best, 0, {}, {}
         self._longest = max(map(len, self._pieces))
         self._bytes = _byte_pieces(model)
         self._unknown = score(len(normal)) - 10 * _UNIT
@@ -94,6 +94,10 @@ class Segmenter(dict):
         steps = np.array([nodes[p[:-1]] << 21 | ord(p[-1]) for p in nodes if p] + [1 << 62])
         self._next = np.argsort(steps) + 1
         self._steps = steps[self._next - 1]
+        # Most steps are first ones, so these are looked up by their character.
+        self._first_steps = np.zeros(1 << 21, np.int32)
+        first = steps[:-1] >> 21 == 0
+        self._first_steps[steps[:-1][first]] = np.flatnonzero(first) + 1
         self._piece_at = np.array([self._pieces[p][1] if p in self._pieces else -1 for p in nodes])
 
     def _edges(self, text: str, start: int) -> list[tuple[int, int, int | tuple[int, ...]]]:
@@ -109,12 +113,18 @@ class Segmenter(dict):
 
         ``left`` is the number of characters from each one to the end of its word.
         """
-        at, node, length, found = np.arange(len(chars)), np.zeros(len(chars), np.int64), 0, []
+        at, length, found = np.arange(len(chars)), 0, []
         while len(at):
-            key = node << 21 | chars[at + length]
-            step = np.searchsorted(self._steps, key)
-            real = self._steps[step] == key
-            at, node, length = at[real], self._next[step[real]], length + 1
+            if length:
+                key = node << 21 | chars[at + length]
+                step = np.searchsorted(self._steps, key)
+                real = self._steps[step] == key
+                node = self._next[step[real]]
+            else:
+                node = self._first_steps[chars].astype(np.int64)
+                real = node > 0
+                node = node[real]
+            at, length = at[real], length + 1
             piece = self._piece_at[node]
             found.append((at[piece >= 0], length, piece[piece >= 0]))
             more = left[at] > length
@@ -167,10 +177,14 @@ class Segmenter(dict):
             at = source[last[at]]
             at = at[~start[at]]
         ids, owner = piece[last[used]], np.repeat(np.arange(len(texts)), size + 1)[used]
-        if (ids >= self._size).any():
-            spelled = [[self._bytes[b] for b in chr(i - self._size).encode()] if i >= self._size else [i] for i in ids.tolist()]
-            owner = np.repeat(owner, list(map(len, spelled)))
-            ids = np.array([i for some in spelled for i in some])
+        unknown = np.flatnonzero(ids >= self._size)
+        if len(unknown):
+            spelled = [[self._bytes[b] for b in chr(i - self._size).encode()] for i in ids[unknown].tolist()]
+            room = np.ones(len(ids), np.int64)
+            room[unknown] = list(map(len, spelled))
+            replaced = np.repeat(ids >= self._size, room)
+            owner, ids = np.repeat(owner, room), np.repeat(ids, room)
+            ids[replaced] = [i for some in spelled for i in some]
         packed, cuts = pack_ids(ids), (4 * np.searchsorted(owner, np.arange(len(texts) + 1))).tolist()
         self.update(zip(words, zip(best[stop].tolist(), (packed[a:b] for a, b in zip(cuts, cuts[1:])),
                                    (best[stop] - second[stop]).tolist())))
@@ -202,18 +216,25 @@ class Segmenter(dict):
 
     def _others(self, word: str, best: int, packed: bytes) -> list[tuple[int, bytes]]:
         """What the other segmentations among the n best of a word lose, and their ids."""
-        found = ((best - score, pack_ids(ids)) for score, ids in self.search(SPACE + word.replace(" ", SPACE)))
-        return [other for other in found if other[1] != packed]
+        if word not in self._searched:
+            found = ((best - score, pack_ids(ids)) for score, ids in self.search(SPACE + word.replace(" ", SPACE)))
+            self._searched[word] = [other for other in found if other[1] != packed]
+        return self._searched[word]
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[list[tuple[float, bytes]]]:
         """The n best segmentations of each text, best first; only one, without ids, if it is null or empty."""
         for some in _together(texts, lambda text: len(text or "")):
             split = [words_of(text) if text else [] for text in some]
             if self._held > REMEMBERED:
+                self._older = dict(self)
                 self.clear()
+                self._searched.clear()
                 self._held = 0
-            new = dict.fromkeys(word for words in split for word in words if word not in self)
-            for words in _together(new, len):
+            new = set().union(*split).difference(self)
+            known = new & self._older.keys()
+            self.update((word, self._older[word]) for word in known)
+            self._held += sum(map(len, known))
+            for words in _together(sorted(new - known), len):
                 self._learn(words)
             yield from map(self._best, split)
 
@@ -224,7 +245,7 @@ class Segmenter(dict):
         scores, ids, losses = zip(*map(self.__getitem__, texts))
         score = sum(scores)
         # Any other choice loses more than the n - 1 words whose second best loses least.
-        open_to = [i for _, i in nsmallest(self._n - 1, zip(losses, range(len(texts))))]
+        open_to = [losses.index(min(losses))] if self._n == 2 else [i for _, i in nsmallest(self._n - 1, zip(losses, range(len(texts))))]
         others = [self._others(texts[i], scores[i], ids[i]) for i in open_to]
         heap, found = [(0, 0, ())], []
         while heap and len(found) < self._n:
