@@ -28,7 +28,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     ``n_chars`` follows the text where it changed.
     """
     removed = links.fresh_name(docs, "removed_lines")
-    kept = line_dedup.drop_repeated_runs(docs, removed=removed).where((F.col(removed) == 0) | (F.trim("text") != ""))
+    kept = line_dedup.drop_repeated_runs(docs, removed=removed).where((F.col(removed) == 0) | F.col("text").rlike(r"(?U)\S"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         kept = kept.withColumn("n_chars", F.when(F.col(removed) > 0, length).otherwise(F.col("n_chars")))
