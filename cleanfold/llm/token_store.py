@@ -179,5 +179,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, type=k) for c, k in zip(zip(*rows), kinds)],
                                           ["key", "start", "n_tokens", "ids"])
 
-    return (read_manifest(spark, folder).select("shard", "start").repartition("shard")
+    shards = read_manifest(spark, folder).select("shard", "start")
+    # One task for each shard: a number of partitions that is given isn't reduced, however little the list of shards weighs.
+    return (shards.repartition(max(shards.count(), 1))
             .mapInArrow(read, "key long, start long, n_tokens long, ids binary"))
