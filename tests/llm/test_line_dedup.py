@@ -53,8 +53,12 @@ def test_every_long_repeat_is_cut_and_one_copy_of_each_line_stays(spark):
     assert len(repeats) > 100
     for d, _, _ in repeats:
         assert got[docs[d][0]].removed_lines > 0
+    covered = {(d, line) for d, i, j in repeats for line in range(i, j + 1)}
+    for d, (k, t) in enumerate(docs):
+        # What is left of a document is part of its lines outside all long repeats.
+        others = iter([line for i, line in enumerate(t.split("\n")) if (d, i) not in covered])
+        assert not got[k].text or all(line in others for line in got[k].text.split("\n"))
     left = [(k, got[k].text) for k, _ in docs]
-    assert len(long_repeats(left, 50)) <= 0.02 * len(repeats)
     assert {x for _, t in left for x in t.split("\n")} == {x for _, t in docs for x in t.split("\n")}
     for k, t in docs:
         assert got[k].removed_lines == len(t.split("\n")) - (len(got[k].text.split("\n")) if got[k].text else 0) or not got[k].text
