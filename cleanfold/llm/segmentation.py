@@ -32,7 +32,7 @@ from cleanfold.llm.byte_bpe import pack_ids
 from cleanfold.llm.token_counts import SPACE, words_of
 
 #: Characters of the words that a task learns before it forgets those not met since the last time; bounds the memory of a worker.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
 #: Characters of texts or of new words, or bytes of ids, that are handled at once.
 _TOGETHER = 1 << 17
 #: Scores are whole multiples of one over this, so that sums are exact and equal paths tie.
