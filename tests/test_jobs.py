@@ -82,21 +82,30 @@ def test_upload_stream_profile_matches_pandas(spark, odd):
 def test_smart_impute_finds_the_nearest_of_all_rows(spark, monkeypatch):
     import numpy as np
     from cleanfold.operators import neighbours
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 300)
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 50)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 40)
     rng = np.random.default_rng(5)
-    points, v = rng.random((1000, 3)), rng.random(1000)
-    known = np.arange(0, 1000, 20)
-    rows = [(i, *map(float, p), float(v[i]) if i % 20 == 0 else None) for i, p in enumerate(points)]
-    df = spark.createDataFrame(rows, "k long, x double, y double, z double, v double")
-    got = {r["k"]: r["v"] for r in neighbours.smart_impute(df, "k", k=5).collect()}
-    q1, q3 = np.quantile(points, [0.25, 0.75], axis=0)
-    far = (((points[:, None] - points[known]) / (q3 - q1)) ** 2).sum(2)
-    want = np.median(v[known[np.argsort(far, axis=1)[:, :5]]], axis=1)
-    assert len(got) == 1000
-    assert all(abs(got[i] - (v[i] if i % 20 == 0 else want[i])) < 1e-12 for i in range(1000))
+    points = rng.integers(0, 12, (1000, 4)) * rng.choice([1.0, 1.0, 30.0], 1000)[:, None]
+    points[rng.random((1000, 4)) < [0, 0.1, 0.3, 0.97]] = np.nan
+    rows = [(i, *(None if np.isnan(x) else float(x) for x in p)) for i, p in enumerate(points)]
+    df = spark.createDataFrame(rows, "k long, x double, y double, z double, v double").repartition(7)
+    report = {}
+    got = {r["k"]: tuple(r)[1:] for r in neighbours.smart_impute(df, "k", k=5, report=report).collect()}
+    q1, middle, q3 = np.nanquantile(points, [0.25, 0.5, 0.75], axis=0)
+    full = (np.where(np.isnan(points), middle, points) - middle) / (q3 - q1)
+    far = np.sqrt(((full[:, None] - full) ** 2).sum(2))
+    np.fill_diagonal(far, np.inf)
+    near = points[np.argsort(far, axis=1, kind="stable")[:, :5]]
+    fills = [[np.median(v[~np.isnan(v)]) if (~np.isnan(v)).any() else np.nan for v in n.T] for n in near]
+    gap = np.isnan(points)
+    want = np.where(gap, np.where(np.isnan(fills), middle, fills), points)
+    assert len(got) == 1000 and np.allclose([got[i] for i in range(1000)], want, atol=1e-9)
+    assert report["neighbours"] == dict(zip("xyzv", (gap & ~np.isnan(fills)).sum(0).tolist()))
+    assert report["fallback"] == dict(zip("xyzv", (gap & np.isnan(fills)).sum(0).tolist())) and report["fallback"]["v"] > 0
 
 
 def test_smart_impute_fills_from_near_rows(spark):
+    """Many columns tell the groups apart, so a gap, which counts as the fallback, doesn't outweigh them."""
     from cleanfold.operators.neighbours import smart_impute
     rng = np.random.default_rng(0)
     n = 400
@@ -106,11 +115,12 @@ def test_smart_impute_fills_from_near_rows(spark):
     label = [f"g{cc}" for cc in centers]
     rows = []
     for i in range(n):
-        rows.append((i, None if i % 10 == 0 else float(x[i]), float(y[i]), None if i % 13 == 0 else label[i]))
-    df = spark.createDataFrame(rows, "k long, x double, y double, g string").repartition(4)
+        more = [float(y[i]) + j for j in range(12)]
+        rows.append((i, None if i % 100 == 0 else float(x[i]), float(y[i]), *more, None if i % 13 == 0 else label[i]))
+    df = spark.createDataFrame(rows, "k long, x double, y double, " + "".join(f"y{j} double, " for j in range(12)) + "g string").repartition(4)
     out = {r["k"]: r for r in smart_impute(df, "k", k=5).collect()}
     for i in range(n):
-        if i % 10 == 0:
+        if i % 100 == 0:
             assert abs(out[i]["x"] - centers[i] * 10) < 3
         if i % 13 == 0:
             assert out[i]["g"] == label[i]
