@@ -5,16 +5,15 @@ aggregation buffer, which does not survive a column of billions of values.
 Here an exact order statistic (the value at a 0-based rank among the sorted
 non-null values) is found by selection:
 
-1. ``percentile_approx`` proposes a narrow value bracket around the rank;
-2. one counting pass checks that the rank really lies inside the bracket;
-3. steps 1-2 repeat on the bracket until it holds few distinct values;
-4. the remaining values are grouped and counted (a bounded result) and the
-   rank is read off their cumulative counts.
+1. ``percentile_approx`` proposes two values close around the rank;
+2. one aggregate counts the values below and up to each of them, which either
+   answers the rank or proves that it lies strictly between the two;
+3. steps 1-2 repeat on the values between them until these are few;
+4. those few are grouped and counted, and the rank is read off their counts.
 
-Every step is a distributed aggregate with partial (map-side) combining; only
-the small bracketed value/count table reaches the driver.  A bracket whose
-two ends are equal answers immediately, so one value holding a third of all
-rows costs nothing extra.
+Steps 1 and 2 are aggregates with partial (map-side) combining and shuffle one row
+per task; only the last few values are shuffled themselves.  A value that holds a
+third of all rows is an end of its bracket, so it costs nothing extra.
 
 Three quantile definitions are built on top:
 
@@ -26,97 +25,103 @@ Three quantile definitions are built on top:
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Distinct values per target that may be collected to finish a selection.
+# Rows per bracket that may be counted value by value to finish a selection.
 COLLECT_LIMIT = 20000
 # Accuracy handed to percentile_approx while narrowing a bracket.
 APPROX_ACCURACY = 10000
+# Each round leaves about a thousandth of the rows, so a rank not found by then is an error.
+MAX_ROUNDS = 40
 
 
-def _in_bracket(v: Column, lo, hi) -> Column:
+def _between(v: Column, lo, hi) -> Column:
+    """Whether a value lies strictly between two others; ``None`` is no limit."""
     cond = v.isNotNull()
     if lo is not None:
-        cond = cond & (v >= F.lit(lo))
+        cond = cond & (v > F.lit(lo))
     if hi is not None:
-        cond = cond & (v <= F.lit(hi))
+        cond = cond & (v < F.lit(hi))
     return cond
 
 
-def _sketch_round(df: DataFrame, cols: dict, active: list) -> None:
-    """Propose a narrower bracket for every active target (one job).
-
-    One sketch is built per (column, current bracket), covering every rank
-    that shares it, so the first round costs one sketch per column.
-    """
+def _by_bracket(states: list) -> dict:
     groups: dict = {}
-    for st in active:
+    for st in sorted(states, key=lambda st: st["rank"]):
         groups.setdefault((st["key"], st["lo"], st["hi"]), []).append(st)
-    aggs, slots = [], []
-    for g, (gkey, lo, hi) in enumerate(groups):
-        probs = []
-        for st in groups[(gkey, lo, hi)]:
-            rel = (st["rank"] - st["below"]) / st["inside"]
-            d = st["margin"] / APPROX_ACCURACY
-            slots.append((st, g, len(probs)))
-            probs += [max(0.0, rel - d), min(1.0, rel + d)]
-        inner = F.when(_in_bracket(cols[gkey], lo, hi), cols[gkey])
-        aggs.append(F.percentile_approx(inner, probs, APPROX_ACCURACY).alias(f"p{g}"))
-    row = df.agg(*aggs).first()
-    for st, g, k in slots:
-        st["proposal"] = (row[f"p{g}"][k], row[f"p{g}"][k + 1])
-
-
-def _finish(df: DataFrame, cols: dict, states: list, use_proposal: bool) -> list:
-    """Count the values of each bracket (and those below it) in one shuffle and read
-    each rank off the cumulative counts.  Returns the states it could not finish
-    (their proposal missed the rank, or the brackets held too many values)."""
-    groups: dict = {}
-    for st in states:
-        lo, hi = st["proposal"] if use_proposal else (st["lo"], st["hi"])
-        groups.setdefault((st["key"], lo, hi), []).append(st)
-    entries = []
-    kinds = {}
-    for gkey, _, _ in groups:
-        if gkey not in kinds:
-            kinds[gkey] = df.select(cols[gkey]).schema[0].dataType
-    for g, (gkey, lo, hi) in enumerate(groups):
-        v = cols[gkey]
-        tag = F.lit(g)
-        below = v < F.lit(lo) if lo is not None else F.lit(False)
-        entries.append(F.when(_in_bracket(v, lo, hi), F.struct(tag.alias("t"), F.lit(False).alias("b"), v.alias("v")))
-                       .when(v.isNotNull() & below, F.struct(tag.alias("t"), F.lit(True).alias("b"),
-                                                             F.lit(None).cast(kinds[gkey]).alias("v"))))
-    exploded = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
-    counted = exploded.groupBy(F.col("e.t").alias("t"), F.col("e.b").alias("b"), F.col("e.v").alias("v")).count()
-    # Bounded: a bracket holds at most COLLECT_LIMIT values, or (from a sketch of
-    # accuracy A) about 2 * margin * n / A values around the requested rank.
-    rows = counted.collect()
-    table: dict[int, list] = {}
-    belows: dict[int, int] = {}
-    for r in rows:
-        if r["b"]:
-            belows[r["t"]] = r["count"]
-        else:
-            table.setdefault(r["t"], []).append((r["v"], r["count"]))
-    left = []
+    return groups
+
+
+def _narrow(df: DataFrame, cols: dict, states: list) -> None:
+    """Answer each rank or narrow its bracket, by one job of sketches and one of counts.
+
+    One sketch serves all ranks of a bracket, and neighbouring ranks share their proposal.
+    """
+    sketches, shared = [], []
+    for g, ((key, lo, hi), members) in enumerate(_by_bracket(states).items()):
+        probs: list = []
+        for st in members:
+            at = (st["rank"] - st["below"]) / st["inside"]
+            reach = st["margin"] / APPROX_ACCURACY
+            if probs and st["rank"] - shared[-1][2][-1]["rank"] == 1:
+                probs[-1] = min(1.0, at + reach)
+                shared[-1][2].append(st)
+            else:
+                shared.append((g, len(probs), [st]))
+                probs += [max(0.0, at - reach), min(1.0, at + reach)]
+        sketches.append(F.percentile_approx(F.when(_between(cols[key], lo, hi), cols[key]), probs, APPROX_ACCURACY).alias(f"p{g}"))
+    proposed = df.agg(*sketches).first()
+
+    ends: dict = {}
+    for g, k, members in shared:
+        for end in proposed[f"p{g}"][k:k + 2]:
+            ends.setdefault((members[0]["key"], end), len(ends))
+    counted = df.agg(*[e for (key, end), i in ends.items() for e in (
+        F.count_if(cols[key] < F.lit(end)).alias(f"below{i}"), F.count_if(cols[key] <= F.lit(end)).alias(f"upto{i}"))]).first()
+    for g, k, members in shared:
+        lo, hi = proposed[f"p{g}"][k:k + 2]
+        (below_lo, upto_lo), (below_hi, upto_hi) = (
+            (counted[f"below{i}"], counted[f"upto{i}"]) for i in (ends[members[0]["key"], lo], ends[members[0]["key"], hi]))
+        for st in members:
+            if below_lo <= st["rank"] < upto_lo:
+                st["answer"] = lo
+            elif below_hi <= st["rank"] < upto_hi:
+                st["answer"] = hi
+            elif upto_lo <= st["rank"] < below_hi:
+                st.update(lo=lo, hi=hi, below=upto_lo, inside=below_hi - upto_lo)
+            else:
+                st["margin"] *= 8.0
+
+
+def _read_off(df: DataFrame, cols: dict, states: list) -> None:
+    """Count each value inside the brackets, which hold at most ``COLLECT_LIMIT`` rows each, and read the ranks off."""
+    groups = _by_bracket(states)
+    inside = [_between(cols[key], lo, hi) for key, lo, hi in groups]
+    entries = [F.when(cond, F.struct(F.lit(g).alias("g"), cols[key].alias("v")))
+               for g, (cond, (key, _, _)) in enumerate(zip(inside, groups))]
+    # Columns of different types can't share one array.
+    by_type: dict = {}
+    for (key, _, _), cond, entry in zip(groups, inside, entries):
+        by_type.setdefault(df.select(cols[key]).schema[0].dataType.simpleString(), []).append((cond, entry))
+    values: dict[int, list] = {}
+    for members in by_type.values():
+        rows = df.where(reduce(Column.__or__, [cond for cond, _ in members])) \
+            .select(F.explode(F.array(*[entry for _, entry in members])).alias("e")).where(F.col("e").isNotNull()) \
+            .groupBy("e.g", "e.v").count().collect()
+        for g, v, count in rows:
+            values.setdefault(g, []).append((v, count))
     for g, members in enumerate(groups.values()):
-        ordered = sorted(table.get(g, []))
-        below = belows.get(g, 0)
+        ordered = sorted(values.get(g, []))
         for st in members:
-            want = st["rank"] - below
-            seen = 0
-            for v, cnt in ordered:
-                seen += cnt
-                if want >= 0 and seen > want:
+            seen = st["below"]
+            for v, count in ordered:
+                seen += count
+                if seen > st["rank"]:
                     st["answer"] = v
                     break
-            if st["answer"] is None:
-                st["margin"] *= 8.0
-                left.append(st)
-    return left
 
 
 def values_at_ranks(df: DataFrame, targets: dict, counts: dict | None = None) -> dict:
@@ -125,12 +130,8 @@ def values_at_ranks(df: DataFrame, targets: dict, counts: dict | None = None) ->
     ``targets`` maps a key to ``(value_column, [ranks])``; the value column is
     null where a row does not take part.  ``counts`` may give the non-null
     count per key when the caller already has it.  Returns
-    ``{key: {rank: value}}``; a rank outside ``[0, n)`` gives ``None``.
-
-    Small columns finish in one job.  Larger ones take a sketch job and a
-    counting job; a column of billions of values narrows its bracket with a
-    few extra sketch-and-verify rounds first, so nothing collected ever
-    exceeds ``COLLECT_LIMIT`` values per bracket.
+    ``{key: {rank: value}}``; a rank outside ``[0, n)`` gives ``None``.  A rank that
+    can't be found, because the table changes from one reading to the next, is an error.
     """
     keys = list(targets)
     if not keys:
@@ -139,48 +140,21 @@ def values_at_ranks(df: DataFrame, targets: dict, counts: dict | None = None) ->
     if counts is None:
         row = df.agg(*[F.count(cols[k]).alias(f"n{i}") for i, k in enumerate(keys)]).first()
         counts = {k: row[f"n{i}"] for i, k in enumerate(keys)}
-    states = []
-    for k in keys:
-        n = counts[k] or 0
-        for r in sorted(set(int(x) for x in targets[k][1])):
-            if 0 <= r < n:
-                states.append({"key": k, "rank": r, "lo": None, "hi": None, "below": 0, "inside": n,
-                               "margin": 3.0, "answer": None, "proposal": None})
-    result = {k: {int(r): None for r in targets[k][1]} for k in keys}
-
-    small = [st for st in states if st["inside"] <= COLLECT_LIMIT]
-    if small:
-        _finish(df, cols, small, use_proposal=False)
-    pending = [st for st in states if st["answer"] is None]
-    for _ in range(12):
-        if not pending:
+    states = [{"key": k, "rank": r, "lo": None, "hi": None, "below": 0, "inside": counts[k], "margin": 3.0, "answer": None}
+              for k in keys for r in sorted({int(x) for x in targets[k][1]}) if 0 <= r < (counts[k] or 0)]
+    pending = states
+    for _ in range(MAX_ROUNDS):
+        wide = [st for st in pending if st["inside"] > COLLECT_LIMIT]
+        if not wide:
             break
-        _sketch_round(df, cols, pending)
-        for st in pending:
-            a, b = st["proposal"]
-            if a is not None and a == b:
-                st["proposal"] = (a, b)
-        expected = max(2 * st["margin"] * st["inside"] / APPROX_ACCURACY for st in pending)
-        if expected <= COLLECT_LIMIT / 2:
-            pending = _finish(df, cols, pending, use_proposal=True)
-            continue
-        # Brackets still large: verify them with exact counts and narrow again.
-        aggs = []
-        for i, st in enumerate(pending):
-            a, b = st["proposal"]
-            v = cols[st["key"]]
-            aggs += [F.count_if(v < F.lit(a)).alias(f"lt{i}"), F.count_if(v <= F.lit(b)).alias(f"le{i}")]
-        crow = df.agg(*aggs).first()
-        for i, st in enumerate(pending):
-            lt, le = crow[f"lt{i}"], crow[f"le{i}"]
-            a, b = st["proposal"]
-            if lt <= st["rank"] < le:
-                st.update(lo=a, hi=b, below=lt, inside=le - lt)
-                if a == b:
-                    st["answer"] = a
-            else:
-                st["margin"] *= 8.0
+        _narrow(df, cols, wide)
         pending = [st for st in pending if st["answer"] is None]
+    if pending:
+        _read_off(df, cols, [st for st in pending if st["inside"] <= COLLECT_LIMIT])
+    lost = [(st["key"], st["rank"]) for st in states if st["answer"] is None]
+    if lost:
+        raise RuntimeError(f"no value found at these ranks, does the table change while it is read? {lost}")
+    result: dict = {k: {int(r): None for r in targets[k][1]} for k in keys}
     for st in states:
         result[st["key"]][st["rank"]] = st["answer"]
     return result

@@ -30,38 +30,55 @@ def _with_buckets(df: DataFrame, t: str, width_us: int) -> DataFrame:
 
 
 def running_and_range_totals(df: DataFrame, group: str, t: str, key: str, value: Column,
-                             range_us: int, width_us: int | None = None) -> DataFrame:
+                             range_us: int, width_us: int = DAY_US) -> DataFrame:
     """Per group in (time, key) order: ``running`` (sum of ``value`` from the group's
     first row to the current one), ``range_sum`` and ``range_count`` over rows of the
     group whose time lies in ``[time - range_us, time]`` (equal times included).
 
-    Rows with a null time are not allowed (filter them first).  Buckets are at
-    least ``range_us`` wide, so a range reaches back into one earlier bucket at
-    most: every row is also copied, as a look-back row, into the next bucket.
+    Rows with a null time are not allowed (filter them first), and ``key`` must be unique.
+
+    Time is cut into spans of ``range_us``, so a range starts in the span before its row's: it holds
+    that span's total without what lies before the range's start, and the row's own span up to the row.
+    Each row therefore asks for two totals since the start of a span, one at its own time and one at the
+    range's start.  They are running sums, so the work is linear however many rows a range holds.  Spans
+    are cut into buckets of about ``width_us`` that run in tasks of their own.
     """
-    width = max(width_us or range_us, range_us)
-    d = _with_buckets(df.withColumn("_val", value), t, width)
-    w_run = Window.partitionBy(c(group), "_tb").orderBy("_us", c(key)) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = d.groupBy(c(group).alias("_g"), "_tb").agg(F.sum("_val").alias("_bsum"))
-    carry = totals.withColumn("_carry", F.sum("_bsum").over(
-        Window.partitionBy("_g").orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)))
-    running = d.withColumn("_local", F.sum("_val").over(w_run)) \
-        .join(carry.select("_g", F.col("_tb").alias("_tb2"), "_carry"),
-              F.col("_g").eqNullSafe(c(group)) & (F.col("_tb2") == F.col("_tb")), "left").drop("_g", "_tb2")
-    running = running.withColumn("running", F.when(
-        F.col("_local").isNotNull() | F.col("_carry").isNotNull(),
-        F.coalesce("_carry", F.lit(0.0)) + F.coalesce("_local", F.lit(0.0))))
-
-    real = d.withColumn("_copy", F.lit(False))
-    look_back = d.withColumn("_tb", F.col("_tb") + 1).withColumn("_copy", F.lit(True))
-    both = real.unionByName(look_back)
-    w_rng = Window.partitionBy(c(group), "_tb").orderBy("_us").rangeBetween(-range_us, 0)
-    ranged = both.withColumn("range_sum", F.sum("_val").over(w_rng)) \
-        .withColumn("range_count", F.count(F.lit(1)).over(w_rng)).where(~F.col("_copy")) \
-        .select(c(key).alias("_k"), "range_sum", "range_count")
-    out = running.join(ranged, F.col("_k") == c(key)).drop("_k")
-    return out.drop("_us", "_tb", "_val", "_local", "_carry")
+    per_span = max(1, -(-range_us // width_us))
+    width = -(-range_us // per_span)
+    d = df.select(c(group).alias("_g"), c(key).alias("_k"), to_micros(t).alias("_us"), value.cast("double").alias("_val"))
+    none = F.lit(None).cast("double")
+    events = d.select("_g", "_k", F.inline(F.array(
+        F.struct(F.col("_us").alias("_at"), F.lit(1).alias("_row"), F.col("_val").alias("_val")),
+        F.struct((F.col("_us") - range_us).alias("_at"), F.lit(0).alias("_row"), none.alias("_val")))))
+    span = F.floor(F.col("_at") / F.lit(range_us))
+    events = events.withColumn("_span", span).withColumn("_tb", F.floor((F.col("_at") - F.col("_span") * range_us) / F.lit(width)))
+
+    # A range's start comes before the rows of its own time, which belong to the range.
+    bucket = Window.partitionBy("_g", "_span", "_tb")
+    peers = bucket.orderBy("_at", "_row").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = bucket.orderBy("_at", "_row", "_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = events.select("*", F.sum("_val").over(rows).alias("_running"), F.sum("_val").over(peers).alias("_sum"),
+                          F.count("_val").over(peers).alias("_values"), F.sum("_row").over(peers).alias("_rows"))
+
+    totals = events.groupBy("_g", "_span", "_tb").agg(F.sum("_val").alias("_bsum"), F.count("_val").alias("_bvalues"), F.sum("_row").alias("_brows"))
+    in_span = Window.partitionBy("_g", "_span")
+    earlier = in_span.orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
+    ever = Window.partitionBy("_g").orderBy("_span", "_tb").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(
+        F.col("_g").alias("_g2"), F.col("_span").alias("_span2"), F.col("_tb").alias("_tb2"), F.sum("_bsum").over(ever).alias("_before"),
+        *[F.coalesce(F.sum(f"_b{n}").over(earlier), F.lit(0)).alias(f"_c{n}") for n in ("sum", "values", "rows")],
+        *[F.coalesce(F.sum(f"_b{n}").over(in_span), F.lit(0)).alias(f"_t{n}") for n in ("sum", "values", "rows")])
+    placed = local.join(carry, F.col("_g").eqNullSafe(F.col("_g2")) & (F.col("_span") == F.col("_span2")) & (F.col("_tb") == F.col("_tb2")))
+
+    def part(n: str) -> Column:
+        so_far = F.coalesce(F.col(f"_{n}"), F.lit(0)) + F.col(f"_c{n}")
+        return F.sum(F.when(F.col("_row") == 1, so_far).otherwise(F.col(f"_t{n}") - so_far))
+
+    running = F.when(F.col("_running").isNotNull() | F.col("_before").isNotNull(),
+                     F.coalesce("_running", F.lit(0.0)) + F.coalesce("_before", F.lit(0.0)))
+    per_row = placed.groupBy("_k").agg(F.max(F.when(F.col("_row") == 1, running)).alias("running"),
+                                       F.when(part("values") > 0, part("sum")).alias("range_sum"), part("rows").alias("range_count"))
+    return df.join(per_row, F.col("_k") == c(key)).drop("_k")
 
 
 def ranked_within_groups(df: DataFrame, group: str, t: str, key: str, value: Column,
