@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 from cleanfold.operators import profile as pr
 from cleanfold.operators import quality as qa
 from cleanfold.operators.changes import drift
+from cleanfold.operators.typed_report import detect_types, typed_report, with_types
 from cleanfold.plans.report import column_details
+from cleanfold.session import scratch_path, stored
+from cleanfold.sources.delimited import null_missing_words
 from cleanfold.sources.tables import read_table
 
 KEY = ["row_id"]
@@ -106,6 +110,22 @@ def receipts_drift(spark: SparkSession, folder: str) -> DataFrame:
     return drift(df, F.col("sold_at") >= F.lit("2025-01-01").cast("timestamp_ntz"), exclude=["row_id", "sold_at"])
 
 
+def deliveries_typed_report(spark: SparkSession, folder: str) -> DataFrame:
+    """An upload put together from its delivered files, typed and profiled column by column.
+
+    A line that was delivered again counts once.  The rows per number, the most frequent other values and the
+    correlations are stored beside the returned table, each in a folder named for it, which is logged.
+    """
+    lines = read_table(spark, folder, "upload_deliveries").dropDuplicates(["line_no"]).drop("line_no", "file_id")
+    cells = stored(null_missing_words(lines), "upload_cells")
+    report = typed_report(with_types(cells, detect_types(cells, cells.columns)))
+    root = scratch_path(spark, "reports", "typed_upload")
+    for name, frame in report.items():
+        frame.write.parquet(f"{root}/{name}")
+    logging.getLogger(__name__).info("report stored in %s", root)
+    return spark.read.parquet(f"{root}/columns")
+
+
 
 # Equivalent standard SQL stating what the jobs above return.
 CATEGORY_TOP20_SQL = """SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, category) AS INT) AS rank, category AS value,
@@ -305,3 +325,21 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY column_name ORDER BY count
 SELECT 'value_counts' AS section, column_name || ' / ' || value AS line, 'count' AS statistic, CAST(count AS VARCHAR) AS value FROM c
 UNION ALL SELECT 'top_values', column_name || ' / ' || rank, 'value', value FROM r WHERE rank <= 15
 UNION ALL SELECT 'top_values', column_name || ' / ' || rank, 'count', CAST(count AS VARCHAR) FROM r WHERE rank <= 15""")
+
+_DELIVERED_AS = {"order_no": "string", "ordered_on": "date", "paid_at": "timestamp", "store_code": "string", "product_name": "string",
+                 "quantity": "bigint", "unit_price": "double", "is_gift": "boolean", "comment": "string"}
+
+
+def _typed_column_sql(name: str, kind: str) -> str:
+    number, time = kind in ("bigint", "double"), kind in ("date", "timestamp")
+    stats = ["avg(v)", "stddev_pop(v)", "min(v)", "quantile_disc(v, 0.25)", "median(v)", "quantile_disc(v, 0.75)", "max(v)"]
+    parts = [f"CAST({e if number else 'NULL'} AS DOUBLE) AS {a}" for e, a in zip(stats, ("mean", "std", "min", "q1", "median", "q3", "max"))]
+    parts += [f"CAST({e if time else 'NULL'} AS TIMESTAMP) AS {a}" for e, a in (("min(v)", "earliest"), ("max(v)", "latest"))]
+    return (f"SELECT '{name}' AS column_name, '{kind}' AS data_type, count(*) AS cells, count(*) - count(v) AS missing, "
+            f"count(DISTINCT v) AS distinct_values, {', '.join(parts)} FROM (SELECT DISTINCT line_no, "
+            f"CAST(CASE WHEN {name} NOT IN ('', '#N/A', '#NA', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', '-NaN', 'nan', '-nan', 'None', 'n/a', 'null') "
+            f"THEN {name} END AS {kind}) AS v FROM upload_deliveries)")
+
+
+# The types are those that the stored deliveries turn out to have.
+TYPED_DELIVERIES_SQL = " UNION ALL ".join(_typed_column_sql(n, kind) for n, kind in _DELIVERED_AS.items())

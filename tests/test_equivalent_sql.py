@@ -130,8 +130,10 @@ CASES.update({
     "validate_target": (models.receipts_validate_targets, models.TARGET_CHECKS_SQL),
     "version_checkpoints": (versions.receipts_version_walk, versions.KEPT_VERSIONS_SQL),
     "dataset_digest": (profiling.receipts_dataset_digest, profiling.DIGEST_SQL),
+    "typed_report": (profiling.deliveries_typed_report, profiling.TYPED_DELIVERIES_SQL),
     "file_report": (profiling.upload_file_report, profiling.UPLOAD_FILE_REPORT_SQL),
     "stream_upload_profile": (streams.upload_stream_profile, streams.UPLOAD_PROFILE_SQL),
+    "new_receipts": (streams.new_receipts_cleaned, streams.NEW_RECEIPTS_SQL),
     "replay_history": (versions.history_replay, versions.SESSION_REPLAY_SQL),
     "stream_session_state": (streams.session_stream_state, versions.SESSION_STATE_SQL),
 })
