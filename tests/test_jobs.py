@@ -79,6 +79,21 @@ def test_upload_stream_profile_matches_pandas(spark, odd):
         assert r["max_chars"] == (kept.str.len().max() if len(kept) else None)
 
 
+def test_streams_read_a_table_in_one_file_or_in_a_folder_of_files(spark, tmp_path):
+    log = "session_id long, seq int, ts timestamp_ntz, action string, description string, n_rows long, n_cols int, user_id long"
+    actions = spark.createDataFrame([(s, i, None, "commit" if i else "start", None, 10 + i, 3, 1) for s in (1, 2) for i in range(s + 1)], log)
+    lines = spark.createDataFrame([(1, "a"), (2, "NA"), (3, "bcd"), (4, "a")], "line_no long, notes string")
+    found = []
+    for files in (1, 3):
+        folder = tmp_path / f"in{files}"
+        for name, table in (("history_actions", actions), ("pos_upload", lines)):
+            table.repartition(files).write.parquet(str(folder / (f"{name}.parquet" if files > 1 else name)))
+            if files == 1:
+                next((folder / name).glob("part-*.parquet")).rename(folder / f"{name}.parquet")
+        found.append([sorted(map(tuple, job(spark, str(folder)).collect())) for job in (streams.session_stream_state, streams.upload_stream_profile)])
+    assert found[0] == found[1] == [[(1, 2, 1, 11, 3, 2), (2, 3, 2, 12, 3, 3)], [("notes", 4, 1, 2, 3)]]
+
+
 def test_smart_impute_finds_the_nearest_of_all_rows(spark, monkeypatch):
     import numpy as np
     from cleanfold.operators import neighbours
