@@ -1,15 +1,18 @@
 """Association between columns: Pearson r, Cramér's V and eta.
 
-All column pairs of one kind are measured together: numeric pairs in one
-aggregate of co-moments, categorical pairs and mixed pairs by unpivoting the
-pairs of each row and counting with one shuffle.  Job count does not grow
+All column pairs of one kind are measured together: numeric pairs by products
+of matrices, categorical pairs by unpivoting the pairs of each row and mixed
+pairs by unpivoting its categories, counted with one shuffle.  Job count does not grow
 with the number of columns or pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +35,59 @@ def _num(df, n):
     return numeric_value(df, n)
 
 
+def _centres(df: DataFrame, columns: list[str]) -> list[float]:
+    """The mean of each column's finite values.  Squares of distances from it lose no digits when they are summed."""
+    finite = [F.when(F.abs(_num(df, n)) < math.inf, _num(df, n)) for n in columns]
+    return [m or 0.0 for m in df.agg(*[F.avg(x).alias(f"m{i}") for i, x in enumerate(finite)]).first()]
+
+
 def pearson_pairs(df: DataFrame, pairs: list[tuple[str, str]]) -> dict:
-    """``{(a, b): (n, r)}`` over rows where both are present; r None when undefined."""
+    """``{(a, b): (n, r)}`` over rows where both are present; r None when undefined.
+
+    Each task multiplies the matrix of its rows with itself, which gives the sums of all pairs at once.  Pairs whose sums
+    would lose digits (a column that is nearly constant where the other is present) are measured again, one by one.
+    """
+    if not pairs:
+        return {}
+    names = list(dict.fromkeys(n for pair in pairs for n in pair))
+    width, centres = len(names), _centres(df, names)
+    values = df.select(*[F.coalesce(_num(df, n) - F.lit(m), F.lit(math.nan)).alias(f"x{i}") for i, (n, m) in enumerate(zip(names, centres))])
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((4, width, width))
+        for batch in batches:
+            x = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns], axis=1)
+            there = ~np.isnan(x)
+            x, there = np.where(there, x, 0.0), there.astype(float)
+            with np.errstate(invalid="ignore", over="ignore"):
+                total += [there.T @ there, x.T @ there, (x * x).T @ there, x.T @ x]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["at", "v"])
+
+    total = np.zeros(4 * width * width)
+    for at, v in values.mapInArrow(products, "at long, v double").groupBy("at").agg(F.sum("v")).collect():
+        total[at] = v
+    count, sums, squares, crossed = total.reshape(4, width, width)
+    out, unsure = {}, []
+    for pair in pairs:
+        i, j = map(names.index, pair)
+        n = int(count[i, j])
+        if n < 2:
+            out[pair] = (n, None)
+            continue
+        sxx, syy = squares[i, j] - sums[i, j] ** 2 / n, squares[j, i] - sums[j, i] ** 2 / n
+        if sxx > 1e-6 * squares[i, j] and syy > 1e-6 * squares[j, i] and math.isfinite(sxx * syy) and sxx * syy > 0:
+            out[pair] = (n, _r(sxx, syy, crossed[i, j] - sums[i, j] * sums[j, i] / n))
+        else:
+            unsure.append(pair)
+    found = out | _pearson_one_by_one(df, unsure)
+    return {pair: found[pair] for pair in pairs}
+
+
+def _r(sxx: float, syy: float, sxy: float) -> float:
+    return float(max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy))))
+
+
+def _pearson_one_by_one(df: DataFrame, pairs: list[tuple[str, str]]) -> dict:
     if not pairs:
         return {}
     aggs = []
@@ -130,32 +184,30 @@ def cramers_v_pairs(df: DataFrame, pairs: list[tuple[str, str]], yates: bool = F
 def eta_squared_pairs(df: DataFrame, pairs: list[tuple[str, str]]) -> dict:
     """``{(numeric, category): (n, eta_squared)}`` over complete rows.
 
-    Per (pair, category) the count, mean and within-group sum of squares come
-    from one shuffle; between = sum n_g (mean_g - mean)^2 and total = between +
+    Each row is counted once for each category column, with all its numbers.  Per category and number the count, mean
+    and within-group sum of squares come from one shuffle; between = sum n_g (mean_g - mean)^2 and total = between +
     sum of the within-group sums.
     """
     if not pairs:
         return {}
-    entries = []
-    for i, (num, cat) in enumerate(pairs):
-        x, g = _num(df, num), c(cat).cast("string")
-        entries.append(F.when(x.isNotNull() & g.isNotNull(), F.struct(F.lit(i).alias("p"), g.alias("g"), x.alias("x"))))
-    groups = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull()) \
-        .groupBy(F.col("e.p").alias("p"), F.col("e.g").alias("g")) \
-        .agg(F.count(F.lit(1)).alias("ng"), F.avg("e.x").alias("mg"), F.var_pop("e.x").alias("vg"),
-             F.min("e.x").alias("low"), F.max("e.x").alias("high"))
-    grand = groups.groupBy("p").agg(F.sum("ng").alias("n"),
-                                    (F.sum(F.col("ng") * F.col("mg")) / F.sum("ng")).alias("m"),
-                                    F.count(F.lit(1)).alias("k"),
-                                    (F.min("low") < F.max("high")).alias("varies"))
-    per = groups.join(F.broadcast(grand), "p").groupBy("p", "n", "k", "varies").agg(
-        F.sum(F.col("ng") * (F.col("mg") - F.col("m")) * (F.col("mg") - F.col("m"))).alias("ssb"),
-        F.sum(F.col("ng") * F.col("vg")).alias("ssw"))
+    nums, cats = (list(dict.fromkeys(side)) for side in zip(*pairs))
+    centres = _centres(df, nums)
+    places = range(len(nums))
+    groups = df.select(*[(_num(df, n) - F.lit(m)).alias(f"x{j}") for j, (n, m) in enumerate(zip(nums, centres))],
+                       F.posexplode(F.array(*[c(n).cast("string") for n in cats])).alias("i", "g")) \
+        .where(F.col("g").isNotNull()).groupBy("i", "g").agg(*[f(f"x{j}").alias(f"{name}{j}") for j in places for name, f in (
+            ("n", F.count), ("m", F.avg), ("v", F.var_pop), ("low", F.min), ("high", F.max))])
+    sums = []
+    for j in places:
+        n, m = F.col(f"n{j}"), F.col(f"m{j}")
+        sums += [F.sum(n).alias(f"n{j}"), F.count_if(n > 0).alias(f"k{j}"), (F.min(f"low{j}") < F.max(f"high{j}")).alias(f"varies{j}"),
+                 (F.sum(n * m * m) - F.sum(n * m) * F.sum(n * m) / F.sum(n)).alias(f"between{j}"), F.sum(n * F.col(f"v{j}")).alias(f"within{j}")]
     # Rounding can leave a constant column a tiny total, so its extremes tell whether it varies.
-    got = {r["p"]: (r["n"], r["k"], r["ssb"] if r["varies"] else None, r["ssw"]) for r in per.collect()}
+    got = {(nums[j], cats[r["i"]]): (r[f"n{j}"], r[f"k{j}"], r[f"between{j}"] if r[f"varies{j}"] else None, r[f"within{j}"])
+           for r in groups.groupBy("i").agg(*sums).collect() for j in places}
     out = {}
     for i, pair in enumerate(pairs):
-        n, k, ssb, ssw = got.get(i, (0, 0, None, None))
+        n, k, ssb, ssw = got.get(pair, (0, 0, None, None))
         sst = None if ssb is None else ssb + ssw
         if not n or n < 2 or k < 2 or not sst or sst <= 0:
             out[pair] = (n or 0, None)
