@@ -59,7 +59,7 @@ def convert_constant(value, dt: T.DataType):
 
 
 def impute(df: DataFrame, columns: list[str], method: str, value=None,
-           order_by: str | None = None, report: dict | None = None) -> DataFrame:
+           order_by: str | None = None, report: dict | None = None, counts: tuple[int, dict] | None = None) -> DataFrame:
     """Fill the nulls of ``columns`` by one method.
 
     ``mean`` and ``median`` need numeric columns (integers widen to double when
@@ -68,7 +68,7 @@ def impute(df: DataFrame, columns: list[str], method: str, value=None,
     ``bfill`` take the nearest earlier or later value in ``order_by`` order;
     ``interpolation`` is linear on row position; ``specific_value`` converts
     ``value`` to each column's type; ``drop_rows`` drops rows with a null in
-    any of the columns.
+    any of the columns.  ``counts`` are the ``null_counts`` of the columns, if known.
     """
     if method not in METHODS:
         raise ValueError(f"unknown fill method: {method}")
@@ -83,7 +83,7 @@ def impute(df: DataFrame, columns: list[str], method: str, value=None,
 
     # Null counts are a job of their own: only when asked for, or needed by the fit.
     need_counts = report is not None or method == "median"
-    rows, nulls = null_counts(df, columns) if need_counts else (None, None)
+    rows, nulls = counts or (null_counts(df, columns) if need_counts else (None, None))
     df = _nan_free(df, columns)
     if method == "drop_rows":
         cond = F.lit(True)
@@ -98,7 +98,7 @@ def impute(df: DataFrame, columns: list[str], method: str, value=None,
             report["observation"] = obs
         return out
     if nulls is not None:
-        _set_report(report, rows_affected=sum(nulls.values()), per_column=nulls)
+        _set_report(report, rows_affected=sum(nulls[n] for n in columns), per_column={n: nulls[n] for n in columns})
     if method == "mean":
         aggs = []
         for i, n in enumerate(columns):
@@ -161,6 +161,8 @@ def drop_sparse_columns(df: DataFrame, threshold: float, exclude=(),
     ``report['non_null']`` receives the count per column and ``report['kept']``
     whether each column stays.
     """
+    if threshold >= 100 and report is None:
+        return df  # even a column without values stays
     cols = [n for n in df.columns if n not in set(exclude)]
     rows, nulls = null_counts(df, cols)
     keep = {n: 100 * (rows - nulls[n]) >= rows * (100 - threshold) for n in cols}
